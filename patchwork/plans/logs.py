@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from patchwork.functions.logline import labels
 from patchwork.functions.timeparts import utc_hour
 from patchwork.operators import logs as lg
-from patchwork.sources.topics import read_table
+from patchwork.sources.topics import read_messages
 
 
 def container_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Log lines as read, each labelled job=varlogs."""
-    return read_table(spark, folder, "container_logs").select(
+    return read_messages(spark, folder, "container_logs").select(
         "path", "line_no", "line", labels(job="varlogs").alias("labels")
     )
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from patchwork.operators import metrics as mx
 from patchwork.operators.quantiles import exact_quantiles
 from patchwork.plans.feeds import decoded_changes, decoded_direct
-from patchwork.sources.topics import MESSAGE_ID, distinct_messages, read_table
+from patchwork.sources.topics import MESSAGE_ID, distinct_messages, read_messages
 
 
 def samples(spark: SparkSession, folder: str) -> DataFrame:
-    return mx.durations(read_table(spark, folder, "stage_timings"))
+    return mx.durations(read_messages(spark, folder, "stage_timings"))
 
 
 def latency_metrics_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from patchwork.functions import json_values as jv
 from patchwork.functions.tasks import fold_keys
@@ -138,7 +139,7 @@ def source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return per_name.where((F.col("direct_patches") > 0) & (F.col("cdc_patches") > 0))
 
 
-fold_key = F.pandas_udf(fold_keys, "string")
+fold_key = F.pandas_udf(fold_keys, StringType())
 
 
 def key_variant_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work (JSON decoding) at least one task per core.
+
+    A table stored in fewer splits than the session has cores (one large row group,
+    say) would otherwise be decoded by a single task. Only then are rows dealt out
+    round-robin; a scan of many files already has enough splits and is left alone.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores)
+    return frame
+
+
+def read_messages(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A message or log table, spread for decoding."""
+    return spread(read_table(spark, folder, name))
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table read as a stream of new files, with the schema of its footer.
 
@@ -43,7 +61,10 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if single_file:
-        return reader.option("pathGlobFilter", name + ".parquet").parquet(folder)
+        # One file is one split per micro-batch; deal its rows out over the cores
+        # so that decoding is not left to a single task.
+        stream = reader.option("pathGlobFilter", name + ".parquet").parquet(folder)
+        return stream.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)
 
 
@@ -60,12 +81,12 @@ def _change(frame: DataFrame, topics) -> DataFrame:
 
 def direct_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages of topic car.create, one row per message read (copies included)."""
-    return _direct(read_table(spark, folder, "car_events"))
+    return _direct(read_messages(spark, folder, "car_events"))
 
 
 def change_messages(spark: SparkSession, folder: str, topics=(CARS_CHANGE_TOPIC,)) -> DataFrame:
     """Change records of the given topics (all topics for None), copies included."""
-    return _change(read_table(spark, folder, "cdc_messages"), topics)
+    return _change(read_messages(spark, folder, "cdc_messages"), topics)
 
 
 def direct_message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
