@@ -261,3 +261,58 @@ def customer_store_sync(spark: SparkSession, folder: str, table_dir: str | None
     for day in days:
         merge_day(table_dir, all_saves.where(F.col("_day") == day), day)
     return synced_table(customers(spark, folder), table_dir)
+
+
+# DuckDB statements over the tables (registered as views under their names) that
+# state what the jobs above return; the tests compare the two.
+CUSTOMER_BY_NAME_SQL = """
+SELECT customer_id, customer_name FROM customer_table
+WHERE customer_name IN (SELECT customer_name FROM api_requests
+                        WHERE route = 'GET /customer/{customerName}' AND customer_name IS NOT NULL)
+"""
+
+CUSTOMER_BY_ID_SQL = """
+SELECT customer_id, customer_name FROM customer_table
+WHERE customer_id IN (SELECT customer_id FROM api_requests
+                      WHERE route = 'graphql getStudentById' AND customer_id IS NOT NULL)
+"""
+
+CUSTOMER_LIST_VIEW_SQL = """
+SELECT CAST(customer_id AS VARCHAR) AS customerId, customer_name AS customerName FROM customer_table
+"""
+
+CUSTOMER_NAME_COLLISIONS_SQL = """
+SELECT customer_name, count(*) AS ids, min(customer_id) AS min_id, max(customer_id) AS max_id
+FROM customer_table WHERE customer_name IS NOT NULL
+GROUP BY customer_name HAVING count(*) >= 2
+"""
+
+API_REQUEST_VOLUME_SQL = """
+SELECT route, date_trunc('hour', requested_at AT TIME ZONE 'UTC') AS hour_start, count(*) AS requests
+FROM api_requests GROUP BY ALL
+"""
+
+CUSTOMER_SAVE_REQUESTS_SQL = """
+WITH saves AS (
+  SELECT customer_id, customer_name,
+         row_number() OVER (PARTITION BY customer_id ORDER BY requested_at DESC, request_id DESC) AS rn
+  FROM api_requests WHERE route = 'POST /customer' AND customer_id IS NOT NULL)
+SELECT customer_id, customer_name FROM saves WHERE rn = 1
+UNION ALL
+SELECT customer_id, customer_name FROM customer_table
+WHERE customer_id NOT IN (SELECT customer_id FROM saves)
+"""
+
+CUSTOMER_SAVE_AUDIT_SQL = """
+WITH saves AS (
+  SELECT customer_id, customer_name, requested_at,
+         row_number() OVER (PARTITION BY customer_id ORDER BY requested_at DESC, request_id DESC) AS rn
+  FROM api_requests WHERE route = 'POST /customer' AND customer_id IS NOT NULL)
+SELECT s.customer_id, count(*) AS saves,
+       bool_or(t.customer_id IS NOT NULL) AS existed,
+       count(DISTINCT s.customer_name) AS distinct_names,
+       max(CASE WHEN rn = 1 THEN s.customer_name END) AS final_name,
+       max(CASE WHEN rn = 1 THEN s.requested_at END) AS last_saved_at
+FROM saves s LEFT JOIN customer_table t USING (customer_id)
+GROUP BY s.customer_id
+"""

@@ -64,3 +64,14 @@ def log_exception_groups(spark: SparkSession, folder: str) -> DataFrame:
 def log_template_mining(spark: SparkSession, folder: str) -> DataFrame:
     """Message templates learnt by masking variable tokens, with line counts."""
     return lg.mine_templates(container_log_parse(spark, folder))
+
+
+# DuckDB statements over the tables stating what the jobs above return.
+LOG_DEDUP_SQL = """
+SELECT path, line_no, min(line) AS line FROM container_logs GROUP BY path, line_no
+"""
+
+LOG_SELECT_SQL = """
+SELECT path, line_no, min(line) AS line FROM container_logs
+WHERE regexp_matches(line, 'checkpoint [0-9]+ completed') GROUP BY path, line_no
+"""

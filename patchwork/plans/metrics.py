@@ -105,3 +105,31 @@ def event_counter_job(spark: SparkSession, folder: str) -> DataFrame:
         "source", F.coalesce("patches", F.lit(0)).cast("bigint").alias("patches"),
         F.coalesce("rejects", F.lit(0)).cast("bigint").alias("rejects"),
     )
+
+
+# DuckDB statements over the tables stating what the jobs above return. Quantiles
+# index the sorted list by the p(n+1) rule.
+_QUANTILE = """CASE WHEN {p} * (n + 1) <= 1 THEN s[1]
+     WHEN {p} * (n + 1) >= n THEN s[n]
+     ELSE s[floor({p} * (n + 1))::BIGINT]
+          + ({p} * (n + 1) - floor({p} * (n + 1))) * (s[floor({p} * (n + 1))::BIGINT + 1] - s[floor({p} * (n + 1))::BIGINT]) END"""
+
+LATENCY_BY_SOURCE_SQL = f"""
+WITH d AS (SELECT source, reached_ns - decoded_ns AS v FROM stage_timings WHERE decoded_ns IS NOT NULL),
+g AS (SELECT source, count(*) AS n, avg(v) AS mean_ns, list_sort(list(v)) AS s FROM d GROUP BY source)
+SELECT source, n AS samples, mean_ns, {_QUANTILE.format(p=0.5)} AS p50, {_QUANTILE.format(p=0.99)} AS p99 FROM g
+"""
+
+LATENCY_METRICS_JOB_SQL = f"""
+WITH d AS (SELECT task_index, sample_id, reached_ns, reached_ns - decoded_ns AS v
+           FROM stage_timings WHERE decoded_ns IS NOT NULL),
+c AS (SELECT task_index, count(*) AS samples FROM d GROUP BY task_index),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY task_index ORDER BY reached_ns DESC, sample_id DESC) AS rn FROM d)
+      WHERE rn <= 1000),
+g AS (SELECT task_index, count(*) AS n, min(v) AS min_ns, max(v) AS max_ns, avg(v) AS mean_ns,
+             stddev_samp(v) AS stddev_ns, list_sort(list(v)) AS s FROM w GROUP BY task_index)
+SELECT g.task_index, samples, n AS window_n, min_ns, max_ns, mean_ns, stddev_ns,
+       {_QUANTILE.format(p=0.5)} AS p50, {_QUANTILE.format(p=0.75)} AS p75, {_QUANTILE.format(p=0.95)} AS p95,
+       {_QUANTILE.format(p=0.98)} AS p98, {_QUANTILE.format(p=0.99)} AS p99, {_QUANTILE.format(p=0.999)} AS p999
+FROM g JOIN c USING (task_index)
+"""

@@ -275,3 +275,37 @@ def profile_as_of(spark: SparkSession, folder: str, cutoff: str = "2026-03-05T12
     limit = F.lit(cutoff).cast("timestamp")
     patches = patches_with_copies(spark, folder).where(F.col("ts") <= limit)
     return prof.current_profiles(patches).select("name", "horsepower", "cylinders")
+
+
+# DuckDB statements over the tables stating what the jobs above return.
+_RAW_MESSAGES_SQL = """
+  SELECT 'car.create' AS topic, kafka_partition, kafka_offset, kafka_ts, msg_key, value FROM car_events
+  UNION ALL
+  SELECT topic, kafka_partition, kafka_offset, kafka_ts, NULL, value FROM cdc_messages
+"""
+
+OFFSET_GAPS_SQL = f"""
+WITH m AS (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM ({_RAW_MESSAGES_SQL}))
+SELECT topic, kafka_partition, min(kafka_offset) AS min_offset, max(kafka_offset) AS max_offset,
+       count(*) AS messages, max(kafka_offset) - min(kafka_offset) + 1 - count(*) AS missing
+FROM m GROUP BY topic, kafka_partition
+"""
+
+DUPLICATE_MESSAGE_REPORT_SQL = f"""
+WITH r AS ({_RAW_MESSAGES_SQL}),
+m AS (SELECT topic, kafka_partition, kafka_offset, count(*) AS copies,
+             count(DISTINCT (kafka_ts, msg_key, value)) > 1 AS conflict
+      FROM r GROUP BY ALL)
+SELECT topic, kafka_partition, sum(copies) AS rows, count(*) AS messages, sum(copies) - count(*) AS extra_copies,
+       count(*) FILTER (WHERE conflict) AS conflicting
+FROM m GROUP BY topic, kafka_partition
+"""
+
+LATE_MESSAGE_REPORT_SQL = f"""
+WITH m AS (SELECT topic, kafka_partition, kafka_offset, max(kafka_ts) AS kafka_ts FROM ({_RAW_MESSAGES_SQL}) GROUP BY ALL),
+s AS (SELECT *, max(kafka_ts) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM m)
+SELECT topic, kafka_partition, count(*) AS messages, count(*) FILTER (WHERE prev_max > kafka_ts) AS late,
+       coalesce(max(CASE WHEN prev_max > kafka_ts THEN epoch_us(prev_max) - epoch_us(kafka_ts) END), 0) AS max_lag_us
+FROM s GROUP BY topic, kafka_partition
+"""
