@@ -87,7 +87,7 @@ def _car_changes(spark: SparkSession, folder: str) -> DataFrame:
         F.when(jv.json_type(b_name) == "string", jv.scalar_text(b_name)).alias("before_str"),
         F.when(jv.json_type(a_name) == "string", jv.scalar_text(a_name)).alias("after_str"),
     )
-    return fence(rows).dropDuplicates(["kafka_partition", "kafka_offset"])
+    return fence(rows).distinct()
 
 
 def cdc_rename_lineage(spark: SparkSession, folder: str) -> DataFrame:

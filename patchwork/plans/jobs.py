@@ -145,7 +145,7 @@ def container_log_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log lines, parse them, and return the parsed table."""
     run = new_run_dir(spark, "log-parse")
     _run(log_streams.start_log_job(_log_stream(spark, folder), lg.parse_container_lines, f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out").dropDuplicates(["path", "line_no"])
+    return spark.read.parquet(f"{run}/out").distinct()
 
 
 class ObservedMetrics(StreamingQueryListener):

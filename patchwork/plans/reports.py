@@ -43,16 +43,16 @@ def raw_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and partition: rows read, distinct messages, extra copies, and
-    messages whose copies differ."""
-    content = F.struct("kafka_ts", "msg_key", F.xxhash64("value").alias("h"), F.length("value").alias("n"), "value")
-    per_msg = raw_messages(spark, folder).groupBy("topic", "kafka_partition", "kafka_offset").agg(
-        F.count("*").alias("copies"), (F.min(content) != F.max(content)).alias("conflict")
+    messages whose copies differ. Two hash aggregates: distinct row contents per
+    message, then contents per message."""
+    raw = raw_messages(spark, folder)
+    rows = raw.groupBy("topic", "kafka_partition").agg(F.count("*").alias("rows"))
+    contents = raw.distinct().groupBy("topic", "kafka_partition", "kafka_offset").agg(F.count("*").alias("variants"))
+    per_partition = contents.groupBy("topic", "kafka_partition").agg(
+        F.count("*").alias("messages"), F.count(F.when(F.col("variants") > 1, 1)).alias("conflicting")
     )
-    return per_msg.groupBy("topic", "kafka_partition").agg(
-        F.sum("copies").alias("rows"),
-        F.count("*").alias("messages"),
-        (F.sum("copies") - F.count("*")).alias("extra_copies"),
-        F.count(F.when(F.col("conflict"), 1)).alias("conflicting"),
+    return rows.join(per_partition, ["topic", "kafka_partition"]).select(
+        "topic", "kafka_partition", "rows", "messages", (F.col("rows") - F.col("messages")).alias("extra_copies"), "conflicting"
     )
 
 
@@ -214,14 +214,14 @@ def horsepower_by_cylinders(spark: SparkSession, folder: str, profiles: DataFram
 def attribute_coercion_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid direct message and attribute: presence, JSON type, coerced long."""
     audit = coercion_audit(direct_messages(spark, folder))
-    return audit.dropDuplicates(["kafka_partition", "kafka_offset", "attribute"]).select(
+    return audit.distinct().select(
         "kafka_partition", "kafka_offset", "attribute", "presence", "json_type", "coerced"
     )
 
 
 def field_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per attribute, presence and JSON type, with how many fell back to 0."""
-    audit = coercion_audit(direct_messages(spark, folder)).dropDuplicates(["kafka_partition", "kafka_offset", "attribute"])
+    audit = coercion_audit(direct_messages(spark, folder)).distinct()
     return audit.groupBy("attribute", "presence", "json_type").agg(
         F.count("*").alias("messages"), F.count(F.when(F.col("zero_fallback"), 1)).alias("zero_fallbacks")
     )
@@ -240,7 +240,7 @@ def cdc_replication_lag(spark: SparkSession, folder: str) -> DataFrame:
     env = with_envelope(change_messages(spark, folder))
     ts_ms = json_integer(jv.field(F.col("_p")["source"], "ts_ms"))
     rows = fence(env.select("kafka_partition", "kafka_offset", "kafka_ts", ts_ms.alias("ts_ms"))).where(F.col("ts_ms").isNotNull())
-    rows = rows.dropDuplicates(["kafka_partition", "kafka_offset"])
+    rows = rows.distinct()
     lag = F.floor(F.unix_micros("kafka_ts") / 1000).cast("bigint") - F.col("ts_ms")
     return rows.groupBy(utc_hour(F.col("kafka_ts")).alias("hour_start")).agg(
         F.count("*").alias("records"), F.avg(lag).alias("mean_lag_ms"), F.min(lag).alias("min_lag_ms"), F.max(lag).alias("max_lag_ms")
@@ -262,7 +262,7 @@ def cdc_deleted_rows(spark: SparkSession, folder: str) -> DataFrame:
             jv.lenient_text(name, jv.json_type(name)).alias("name"),
         )
     ).where(F.col("upstream_id").isNotNull())
-    rows = rows.dropDuplicates(["kafka_partition", "kafka_offset"])
+    rows = rows.distinct()
     last = F.struct("kafka_ts", "kafka_offset", "kafka_partition")
     return rows.groupBy("upstream_id").agg(
         F.count("*").alias("deletes"), F.max("kafka_ts").alias("deleted_at"), F.max_by("name", last).alias("last_name")

@@ -123,7 +123,14 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topics: st
 
 
 def distinct_messages(frame: DataFrame, keys=MESSAGE_ID) -> DataFrame:
-    """One row per message identity. Redelivered copies are identical, so any copy
-    may stand for the message; the dedup runs as a hash aggregate with map-side
-    combining."""
-    return frame.dropDuplicates(list(keys))
+    """One row per message identity.
+
+    Redelivered copies of a message are identical rows, and so are the rows decoded
+    from them. Deduplicating over all (narrow, decoded) columns therefore keeps one
+    row per identity, and runs as a hash aggregate on grouping keys alone, with
+    map-side combining; `keys` documents the identity the rows carry.
+    """
+    missing = [k for k in keys if k not in frame.columns]
+    if missing:
+        raise ValueError(f"rows lack identity columns {missing}")
+    return frame.distinct()

@@ -59,4 +59,4 @@ def ingest_table(spark: SparkSession, out_dir: str) -> DataFrame:
         F.lit(None).cast("bigint").alias("cylinders"), "reason",
     )
     cols = [c.split()[0] for c in INGEST_SCHEMA.split(", ")]
-    return patches.select(*cols).unionByName(rejects.select(*cols)).dropDuplicates(PATCH_ID)
+    return patches.select(*cols).unionByName(rejects.select(*cols)).distinct()

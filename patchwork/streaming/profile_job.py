@@ -95,12 +95,12 @@ def notification_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every notification written, one per message even when a message was read in
     two batches."""
     notes = read_parquet_or_empty(spark, f"{out_dir}/notifications", NOTIFICATION_SCHEMA)
-    return notes.dropDuplicates(list(MESSAGE_ID)).select(*[c.split()[0] for c in NOTIFICATION_SCHEMA.split(", ")])
+    return notes.select(*[c.split()[0] for c in NOTIFICATION_SCHEMA.split(", ")]).distinct()
 
 
 def reject_table(spark: SparkSession, out_dir: str) -> DataFrame:
     rejects = read_parquet_or_empty(spark, f"{out_dir}/rejects", REJECT_SCHEMA)
-    return rejects.dropDuplicates(list(MESSAGE_ID)).select("topic", "kafka_partition", "kafka_offset", "value", "reason")
+    return rejects.select("topic", "kafka_partition", "kafka_offset", "value", "reason").distinct()
 
 
 def latency_table(spark: SparkSession, out_dir: str) -> DataFrame:
