@@ -29,12 +29,16 @@ def json_fields(line: Column) -> Column:
     )
 
 
+# RFC 3339 date-time: date, T, time with an optional fraction, then Z or an offset.
+RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})$"
+
+
 def rfc3339_micros(text: Column) -> Column:
-    """RFC 3339 text (any fraction, offset or Z) as a timestamp truncated to
-    microseconds; null when unreadable."""
+    """RFC 3339 text (any fraction, Z or an offset) as a timestamp truncated to
+    microseconds; null when missing or not RFC 3339."""
     # Cut the fraction to six digits, keeping the offset, before parsing.
-    trimmed = F.regexp_replace(text, r"^(.*T[0-9:]+\.[0-9]{6})[0-9]*", "$1")
-    return F.try_to_timestamp(trimmed)
+    trimmed = F.upper(F.regexp_replace(text, r"^(.*[Tt][0-9:]+\.[0-9]{6})[0-9]*", "$1"))
+    return F.when(text.rlike(RFC3339), F.try_to_timestamp(trimmed))
 
 
 def tag_parts(tag: Column) -> Column:
