@@ -316,3 +316,14 @@ SELECT s.customer_id, count(*) AS saves,
 FROM saves s LEFT JOIN customer_table t USING (customer_id)
 GROUP BY s.customer_id
 """
+
+
+def select_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The list query's fields: every field any list request asked for, over the whole
+    table, with the id as text."""
+    from patchwork.operators.lookup import select_fields as pick
+
+    asked = requests(spark, folder).where(F.col("route") == GRAPHQL_LIST).select(F.explode("fields").alias("f"))
+    wanted = [r["f"] for r in asked.distinct().orderBy("f").collect() if r["f"] in ("customerId", "customerName")]
+    view = customer_list_view(spark, folder)
+    return pick(view, wanted or ["customerId", "customerName"])

@@ -85,6 +85,11 @@ def live_end_to_end_latency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def record_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """One latency sample per applied patch: message timestamp to the batch time."""
+    return profile_job.latency_table(spark, run_profile_job(spark, folder))
+
+
 def profile_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles kept current by a stateful stream; the final row of every key."""
     run = new_run_dir(spark, "profile-stream")

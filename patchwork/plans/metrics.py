@@ -133,3 +133,11 @@ SELECT g.task_index, samples, n AS window_n, min_ns, max_ns, mean_ns, stddev_ns,
        {_QUANTILE.format(p=0.98)} AS p98, {_QUANTILE.format(p=0.99)} AS p99, {_QUANTILE.format(p=0.999)} AS p999
 FROM g JOIN c USING (task_index)
 """
+
+
+def last_n_samples(spark: SparkSession, folder: str, n: int = mx.HISTOGRAM_WINDOW) -> DataFrame:
+    """Each task's latest `n` samples (by reached_ns, then sample_id)."""
+    s = samples(spark, folder)
+    return mx.last_n_samples(s, ["task_index"], [F.col("reached_ns").desc(), F.col("sample_id").desc()], n).select(
+        "sample_id", "task_index", "source", "reached_ns", "duration_ns"
+    )

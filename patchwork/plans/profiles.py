@@ -82,3 +82,16 @@ def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
         decoded_changes(spark, folder).where(F.col("reason").isNotNull()).select(*cols)
     )
     return distinct_messages(rejected, MESSAGE_ID)
+
+
+def union_patches(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct and change-record patches merged as read: redelivered copies and equal
+    contents stay, and neither feed has priority."""
+    return patches_with_copies(spark, folder).select(
+        "topic", "kafka_partition", "kafka_offset", "ts", "name", "horsepower", "cylinders"
+    )
+
+
+def project_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patch narrowed to the stored columns, one row out per row in."""
+    return prof.project_stored(patches_with_copies(spark, folder))
