@@ -3,12 +3,15 @@ stack-trace grouping and template mining."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchwork.functions.logline import json_fields, rfc3339_micros, tag_parts
+from patchwork.operators.ordered import next_values_after
 
 POSITION = ("path", "line_no")
+# Line numbers per chunk when scanning a file in line order.
+LINE_CHUNK = 1 << 16
 
 # A dotted Java class name ending in Exception or Error, then a colon or the end.
 EXCEPTION_HEAD = r"^((?:[A-Za-z_$][A-Za-z0-9_$]*\.)+[A-Za-z_$][A-Za-z0-9_$]*(?:Exception|Error))(?::|$)"
@@ -72,8 +75,8 @@ def exception_groups(parsed: DataFrame) -> DataFrame:
 
     Frames are counted without ordering whole files: runs of consecutive frame lines
     are found by self-joins on the unique position (line_no - 1, line_no + 1), and
-    each run start is matched with its end through a window over run markers only,
-    which are two rows per run."""
+    each run start is matched with its end, the next run marker, by a chunked scan
+    over the markers only (two rows per run)."""
     heads = parsed.select(*POSITION, F.regexp_extract(F.col("output"), EXCEPTION_HEAD, 1).alias("exception")).where(
         F.col("exception") != ""
     )
@@ -83,12 +86,12 @@ def exception_groups(parsed: DataFrame) -> DataFrame:
     marked = frames.join(prev, list(POSITION), "left").join(nxt, list(POSITION), "left")
     starts = marked.where(F.col("after_frame").isNull()).select(*POSITION, F.lit(0).alias("kind"))
     ends = marked.where(F.col("before_frame").isNull()).select(*POSITION, F.lit(1).alias("kind"))
-    w = Window.partitionBy("path").orderBy("line_no", "kind")
-    runs = (
-        starts.unionByName(ends)
-        .select("*", F.lead("line_no").over(w).alias("end_line"))
-        .where(F.col("kind") == 0)
-        .select("path", (F.col("line_no") - 1).alias("line_no"), (F.col("end_line") - F.col("line_no") + 1).alias("frames"))
+    markers = starts.unionByName(ends).select(
+        "*", F.struct("line_no", "kind").alias("_ord"), F.floor(F.col("line_no") / LINE_CHUNK).cast("bigint").alias("_chunk")
+    )
+    paired = next_values_after(markers, ["path"], "_ord", "_chunk", ["line_no"])
+    runs = paired.where(F.col("kind") == 0).select(
+        "path", (F.col("line_no") - 1).alias("line_no"), (F.col("line_no_next") - F.col("line_no") + 1).alias("frames")
     )
     return heads.join(runs, list(POSITION), "left").select(
         *POSITION, "exception", F.coalesce("frames", F.lit(0)).cast("bigint").alias("frames")

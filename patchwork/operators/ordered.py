@@ -51,3 +51,19 @@ def running_max_before(rows: DataFrame, keys: list[str], order: str, chunk: str,
     chunk_w = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select(*keys, chunk, F.max("_m").over(chunk_w).alias("_carry"))
     return out.join(carry, [*keys, chunk], "left").select(*rows.columns, F.greatest("_local", "_carry").alias(alias))
+
+
+def next_values_after(rows: DataFrame, keys: list[str], order: str, chunk: str, values: list[str],
+                      suffix: str = "_next") -> DataFrame:
+    """Add, per value column, its value in the next row of the same group (null for
+    the last row). Rows order by `order`; chunks must follow that order."""
+    local_w = Window.partitionBy(*keys, chunk).orderBy(order)
+    out = rows.select("*", *[F.lead(v).over(local_w).alias("_l_" + v) for v in values], F.lead(F.lit(1)).over(local_w).alias("_has_next"))
+    firsts = rows.groupBy(*keys, chunk).agg(F.min_by(F.struct(*[F.col(v) for v in values]), F.col(order)).alias("_first"))
+    chunk_w = Window.partitionBy(*keys).orderBy(chunk)
+    carry = firsts.select(*keys, chunk, F.lead("_first").over(chunk_w).alias("_carry"))
+    joined = out.join(carry, [*keys, chunk], "left")
+    return joined.select(
+        *rows.columns,
+        *[F.when(F.col("_has_next").isNotNull(), F.col("_l_" + v)).otherwise(F.col("_carry." + v)).alias(v + suffix) for v in values],
+    )

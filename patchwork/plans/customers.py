@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patchwork.functions.tasks import sweep_active_versions
-from patchwork.functions.timeparts import utc_date, utc_hour
+from patchwork.functions.timeparts import hour_chunk, utc_date, utc_hour
+from patchwork.operators.ordered import next_values_after
 from patchwork.operators.lookup import apply_saves, lookup_by_values, save_order
 from patchwork.session import new_run_dir
 from patchwork.sources.files import path_exists
@@ -104,7 +105,9 @@ def customer_save_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def _versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every name an id carried, with the order it started and the order it ended
-    (null while current). Only ids with saves have more than one version."""
+    (null while current). Only ids with saves have more than one version. The next
+    version of an id is found per (id, hour of start) with a carry between hours, so
+    an id saved very often is still spread over many tasks."""
     table = customers(spark, folder)
     saved = saves(spark, folder)
     saved_ids = saved.select("customer_id").distinct()
@@ -112,10 +115,13 @@ def _versions(spark: SparkSession, folder: str) -> DataFrame:
         *CUSTOMER_COLUMNS, F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("bigint").alias("rid")
     )
     later = saved.select(*CUSTOMER_COLUMNS, F.col("requested_at").alias("at"), F.col("request_id").alias("rid"))
-    w = Window.partitionBy("customer_id").orderBy(F.col("at").asc_nulls_first(), F.col("rid").asc_nulls_first())
-    return initial.unionByName(later).select(
-        "*", F.lead("at").over(w).alias("end_at"), F.lead("rid").over(w).alias("end_rid")
+    rows = initial.unionByName(later).select(
+        "*",
+        F.struct(F.col("at").isNotNull().alias("saved"), "at", "rid").alias("_ord"),
+        F.coalesce(hour_chunk(F.col("at")), F.lit(-(2**62)).cast("bigint")).alias("_chunk"),
     )
+    nxt = next_values_after(rows, ["customer_id"], "_ord", "_chunk", ["at", "rid"])
+    return nxt.select(*CUSTOMER_COLUMNS, "at", "rid", F.col("at_next").alias("end_at"), F.col("rid_next").alias("end_rid"))
 
 
 def _micros(column: str):
