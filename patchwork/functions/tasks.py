@@ -6,7 +6,6 @@ by value, so executors need no copy of this package installed.
 
 from __future__ import annotations
 
-import heapq
 import sys
 import unicodedata
 
@@ -19,24 +18,3 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def fold_keys(keys: pd.Series) -> pd.Series:
     """NFC form, outer white space removed, lower-cased by Unicode default rules."""
     return keys.map(lambda k: None if k is None else unicodedata.normalize("NFC", k).strip().lower())
-
-
-def sweep_active_versions(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one name's version starts (kind 1), version ends (kind 0) and requests
-    (kind 2) in order; answer each request with the count and smallest id of the
-    versions active at that moment. Ties in time are broken by request id."""
-    pdf = pdf.sort_values(["at_us", "rid", "kind"], na_position="first")
-    active: set[int] = set()
-    heap: list[int] = []
-    out = []
-    for kind, cid, rid in zip(pdf["kind"], pdf["customer_id"], pdf["rid"]):
-        if kind == 1:
-            active.add(int(cid))
-            heapq.heappush(heap, int(cid))
-        elif kind == 0:
-            active.discard(int(cid))
-        else:
-            while heap and heap[0] not in active:
-                heapq.heappop(heap)
-            out.append((int(rid), len(active), heap[0] if heap else None))
-    return pd.DataFrame(out, columns=["request_id", "dyn_rows", "dyn_min"]).astype({"dyn_min": "Int64"})

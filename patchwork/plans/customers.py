@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patchwork.functions.tasks import sweep_active_versions
 from patchwork.functions.timeparts import hour_chunk, utc_date, utc_hour
 from patchwork.operators.ordered import next_values_after
+from patchwork.operators.intervals import AXIS_MAX, stab
 from patchwork.operators.lookup import apply_saves, lookup_by_values, save_order
 from patchwork.session import new_run_dir
 from patchwork.sources.files import path_exists
@@ -124,11 +124,39 @@ def _versions(spark: SparkSession, folder: str) -> DataFrame:
     return nxt.select(*CUSTOMER_COLUMNS, "at", "rid", F.col("at_next").alias("end_at"), F.col("rid_next").alias("end_rid"))
 
 
-def _micros(column: str):
-    return F.unix_micros(F.col(column))
+def _versions_active_at(versions: DataFrame, reads: DataFrame) -> DataFrame:
+    """For each read by name, the versions with that name active when it arrived:
+    their count `dyn_rows` and smallest id `dyn_min`.
 
+    A version is active for a read ordered strictly between the version's start and
+    end, orders being (time, request id). Reads strictly inside the microseconds of
+    a version are found by interval stabbing; reads in the very microsecond of a
+    start or end are settled by request id through an equi-join on that microsecond.
+    """
+    us = F.unix_micros
+    v = versions.select(
+        "customer_name", "customer_id", us(F.col("at")).alias("s_us"), F.col("rid").alias("s_rid"),
+        us(F.col("end_at")).alias("e_us"), F.col("end_rid").alias("e_rid"),
+    )
+    interior = v.select(
+        "customer_name", "customer_id",
+        F.coalesce(F.col("s_us") + 1, F.lit(0)).alias("_lo"),
+        F.coalesce(F.col("e_us") - 1, F.lit(AXIS_MAX)).alias("_hi"),
+    )
+    points = reads.where(F.col("customer_name").isNotNull()).select("customer_name", "request_id", us(F.col("requested_at")).alias("_t"))
+    inside = stab(interior, points, ["customer_name"], "customer_id", "request_id")
 
-_SWEEP_SCHEMA = "request_id bigint, dyn_rows bigint, dyn_min bigint"
+    t, q = F.col("_t"), F.col("request_id")
+    starts = v.where(F.col("s_us").isNotNull()).select("customer_name", "customer_id", F.col("s_us").alias("_t"), "s_rid", "e_us", "e_rid")
+    at_start = points.join(starts, ["customer_name", "_t"]).where(
+        (q > F.col("s_rid")) & (F.col("e_us").isNull() | (F.col("e_us") > t) | ((F.col("e_us") == t) & (q < F.col("e_rid"))))
+    )
+    ends = v.where(F.col("e_us").isNotNull()).select("customer_name", "customer_id", F.col("e_us").alias("_t"), "s_us", "e_rid")
+    at_end = points.join(ends, ["customer_name", "_t"]).where((q < F.col("e_rid")) & (F.col("s_us").isNull() | (F.col("s_us") < t)))
+    edge = at_start.select("request_id", "customer_id").unionByName(at_end.select("request_id", "customer_id")).groupBy(
+        "request_id"
+    ).agg(F.count("*").alias("n"), F.min("customer_id").alias("min_value"))
+    return inside.unionByName(edge).groupBy("request_id").agg(F.sum("n").alias("dyn_rows"), F.min("min_value").alias("dyn_min"))
 
 
 def customer_api_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,23 +189,14 @@ def customer_api_replay(spark: SparkSession, folder: str) -> DataFrame:
         F.when(seen, F.col("customer_id")).alias("min_customer_id"),
     )
 
-    # By name: static ids by aggregate, saved ids by a sweep per name.
+    # By name: static ids by aggregate, saved ids' versions by interval stabbing.
     static_by_name = static.where(F.col("customer_name").isNotNull()).groupBy("customer_name").agg(
         F.count("*").alias("static_rows"), F.min("customer_id").alias("static_min")
     )
     name_reqs = reqs.where(F.col("route") == BY_NAME).select("request_id", "route", "requested_at", "customer_name")
-    versions = _versions(spark, folder).where(F.col("customer_name").isNotNull())
-    starts = versions.select("customer_name", "customer_id", _micros("at").alias("at_us"), "rid", F.lit(1).alias("kind"))
-    ends = versions.where(F.col("end_at").isNotNull()).select(
-        "customer_name", "customer_id", _micros("end_at").alias("at_us"), F.col("end_rid").alias("rid"), F.lit(0).alias("kind")
-    )
-    asks = name_reqs.where(F.col("customer_name").isNotNull()).select(
-        "customer_name", F.lit(None).cast("bigint").alias("customer_id"), _micros("requested_at").alias("at_us"),
-        F.col("request_id").alias("rid"), F.lit(2).alias("kind"),
-    )
-    swept = starts.unionByName(ends).unionByName(asks).groupBy("customer_name").applyInPandas(sweep_active_versions, _SWEEP_SCHEMA)
+    dynamic = _versions_active_at(_versions(spark, folder).where(F.col("customer_name").isNotNull()), name_reqs)
     by_name = (
-        name_reqs.join(swept, "request_id", "left")
+        name_reqs.join(dynamic, "request_id", "left")
         .join(static_by_name, "customer_name", "left")
         .select(
             "request_id", "route",
