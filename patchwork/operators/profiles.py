@@ -2,11 +2,12 @@
 
 Patch order is (stage, ts, topic rank, partition, offset). Stage 0 holds rows of a
 stored table used as the starting point, stage 1 holds patches; the topic rank puts
-direct events before change records when timestamps tie. The order is total and
+direct events before change records when timestamps tie. The order is packed into
+one numeric key. The order is total and
 unique per message, so the folds are deterministic and immune to reordering,
 duplicated messages and batch boundaries.
 
-Folds are hash/sort aggregates with map-side partial aggregation: a hot key is first
+Folds are hash aggregates with map-side partial aggregation: a hot key is first
 reduced to one row per input partition, so it never lands whole on one task.
 """
 
@@ -28,26 +29,53 @@ def topic_rank(topic: Column, topic_order=PATCH_TOPIC_ORDER) -> Column:
     return F.when(pos > 0, pos).otherwise(F.lit(len(topic_order) + 1)).cast("int")
 
 
+# The patch order packed into one decimal(38,0), most significant first:
+#   stage (1 bit) | ts in microseconds + 2^55 (56 bits) | topic rank (2 bits)
+#   | partition (20 bits) | offset (45 bits)
+# One numeric key lets folds run as hash aggregates; a struct key would force a
+# sort-based aggregate. Rows outside these bounds fail the job instead of being
+# misordered.
+OFFSET_BITS, PARTITION_BITS, RANK_BITS, TS_BITS = 45, 20, 2, 56
+TS_BIAS = 1 << (TS_BITS - 1)
+STAGE_UNIT = 1 << (OFFSET_BITS + PARTITION_BITS + RANK_BITS + TS_BITS)
+ORDER_TYPE = "decimal(38,0)"
+
+
+def _d(value) -> Column:
+    return F.lit(str(value)).cast(ORDER_TYPE)
+
+
 def patch_order(stage: int = 1) -> Column:
-    """The ordering struct of a patch row (topic, kafka_partition, kafka_offset, ts)."""
-    return F.struct(
-        F.lit(stage).alias("stage"),
-        F.col("ts").alias("ts"),
-        topic_rank(F.col("topic")).alias("topic_rank"),
-        F.col("kafka_partition").cast("int").alias("kafka_partition"),
-        F.col("kafka_offset").cast("bigint").alias("kafka_offset"),
+    """The order key of a patch row (topic, kafka_partition, kafka_offset, ts)."""
+    ts = F.unix_micros(F.col("ts")) + TS_BIAS
+    rank = topic_rank(F.col("topic"))
+    part = F.col("kafka_partition").cast("bigint")
+    off = F.col("kafka_offset").cast("bigint")
+    in_range = (
+        ts.between(0, (1 << TS_BITS) - 1)
+        & rank.between(0, (1 << RANK_BITS) - 1)
+        & part.between(0, (1 << PARTITION_BITS) - 1)
+        & off.between(0, (1 << OFFSET_BITS) - 1)
+    )
+    key = (
+        _d(stage) * _d(STAGE_UNIT)
+        + ts.cast(ORDER_TYPE) * _d(1 << (OFFSET_BITS + PARTITION_BITS + RANK_BITS))
+        + rank.cast(ORDER_TYPE) * _d(1 << (OFFSET_BITS + PARTITION_BITS))
+        + part.cast(ORDER_TYPE) * _d(1 << OFFSET_BITS)
+        + off.cast(ORDER_TYPE)
+    ).cast(ORDER_TYPE)
+    return F.when(in_range, key).otherwise(
+        F.raise_error(F.lit("patch order out of range: needs partition < 2^20, offset < 2^45, ts within 2^55 us of 1970")).cast(ORDER_TYPE)
     )
 
 
 def stored_order() -> Column:
-    """The ordering struct of a stored row: before every patch."""
-    return F.struct(
-        F.lit(0).alias("stage"),
-        F.lit(None).cast("timestamp").alias("ts"),
-        F.lit(0).alias("topic_rank"),
-        F.lit(None).cast("int").alias("kafka_partition"),
-        F.lit(None).cast("bigint").alias("kafka_offset"),
-    )
+    """The order key of a stored row: before every patch."""
+    return _d(0)
+
+
+def is_stored(order: Column) -> Column:
+    return order < _d(STAGE_UNIT)
 
 
 def to_patches(decoded: DataFrame, spec: ProfileSpec = CAR) -> DataFrame:

@@ -165,11 +165,11 @@ def _profiles_with_old(spark: SparkSession, folder: str) -> DataFrame:
         prof.with_order(patches_with_copies(spark, folder)).select("name", *CAR.columns, "_ord")
     )
     o = F.col("_ord")
-    stored_row = F.when(o["stage"] == 0, o)
+    stored_row = F.when(prof.is_stored(o), o)
     return rows.groupBy("name").agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), o)).alias(c) for c in CAR.columns],
         *[F.max_by(F.col(c), stored_row).alias("old_" + c) for c in CAR.columns],
-        F.max((o["stage"] == 0).cast("int")).alias("_in_old"),
+        F.max(prof.is_stored(o).cast("int")).alias("_in_old"),
     )
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchwork.operators import profiles as prof
+from patchwork.operators.profiles import ORDER_TYPE
 from patchwork.sources.files import path_exists
 from patchwork.spec import CAR, ProfileSpec
 
-ORDER_TYPE = "struct<stage:int,ts:timestamp,topic_rank:int,kafka_partition:int,kafka_offset:bigint>"
 
 
 def store_schema(spec: ProfileSpec = CAR) -> str:
