@@ -12,9 +12,10 @@ from patchwork.operators import profiles as prof
 from patchwork.operators.cdc import with_envelope
 from patchwork.operators.decode import fence
 from patchwork.operators.graph import connected_components
-from patchwork.operators.ordered import last_non_null_before, running_sum
+from patchwork.operators.ordered import last_non_null_before, run_numbers
 from patchwork.plans.profiles import all_patches, stored_profiles
 from patchwork.plans.reports import json_integer
+from patchwork.session import materialize
 from patchwork.sources.topics import change_messages
 from patchwork.spec import CAR
 
@@ -25,7 +26,7 @@ SEED_CHUNK = -(2**62)
 def true_change_notifications(spark: SparkSession, folder: str) -> DataFrame:
     """Per patch, the labels of attributes whose value it really changes against the
     profile as it stood just before (starting from the stored table)."""
-    patches = prof.with_order(all_patches(spark, folder)).withColumn("_chunk", hour_chunk(F.col("ts")))
+    patches = materialize(prof.with_order(all_patches(spark, folder)).withColumn("_chunk", hour_chunk(F.col("ts"))))
     seed = stored_profiles(spark, folder).select(
         F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("kafka_partition"),
         F.lit(None).cast("bigint").alias("kafka_offset"), F.lit(None).cast("timestamp").alias("ts"),
@@ -48,20 +49,15 @@ def profile_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per name and attribute, runs of equal consecutive non-null values with the
     time each run started, the time the next one started, and its patch count."""
     patches = prof.with_order(all_patches(spark, folder))
-    per_attr = None
-    for a in CAR.attributes:
-        part = patches.where(F.col(a.column).isNotNull()).select(
-            "name", F.lit(a.column).alias("attribute"), F.col(a.column).alias("value"), "ts", "_ord"
-        )
-        per_attr = part if per_attr is None else per_attr.unionByName(part)
+    entries = F.array(*[F.struct(F.lit(a.column).alias("attribute"), F.col(a.column).alias("value")) for a in CAR.attributes])
+    per_attr = patches.select("name", "ts", "_ord", F.explode(entries).alias("_e")).select(
+        "name", "_e.attribute", "_e.value", "ts", "_ord"
+    ).where(F.col("value").isNotNull())
+    per_attr = materialize(per_attr)
     rows = per_attr.withColumn("_chunk", hour_chunk(F.col("ts")))
-    keys = ["name", "attribute"]
-    prev = last_non_null_before(rows, keys, "_ord", "_chunk", ["value"])
-    starts = prev.withColumn(
-        "_start", F.when(F.col("value_before").isNull() | (F.col("value_before") != F.col("value")), 1).otherwise(0)
-    ).drop("value_before")
-    numbered = running_sum(starts, keys, "_ord", "_chunk", "_start", "run_no")
-    runs = numbered.groupBy("name", "attribute", F.col("run_no").cast("int").alias("run_no")).agg(
+    numbered = run_numbers(rows, ["name", "attribute"], "_ord", "_chunk", "value")
+    runs_input = materialize(numbered)
+    runs = runs_input.groupBy("name", "attribute", F.col("run_no").cast("int").alias("run_no")).agg(
         F.first("value").alias("value"), F.min("ts").alias("valid_from"), F.count("*").alias("patches")
     )
     nxt = runs.select("name", "attribute", (F.col("run_no") - 1).alias("run_no"), F.col("valid_from").alias("valid_to"))
@@ -93,7 +89,7 @@ def _car_changes(spark: SparkSession, folder: str) -> DataFrame:
 def cdc_rename_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Per upstream car id whose name changed: the names it carried, in order, with
     consecutive repeats collapsed."""
-    rows = prof.with_order(_car_changes(spark, folder).where(F.col("upstream_id").isNotNull()))
+    rows = materialize(prof.with_order(_car_changes(spark, folder).where(F.col("upstream_id").isNotNull())))
     rows = rows.withColumn("_chunk", hour_chunk(F.col("ts")))
     prev = last_non_null_before(rows, ["upstream_id"], "_ord", "_chunk", ["after_name"])
     heads = prev.where(F.col("after_name_before").isNull() | (F.col("after_name_before") != F.col("after_name")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patchwork.functions.logline import labels
 from patchwork.functions.timeparts import utc_hour
 from patchwork.operators import logs as lg
+from patchwork.session import materialize
 from patchwork.sources.topics import read_messages
 
 
@@ -58,7 +59,7 @@ def log_error_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_exception_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each exception line with the count of frame lines right after it."""
-    return lg.exception_groups(container_log_parse(spark, folder))
+    return lg.exception_groups(materialize(container_log_parse(spark, folder)))
 
 
 def log_template_mining(spark: SparkSession, folder: str) -> DataFrame:

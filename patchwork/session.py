@@ -50,3 +50,15 @@ def storage_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, under the storage root."""
     return f"{storage_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(frame):
+    """Write `frame` once to the session's checkpoint folder and continue from there.
+
+    Used where a plan reads one expensive intermediate (decoded patches, say) in
+    several branches: the branches then scan the written rows instead of each
+    decoding the messages again, and the lineage is cut, so a lost executor costs a
+    re-read, not a re-decode.
+    """
+    storage_root(frame.sparkSession)
+    return frame.checkpoint(eager=True)

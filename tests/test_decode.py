@@ -10,6 +10,7 @@ from patchwork.operators.decode import decode_direct
 
 TS = dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc)
 
+# Made-up messages for the test; several are deliberately broken JSON.
 DIRECT = [
     ('{"Name":"a","Cylinders":"46"}', ("a", None, 46)),
     ('{"Name":"a","Horsepower":165}', ("a", 165, None)),
@@ -36,6 +37,7 @@ DIRECT = [
     (None, "null_message"),
 ]
 
+# Made-up change envelopes for the test, some deliberately broken.
 CHANGES = [
     ('{"payload":{"before":null,"after":{"name":"p","horsepower":2}}}', ("p", None, None), ("p", 2, None)),
     ('{"payload":{"before":{"name":"p","horsepower":2,"cylinders":null},"after":{"name":"p","horsepower":2,"cylinders":233}}}', ("p", None, 233), None),

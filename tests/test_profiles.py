@@ -18,6 +18,7 @@ from patchwork.plans.ingest import change_ingest_batch, direct_ingest_batch
 TS = dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc)
 SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
 
+# Made-up messages for the test.
 D1_D4 = ['{"Name":"a","Cylinders":"46"}', '{"Name":"a","Horsepower":165}', '{"Name":"a","Horsepower":null,"Cylinders":8}', '{"Name":"b"}']
 C1_C6 = [
     '{"payload":{"before":null,"after":{"name":"p","horsepower":2}}}',
