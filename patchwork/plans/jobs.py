@@ -6,7 +6,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener
 
 from patchwork.operators import logs as lg
 from patchwork.operators.cdc import decode_change
@@ -153,51 +152,36 @@ def container_log_parse(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out").distinct()
 
 
-class ObservedMetrics(StreamingQueryListener):
-    """Keeps the observed metrics of every progress update, as monitoring would
-    scrape them."""
-
-    def __init__(self):
-        self.rows = []
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        p = event.progress
+def observed_rows(query) -> list[tuple]:
+    """Observed metrics of every progress update a finished query reported:
+    (query, batch, metric, field, value)."""
+    rows = []
+    for p in query.recentProgress:
         for metric, row in (p.observedMetrics or {}).items():
             for field, value in row.asDict().items():
-                self.rows.append((p.name or str(p.id), p.batchId, metric, field, None if value is None else float(value)))
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass
+                rows.append((p.name or str(p.id), p.batchId, metric, field, None if value is None else float(value)))
+    return rows
 
 
 def live_metric_export(spark: SparkSession, folder: str) -> DataFrame:
     """Run the profile job and a latency stream with observed metrics (the event
-    counter and the latency histogram) and return every reported value."""
-    listener = ObservedMetrics()
-    spark.streams.addListener(listener)
-    try:
-        run = new_run_dir(spark, "live-metrics")
-        _run(profile_job.start_profile_job(
-            direct_message_stream(spark, folder), change_message_stream(spark, folder), f"{run}/out",
-            f"{run}/checkpoint", query_name="profile_job",
-        ))
-        timings = stream_table(spark, folder, "stage_timings").where(F.col("decoded_ns").isNotNull())
-        d = F.col("reached_ns") - F.col("decoded_ns")
-        observed = timings.observe(
-            "operationDuration",
-            F.count(F.lit(1)).alias("count"), F.min(d).alias("min"), F.max(d).alias("max"),
-            F.avg(d).alias("mean"), F.stddev_samp(d).alias("stddev"),
-        )
-        _run(observed.writeStream.format("noop").option("checkpointLocation", f"{run}/latency-checkpoint")
-             .queryName("latency_histogram").trigger(availableNow=True).start())
-        spark.streams.awaitAnyTermination(1)
-    finally:
-        spark.streams.removeListener(listener)
+    counter and the latency histogram) and return every value they reported, as
+    monitoring reads them from each progress update."""
+    run = new_run_dir(spark, "live-metrics")
+    job = profile_job.start_profile_job(
+        direct_message_stream(spark, folder), change_message_stream(spark, folder), f"{run}/out",
+        f"{run}/checkpoint", query_name="profile_job",
+    )
+    _run(job)
+    timings = stream_table(spark, folder, "stage_timings").where(F.col("decoded_ns").isNotNull())
+    d = F.col("reached_ns") - F.col("decoded_ns")
+    observed = timings.observe(
+        "operationDuration",
+        F.count(F.lit(1)).alias("count"), F.min(d).alias("min"), F.max(d).alias("max"),
+        F.avg(d).alias("mean"), F.stddev_samp(d).alias("stddev"),
+    )
+    latency = (observed.writeStream.format("noop").option("checkpointLocation", f"{run}/latency-checkpoint")
+               .queryName("latency_histogram").trigger(availableNow=True).start())
+    _run(latency)
     schema = "query string, batch bigint, metric string, field string, value double"
-    return spark.createDataFrame(listener.rows, schema)
+    return spark.createDataFrame(observed_rows(job) + observed_rows(latency), schema)
