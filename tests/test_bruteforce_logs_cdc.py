@@ -248,3 +248,41 @@ def test_publish(spark, folder):
         m = got[str(i)]
         assert m["name"] == r["name"]
         assert json.loads(m["value"]) == {"name": r["name"], "horsepower": r["horsepower"], "cylinders": r["cylinders"]}
+
+
+def test_unwrap_images(spark, folder, changes):
+    got = {(r["kafka_partition"], r["kafka_offset"]): (r["before_json"], r["after_json"]) for r in ingest.cdc_unwrap(spark, folder).collect()}
+    for (topic, part, off), (_, value) in changes.items():
+        if topic != "postgres.public.cars" or (part, off) not in got:
+            continue
+        p = parse(value)["payload"]
+        b, a = got[(part, off)]
+        for image, text in ((p.get("before", KeyError), b), (p.get("after", KeyError), a)):
+            if isinstance(image, dict):
+                assert parse(text) == image
+            else:
+                assert text is None
+
+
+def test_wide_doubles(spark, folder):
+    from decimal import Decimal
+
+    rows = {(r["kafka_partition"], r["kafka_offset"]): r for r in ingest.decode_events_wide(spark, folder).collect()}
+    for r in spark.read.parquet(f"{folder}/car_events.parquet").collect():
+        key = (r["kafka_partition"], r["kafka_offset"])
+        if key not in rows:
+            continue
+        doc = parse(r["value"])
+        for f in ("Miles_per_Gallon", "Displacement", "Acceleration"):
+            v = doc.get(f)
+            if v is None:
+                want = None
+            elif isinstance(v, bool):
+                want = 1.0 if v else 0.0
+            elif isinstance(v, (int, Decimal)):
+                want = float(v)
+            elif isinstance(v, str) and DECIMAL_TEXT.fullmatch(v.strip(" \t\n\r\f\v")):
+                want = float(v.strip(" \t\n\r\f\v"))
+            else:
+                want = 0.0
+            assert rows[key][f.lower()] == want
