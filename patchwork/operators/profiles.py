@@ -118,10 +118,21 @@ def fold_latest_non_null(ordered: DataFrame, spec: ProfileSpec = CAR, order: str
     return ordered.groupBy(spec.key).agg(*aggs)
 
 
+_FIXED_WIDTH = ("bigint", "int", "double", "boolean", "timestamp", "date")
+
+
 def fold_latest_row(ordered: DataFrame, spec: ProfileSpec = CAR, order: str = "_ord", extra=()) -> DataFrame:
     """One row per key: the attributes (and `extra` columns) of its last row, nulls
-    included."""
+    included.
+
+    The order is unique per row of a key, so taking each column's value at the
+    greatest order picks one row. With fixed-width columns only, that runs as a hash
+    aggregate; otherwise the columns travel together in one struct.
+    """
     cols = list(spec.columns) + list(extra)
+    types = dict(ordered.dtypes)
+    if all(types[c] in _FIXED_WIDTH for c in cols):
+        return ordered.groupBy(spec.key).agg(*[F.max_by(F.col(c), F.col(order)).alias(c) for c in cols])
     last = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_last")
     return ordered.groupBy(spec.key).agg(last).select(spec.key, *[F.col("_last." + c).alias(c) for c in cols])
 

@@ -37,9 +37,11 @@ def spread(frame: DataFrame) -> DataFrame:
     round-robin; a scan of many files already has enough splits and is left alone.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores)
-    return frame
+    try:
+        splits = frame.rdd.getNumPartitions()
+    except Exception:
+        return frame
+    return frame.repartition(cores) if splits < cores else frame
 
 
 def read_messages(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -28,7 +28,7 @@ class IngestBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumnRenamed("kafka_ts", "ts").select(
             "kafka_partition", "kafka_offset", "ts", "name", "horsepower", "cylinders", "reason", "value"
-        ).dropDuplicates(PATCH_ID).persist()
+        ).distinct().persist()
         try:
             rows.where(F.col("reason").isNull()).drop("reason", "value").write.mode("overwrite").parquet(
                 f"{self.out_dir}/patches/batch={batch_id}"

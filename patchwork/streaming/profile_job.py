@@ -52,7 +52,8 @@ class ProfileBatchWriter:
         self.kafka_options = kafka_options
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(list(MESSAGE_ID)).persist()
+        # Copies of a message decode to identical rows; a hash distinct keeps one.
+        batch = batch.distinct().persist()
         try:
             patches = to_patches(batch)
             store.write_batch(patches, f"{self.out_dir}/store", batch_id)
