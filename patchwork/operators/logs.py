@@ -58,11 +58,15 @@ def select_lines(lines: DataFrame, label_col: str, label: str, value: str, patte
     return lines.where((label_value == value) & F.col("line").rlike(pattern))
 
 
-def search_lines(lines: DataFrame, pattern: str, name: str, exclude=("prometheus", "loki")) -> DataFrame:
-    """The dashboard search: drop lines containing an excluded word (anywhere in the
-    raw line), keep lines matching `pattern` anywhere, then keep lines whose container
-    tag matches `.*name.*` in full (a missing tag is the empty string)."""
+def search_lines(lines: DataFrame, pattern: str, name: str, exclude=("prometheus", "loki"),
+                 label: tuple[str, str] | None = None, label_col: str = "labels") -> DataFrame:
+    """The dashboard search: keep lines carrying the `label` (key, value) when given,
+    drop lines containing an excluded word (anywhere in the raw line), keep lines
+    matching `pattern` anywhere, then keep lines whose container tag matches
+    `.*name.*` in full (a missing tag is the empty string)."""
     keep = F.lit(True)
+    if label is not None:
+        keep = keep & (F.coalesce(F.col(label_col)[label[0]], F.lit("")) == label[1])
     for word in exclude:
         keep = keep & ~F.col("line").contains(word)
     keep = keep & F.col("line").rlike(pattern)

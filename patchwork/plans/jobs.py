@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patchwork.functions.logline import labels
 from patchwork.operators import logs as lg
 from patchwork.operators.cdc import decode_change
 from patchwork.operators.decode import decode_direct
@@ -132,14 +133,17 @@ def profile_publish_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _log_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, folder, "container_logs").select("path", "line_no", "line")
+    """Log lines as a stream, each labelled job=varlogs."""
+    return stream_table(spark, folder, "container_logs").select("path", "line_no", "line", labels(job="varlogs").alias("labels"))
 
 
 def log_search_job(spark: SparkSession, folder: str, search: str = "ERROR|WARN", name: str = "profile-job") -> DataFrame:
     """Stream the log lines through the dashboard search into a table."""
     run = new_run_dir(spark, "log-search")
     _run(log_streams.start_log_job(
-        _log_stream(spark, folder), lambda s: lg.search_lines(s, search, name), f"{run}/out", f"{run}/checkpoint"
+        _log_stream(spark, folder),
+        lambda s: lg.search_lines(s, search, name, label=("job", "varlogs")).select("path", "line_no", "line", "tag"),
+        f"{run}/out", f"{run}/checkpoint",
     ))
     found = spark.read.parquet(f"{run}/out")
     return found.groupBy("path", "line_no").agg(F.min("line").alias("line"), F.min("tag").alias("tag"))
@@ -148,7 +152,9 @@ def log_search_job(spark: SparkSession, folder: str, search: str = "ERROR|WARN",
 def container_log_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log lines, parse them, and return the parsed table."""
     run = new_run_dir(spark, "log-parse")
-    _run(log_streams.start_log_job(_log_stream(spark, folder), lg.parse_container_lines, f"{run}/out", f"{run}/checkpoint"))
+    _run(log_streams.start_log_job(
+        _log_stream(spark, folder).drop("labels"), lg.parse_container_lines, f"{run}/out", f"{run}/checkpoint"
+    ))
     return spark.read.parquet(f"{run}/out").distinct()
 
 
