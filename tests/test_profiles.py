@@ -38,7 +38,7 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_fold_fixtures(spark):
+def test_fold_golden_cases(spark):
     direct = prof.to_patches(decode_direct(_msgs(spark, D1_D4, "car.create")))
     assert _rows(prof.current_profiles(direct).select("name", "horsepower", "cylinders")) == [("a", 165, 8), ("b", None, None)]
     latest = prof.fold_latest_row(prof.with_order(direct)).select("name", "horsepower", "cylinders")
@@ -47,7 +47,7 @@ def test_fold_fixtures(spark):
     assert _rows(prof.current_profiles(changes).select("name", "horsepower", "cylinders")) == [("p", 0, 233)]
 
 
-def test_notification_fixtures(spark):
+def test_notification_golden_cases(spark):
     patches = prof.to_patches(decode_direct(_msgs(spark, ['{"Name":"b"}', '{"Name":"c","Horsepower":12.9,"Cylinders":"-3.7"}'], "car.create")))
     f = changed_fields()
     out = patches.select(notification_json(F.col("name"), f).alias("v")).collect()
