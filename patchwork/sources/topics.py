@@ -18,6 +18,10 @@ NOTIFICATION_TOPIC = "car.update"
 PATCH_TOPIC_ORDER = (DIRECT_TOPIC, CARS_CHANGE_TOPIC)
 
 MESSAGE_ID = ("topic", "kafka_partition", "kafka_offset")
+
+# Files per micro-batch when a stream starts on a backlog: an availableNow run over a
+# large folder is then split into bounded batches instead of one batch of everything.
+DEFAULT_FILES_PER_TRIGGER = 1000
 MESSAGE_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "kafka_ts", "value")
 
 
@@ -59,9 +63,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     batch = spark.read.parquet(path)
     files = batch.inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + name + ".parquet")
-    reader = spark.readStream.schema(batch.schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(batch.schema).option(
+        "maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER
+    )
     if single_file:
         # One file is one split per micro-batch; deal its rows out over the cores
         # so that decoding is not left to a single task.
@@ -105,7 +109,8 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topics: st
     """A live subscription from the earliest offset, in the same columns as the tables.
 
     Needs the Kafka connector on the classpath; `options` pass through as `kafka.*`
-    or source options.
+    or source options (set `maxOffsetsPerTrigger` to bound batches on a backlog, and
+    `minPartitions` to decode with more tasks than the topic has partitions).
     """
     reader = (
         spark.readStream.format("kafka")
