@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patchwork.functions.notify import changed_fields, notification_json
 from patchwork.operators import profiles as prof
 from patchwork.plans.feeds import decoded_changes, decoded_direct, patches_with_copies
-from patchwork.sources.topics import MESSAGE_ID, distinct_messages, read_table
+from patchwork.sources.topics import MESSAGE_ID, PATCH_TOPIC_ORDER, distinct_messages, read_table
 from patchwork.spec import CAR
 
 
@@ -33,10 +33,14 @@ def profiles_keep_inserts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_full_patch(spark: SparkSession, folder: str) -> DataFrame:
-    """Each name's last whole patch, nulls included, with the message it came from."""
-    ordered = prof.with_order(patches_with_copies(spark, folder))
-    return prof.fold_latest_row(ordered, CAR, extra=("topic", "kafka_partition", "kafka_offset")).select(
-        "name", "horsepower", "cylinders", "topic", "kafka_partition", "kafka_offset"
+    """Each name's last whole patch, nulls included, with the message it came from.
+    The topic travels as its rank, so every aggregated column is fixed-width and the
+    fold runs as a hash aggregate."""
+    ordered = prof.with_order(patches_with_copies(spark, folder)).withColumn("_rank", prof.topic_rank(F.col("topic")))
+    folded = prof.fold_latest_row(ordered, CAR, extra=("_rank", "kafka_partition", "kafka_offset"))
+    topics = F.array(*[F.lit(t) for t in PATCH_TOPIC_ORDER])
+    return folded.select(
+        "name", "horsepower", "cylinders", F.try_element_at(topics, F.col("_rank")).alias("topic"), "kafka_partition", "kafka_offset"
     )
 
 
