@@ -31,14 +31,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             F.min("label").alias("nb")
         )
         hooked = labels.join(from_neighbours, "node", "left").select(
-            "node", F.least("label", "nb").alias("label")
+            "node", F.col("label").alias("old"), F.least("label", "nb").alias("label")
         )
         parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = hooked.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
+            "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
         ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
