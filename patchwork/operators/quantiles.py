@@ -58,7 +58,8 @@ def _join_targets(rows: DataFrame, targets: DataFrame, on: list[str]) -> DataFra
     targets = targets.checkpoint(eager=True)
     if targets.count() <= BROADCAST_TARGET_ROWS:
         return rows.join(F.broadcast(targets), on)
-    salt = F.floor(F.rand(7) * SALT_BUCKETS).cast("int")
+    # Salt by row position: spreads equal values too, and is the same on a task retry.
+    salt = F.pmod(F.monotonically_increasing_id(), F.lit(SALT_BUCKETS)).cast("int")
     salted_targets = targets.crossJoin(F.broadcast(targets.sparkSession.range(SALT_BUCKETS).select(F.col("id").cast("int").alias("_salt"))))
     return rows.withColumn("_salt", salt).join(salted_targets, on + ["_salt"]).drop("_salt")
 
