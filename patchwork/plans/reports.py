@@ -43,12 +43,18 @@ def raw_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and partition: rows read, distinct messages, extra copies, and
-    messages whose copies differ. Two hash aggregates: distinct row contents per
-    message, then contents per message."""
+    messages whose copies differ.
+
+    Copies are compared by timestamp, key and a fingerprint of the body (two
+    independent hashes and the length, about 100 bits), so the shuffle carries a few
+    bytes per row instead of the message text. Two hash aggregates: distinct contents
+    per message, then contents per message."""
     raw = raw_messages(spark, folder)
-    rows = raw.groupBy("topic", "kafka_partition").agg(F.count("*").alias("rows"))
-    contents = raw.distinct().groupBy("topic", "kafka_partition", "kafka_offset").agg(F.count("*").alias("variants"))
-    per_partition = contents.groupBy("topic", "kafka_partition").agg(
+    body = F.struct(F.xxhash64("value").alias("h1"), F.hash("value").alias("h2"), F.length("value").alias("n"))
+    content = raw.select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", body.alias("body"))
+    rows = content.groupBy("topic", "kafka_partition").agg(F.count("*").alias("rows"))
+    variants = content.distinct().groupBy("topic", "kafka_partition", "kafka_offset").agg(F.count("*").alias("variants"))
+    per_partition = variants.groupBy("topic", "kafka_partition").agg(
         F.count("*").alias("messages"), F.count(F.when(F.col("variants") > 1, 1)).alias("conflicting")
     )
     return rows.join(per_partition, ["topic", "kafka_partition"]).select(
