@@ -26,14 +26,14 @@ class IngestBatchWriter:
         self.out_dir = out_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumnRenamed("kafka_ts", "ts").select(
-            "kafka_partition", "kafka_offset", "ts", "name", "horsepower", "cylinders", "reason", "value"
-        ).distinct().persist()
+        rows = batch.withColumnRenamed("kafka_ts", "ts").persist()
         try:
-            rows.where(F.col("reason").isNull()).drop("reason", "value").write.mode("overwrite").parquet(
-                f"{self.out_dir}/patches/batch={batch_id}"
-            )
-            rows.where(F.col("reason").isNotNull()).select(*PATCH_ID, "ts", "value", "reason").write.mode(
+            # Copies decode to identical rows: deduplicate the narrow patch rows, and
+            # the rejects (a small share) with their text.
+            rows.where(F.col("reason").isNull()).select(*PATCH_ID, "ts", "name", "horsepower", "cylinders").distinct().write.mode(
+                "overwrite"
+            ).parquet(f"{self.out_dir}/patches/batch={batch_id}")
+            rows.where(F.col("reason").isNotNull()).select(*PATCH_ID, "ts", "value", "reason").distinct().write.mode(
                 "overwrite"
             ).parquet(f"{self.out_dir}/rejects/batch={batch_id}")
         finally:

@@ -52,17 +52,20 @@ class ProfileBatchWriter:
         self.kafka_options = kafka_options
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # Copies of a message decode to identical rows; a hash distinct keeps one.
-        batch = batch.distinct().persist()
+        batch = batch.persist()
         try:
-            patches = to_patches(batch)
-            store.write_batch(patches, f"{self.out_dir}/store", batch_id)
+            with_copies = to_patches(batch)
+            # A redelivered copy cannot change the fold, so the store takes the patches
+            # as read; the per-patch outputs take one row per message, deduplicated on
+            # the narrow patch rows rather than on message text.
+            store.write_batch(with_copies, f"{self.out_dir}/store", batch_id)
+            patches = with_copies.distinct()
             notes = notifications(patches)
             notes.write.mode("overwrite").parquet(f"{self.out_dir}/notifications/batch={batch_id}")
             if self.kafka_options:
                 (notes.select(F.lit(NOTIFICATION_TOPIC).alias("topic"), "value").write.format("kafka")
                  .options(**self.kafka_options).save())
-            batch.where(F.col("reason").isNotNull()).select(*MESSAGE_ID, "value", "reason").write.mode(
+            batch.where(F.col("reason").isNotNull()).select(*MESSAGE_ID, "value", "reason").distinct().write.mode(
                 "overwrite"
             ).parquet(f"{self.out_dir}/rejects/batch={batch_id}")
             applied = F.current_timestamp()
