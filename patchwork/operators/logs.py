@@ -25,6 +25,8 @@ TEMPLATE_MASKS = (
     (r"\b[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9:.]+Z?\b", "<time>"),
     (r"\b(?:0x)?[0-9a-fA-F]{12,}\b", "<hex>"),
     (r"\"[^\"]*\"|'[^']*'", "<str>"),
+    # A whole token mixing digits with letters or dashes, such as a container name.
+    (r"(?<=^|\s)(?=\S*[0-9])(?=\S*[A-Za-z-])[A-Za-z0-9_.:/-]+(?=\s|$)", "<id>"),
     (r"(?<![A-Za-z_])-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?", "<num>"),
 )
 
@@ -102,6 +104,9 @@ def exception_groups(parsed: DataFrame) -> DataFrame:
     )
 
 
+MALFORMED_TEMPLATE = "<malformed json>"
+
+
 def template_of(text: Column) -> Column:
     """The text with its variable tokens masked and white space collapsed."""
     out = F.regexp_replace(text, r"\s+$", "")
@@ -110,11 +115,16 @@ def template_of(text: Column) -> Column:
     return F.regexp_replace(out, r"\s+", " ")
 
 
-def mine_templates(parsed: DataFrame) -> DataFrame:
-    """Lines per template, with the containers that logged it and one example."""
-    text = F.coalesce(F.col("output"), F.lit(""))
+def mine_templates(lines: DataFrame) -> DataFrame:
+    """Lines per template, with the containers that logged it and one example. The
+    text is a line's `log` field when it is JSON, the raw line when it is plain text,
+    and lines that start like JSON but do not parse share one template."""
+    fields = with_fields(lines)
+    broken = F.col("json_error") & F.ltrim(F.col("line")).rlike(r"^[\[{]")
+    text = F.when(broken, F.lit(MALFORMED_TEMPLATE)).otherwise(F.coalesce(F.col("log"), F.col("line")))
+    container = tag_parts(F.col("attrs_tag"))["container_name"]
     return (
-        parsed.select(template_of(text).alias("template"), "container_name", F.col("output").alias("example"))
+        fields.select(template_of(text).alias("template"), container.alias("container_name"), text.alias("example"))
         .groupBy("template")
         .agg(
             F.count("*").alias("lines"),

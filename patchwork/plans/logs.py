@@ -64,7 +64,7 @@ def log_exception_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_template_mining(spark: SparkSession, folder: str) -> DataFrame:
     """Message templates learnt by masking variable tokens, with line counts."""
-    return lg.mine_templates(container_log_parse(spark, folder))
+    return lg.mine_templates(log_dedup(spark, folder))
 
 
 # DuckDB statements over the tables stating what the jobs above return.
