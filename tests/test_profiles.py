@@ -98,3 +98,17 @@ def test_flagship_totals(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     patches = profiles.all_patches(spark, folder)
     assert profiles.current_profiles(spark, folder).count() == patches.select("name").distinct().count()
+
+
+def test_live_metrics_count_what_the_stream_read(spark, sf001):
+    rows = jobs.live_metric_export(spark, sf001).collect()
+    events = {r["field"]: r["value"] for r in rows if r["metric"] == "events"}
+    read = spark.read.parquet(f"{sf001}/car_events.parquet").count() + spark.read.parquet(
+        f"{sf001}/cdc_messages.parquet"
+    ).where("topic = 'postgres.public.cars'").count()
+    assert events["records"] == read
+    assert events["patches"] + events["rejects"] == read
+    histogram = {r["field"]: r["value"] for r in rows if r["metric"] == "operationDuration"}
+    timings = spark.read.parquet(f"{sf001}/stage_timings.parquet").where("decoded_ns IS NOT NULL")
+    assert histogram["count"] == timings.count()
+    assert histogram["min"] == timings.selectExpr("min(reached_ns - decoded_ns)").first()[0]
