@@ -78,3 +78,12 @@ def test_lookups(spark, folder):
     assert got == sorted(i for i, n in table.items() if n in names)
     got = sorted(r["customer_id"] for r in cu.customer_by_id(spark, folder).collect())
     assert got == sorted(i for i in table if i in ids)
+
+
+def test_versioned_table(spark, tmp_path):
+    from patchwork.sources.tables import read_current, write_version
+
+    table_dir = str(tmp_path / "t")
+    write_version(spark.createDataFrame([(1, "a")], "customer_id bigint, customer_name string"), table_dir)
+    write_version(spark.createDataFrame([(1, "b"), (2, "c")], "customer_id bigint, customer_name string"), table_dir)
+    assert sorted(tuple(r) for r in read_current(spark, table_dir).collect()) == [(1, "b"), (2, "c")]
