@@ -1,10 +1,11 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Labels start as the node itself and repeatedly take the smallest label among the
-node and its neighbours, then jump to the label of their label. Labels only
-decrease and stay inside the component, so at the fixed point every node carries
-the smallest node of its component. Each round is a pair of joins; the label table
-is checkpointed every round so lineage stays short however long the chains are.
+Edges point from a node to a smaller one and are rewired in alternating steps. The
+large-star step hangs every larger neighbour of a node under the smallest node around
+it; the small-star step does the same for its smaller neighbours. Both keep the
+components, and the graph ends as a forest of stars: each node has one edge, to the
+smallest node of its component. The number of rounds grows with the logarithm of the
+longest chain, and the loop runs until the stars are reached, however many it takes.
 """
 
 from __future__ import annotations
@@ -12,33 +13,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchwork.session import storage_root
+from patchwork.session import materialize
 
-MAX_ROUNDS = 200
+
+def _hang(edges: DataFrame, keep) -> DataFrame:
+    """For edges (u, v), the edges from each v that `keep` selects, and from u itself
+    when it is not the smallest, to the smallest node around u."""
+    smallest = edges.groupBy("u").agg(F.least("u", F.min("v")).alias("root"))
+    moved = edges.join(smallest, "u").where(keep).select(F.col("v").alias("node"), "root")
+    own = smallest.select(F.col("u").alias("node"), "root")
+    return moved.unionByName(own).where("node != root").distinct()
+
+
+def large_star(edges: DataFrame) -> DataFrame:
+    """Hang the larger neighbours of every node under the smallest node around it."""
+    both = edges.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(
+        edges.select(F.col("root").alias("u"), F.col("node").alias("v"))
+    )
+    return _hang(both, F.col("v") > F.col("u"))
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """Hang the smaller neighbours of every node, and the node, under the smallest."""
+    return _hang(edges.select(F.col("node").alias("u"), F.col("root").alias("v")), F.lit(True))
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Every node has a single edge down, and none that is pointed to has one."""
+    ends = edges.select("node", "root").unionByName(
+        edges.select(F.col("root").alias("node"), F.lit(None).cast(edges.schema["root"].dataType).alias("root"))
+    )
+    per_node = ends.groupBy("node").agg(
+        F.min("root").alias("lo"), F.max("root").alias("hi"), F.max(F.col("root").isNull()).alias("is_root")
+    )
+    return per_node.where((F.col("lo") != F.col("hi")) | (F.col("lo").isNotNull() & F.col("is_root"))).isEmpty()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Columns `node`, `component` (smallest node of its component) for every node
-    on an edge."""
-    spark = edges.sparkSession
-    storage_root(spark)
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
-        edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
-    ).distinct().checkpoint(eager=True)
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        from_neighbours = both.join(labels.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
-            F.min("label").alias("nb")
-        )
-        hooked = labels.join(from_neighbours, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", "nb").alias("label")
-        )
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    on an edge. Edges with a null end are ignored."""
+    ends = materialize(
+        edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+        .select(F.greatest(src, dst).alias("node"), F.least(src, dst).alias("root")).distinct()
+    )
+    stars = ends.where("node != root")
+    while not _is_star_forest(stars):
+        stars = materialize(small_star(large_star(stars)))
+    roots = stars.select("root").unionByName(ends.where("node = root").select("root")).distinct()
+    alone = roots.join(stars.select(F.col("node").alias("root")), "root", "left_anti")
+    return stars.select("node", F.col("root").alias("component")).unionByName(
+        alone.select(F.col("root").alias("node"), F.col("root").alias("component"))
+    )
