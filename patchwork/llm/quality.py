@@ -1,8 +1,8 @@
 """Quality rules: an isolation forest over simple statistics of each text.
 
 Random splits cut off unusual rows early, so a short path through the trees marks an
-anomaly. The trees are grown on rows labelled good, and the score beyond which a text
-is dropped is set from the labelled rows too: few of the good ones may exceed it.
+anomaly. The score beyond which a text is dropped is set from labelled rows: next to
+none of the good ones may exceed it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals"]
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
@@ -54,9 +54,7 @@ def text_counts(text: str | None) -> tuple[int, ...]:
         sum(map(text.count, SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated_words(words),
-        len(lines),
         len(data) - len(data.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")),
-        len(data) - len(data.translate(None, b"!?.,;:")),
     )
 
 
@@ -77,11 +75,11 @@ def fails_base_rules() -> Column:
 
 
 def rates(counts: pd.DataFrame) -> np.ndarray:
-    """Rule statistics that do not depend on length, one row per text."""
-    words = np.maximum(counts["n_words"], 1)
+    """Characters, symbols and capitals per word, one row per text, as if it had 100 ordinary
+    words more: short texts vary widely without being odd. Repetition has its own rule."""
+    words = counts["n_words"] + 100
     return np.column_stack([
-        counts["word_chars"] / words, counts["n_symbols"] / words, counts["n_dup_lines"] / np.maximum(counts["n_lines"], 1),
-        counts["n_repeat_words"] / words, counts["n_capitals"] / words, counts["n_marks"] / words,
+        (counts["word_chars"] + 500) / words, counts["n_symbols"] / words, (counts["n_capitals"] + 15) / words
     ]).astype(np.float32)
 
 
@@ -137,16 +135,17 @@ def grow(rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7) -
 def fit(labelled: DataFrame, rows: int = 20_000, good_loss: float = 0.002) -> Forest | None:
     """A forest from the counts and `quality` (1 good, 0 bad) of labelled texts.
 
-    At most `rows` of them are used, those with the smallest hashes. Half of the good ones
-    grow the trees. The threshold is the lowest score that drops no more than
-    `good_loss` of the other half. None when fewer than 20 rows are labelled good.
+    At most `rows` of them are used, those with the smallest hashes. Every other one grows
+    the trees. The threshold is the lowest score that drops no more than `good_loss` of the
+    good texts among the rest. None when there are fewer than 20 of those.
     """
-    good = labelled.where(F.col("quality") == 1).select(*COUNTS)
-    some = rates(good.orderBy(F.xxhash64(*COUNTS), *COUNTS).limit(rows).toPandas())
-    if len(some) < 20:
+    usable = labelled.where(F.col("quality").isin(0, 1)).select(*COUNTS, "quality")
+    some = usable.orderBy(F.xxhash64(*COUNTS), *COUNTS, "quality").limit(rows).toPandas()
+    good = some[1::2][some["quality"][1::2] == 1]
+    if len(good) < 20:
         return None
-    forest = grow(some[::2])
-    return Forest(forest.feature, forest.cut, forest.sample, float(np.quantile(forest.score(some[1::2]), 1 - good_loss)))
+    forest = grow(rates(some[::2]))
+    return Forest(forest.feature, forest.cut, forest.sample, float(np.quantile(forest.score(rates(good)), 1 - good_loss)))
 
 
 def anomaly_score(forest: Forest | None) -> Column:

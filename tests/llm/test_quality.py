@@ -38,8 +38,7 @@ def sample(good, n, seed):
     return pd.DataFrame({
         "n_words": words, "word_chars": (words * rnd.normal(5 + junk, 0.3, n)).astype(int),
         "n_symbols": (words * junk * rnd.uniform(1, 3, n)).astype(int), "n_dup_lines": 0, "n_repeat_words": 0,
-        "n_lines": words // 50 + 1, "n_capitals": (words * rnd.normal(0.15 + 3 * junk, 0.03, n)).astype(int),
-        "n_marks": (words * rnd.normal(0.2 + junk, 0.03, n)).astype(int),
+        "n_capitals": (words * rnd.normal(0.15 + 3 * junk, 0.03, n)).astype(int),
     })
 
 
