@@ -48,7 +48,8 @@ def presence(texts: list[str | None]) -> np.ndarray:
             for n in range(1, LONGEST):
                 code = (code[:-1] << np.uint32(8)) | piece[n:]
                 row[(code * np.uint32(0x9E3779B1) + np.uint32(n)) >> np.uint32(32 - COLUMNS_LOG2)] = 1
-    return found / np.sqrt(np.maximum(found.sum(1, keepdims=True), 1))
+    found /= np.sqrt(np.maximum(found.sum(1, keepdims=True), 1))
+    return found
 
 
 def train(texts: list[str], languages: list[str], landmarks: int = 300, ridge: float = 0.1) -> Model:
@@ -56,28 +57,30 @@ def train(texts: list[str], languages: list[str], landmarks: int = 300, ridge: f
     names = sorted(set(languages))
     if not names:
         return Model([], np.zeros((1 << COLUMNS_LOG2, 0), np.float32))
-    rows = presence(texts)
-    marks = rows[np.linspace(0, len(rows) - 1, min(landmarks, len(rows))).astype(int)]
+    picked = np.linspace(0, len(texts) - 1, min(landmarks, len(texts))).astype(int)
+    marks = presence([texts[i] for i in picked])
+    kernel = np.vstack([presence(texts[i : i + BATCH]) @ marks.T for i in range(0, len(texts), BATCH)])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     keep = values > 1e-6 * values.max()
     root = vectors[:, keep] / np.sqrt(values[keep])
-    features = (rows @ marks.T) @ root
+    features = kernel @ root
     wanted = np.where(np.array(languages)[:, None] == np.array(names), 1.0, -1.0)
     solved = np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), features.T @ wanted)
     return Model(names, (marks.T @ (root @ solved)).astype(np.float32))
 
 
-def fit(labelled: DataFrame, per_language: int = 400, longest: int = 20_000) -> Model:
-    """Train on `text` and `lang` of at most `per_language` texts of each language, of at
-    most `longest` characters: those with the smallest hashes, each text once. Rows with a
-    null in either column are left out."""
+def fit(labelled: DataFrame, per_language: int = 400, longest: int = 20_000, languages: int = 1000) -> Model:
+    """Train on `text` and `lang` of at most `per_language` texts of each of the `languages`
+    most frequent languages, of at most `longest` characters: those with the smallest
+    hashes, each text once. Rows with a null in either column are left out."""
     usable = labelled.where(F.col("lang").isNotNull() & F.length("text").between(1, longest))
-    counts = usable.groupBy("lang").count()
-    hashed = usable.withColumn("h", F.xxhash64("text")).join(counts, "lang")
-    spread = F.pmod(F.col("h"), F.lit(1 << 30)) * F.col("count") < F.lit(4.0 * per_language * (1 << 30))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    some = hashed.where(spread).select("lang", "text", "h").dropDuplicates(["lang", "h"]).withColumn("place", place)
-    sample = some.where(F.col("place") <= per_language).orderBy("h", "lang").toPandas()
+    counts = F.broadcast(usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages))
+    # Hashes are even, so this leaves about four times as many texts as are wanted.
+    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    some = usable.withColumn("place", share).join(counts, "lang").where(F.col("place") * F.col("count") < 4 * per_language)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    sample = some.select("lang", "text", "place").dropDuplicates(["lang", "place"]).withColumn("rank", rank)
+    sample = sample.where(F.col("rank") <= per_language).orderBy("place", "lang").toPandas()
     return train(sample["text"].tolist(), sample["lang"].tolist())
 
 

@@ -110,7 +110,7 @@ class Forest:
         return 2 ** (-total / len(self.feature) / max(_mean_path(self.sample), 1))
 
 
-def grow(rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7) -> Forest:
+def grow(rows: np.ndarray, trees: int = 100, sample: int = 128, seed: int = 7) -> Forest:
     rng = np.random.default_rng(seed)
     sample = min(sample, len(rows))
     depth = max(1, int(np.ceil(np.log2(max(sample, 2)))))

@@ -21,7 +21,14 @@ from patchwork.session import materialize
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers 500 at a time: at the default of 10,000, a batch of long
+    documents takes more memory than the work on them."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
