@@ -69,7 +69,9 @@ def is_decimal_text(s: Column) -> Column:
 def text_to_long(s: Column) -> Column:
     """Decimal text (exponent allowed) truncated toward zero; null when it is not a
     number or does not fit in 64 bits."""
-    wide = F.when(is_decimal_text(s), s.try_cast(_WIDE_DECIMAL))
+    # A longer fraction would be rounded to 18 digits, perhaps up to the next integer.
+    cut = F.regexp_replace(s, r"^([+-]?[0-9]*[.][0-9]{18})[0-9]+$", "$1")
+    wide = F.when(is_decimal_text(s), cut.try_cast(_WIDE_DECIMAL))
     return wide.try_cast("bigint")
 
 
@@ -102,14 +104,27 @@ def lenient_double(v: Column, kind: Column) -> Column:
     )
 
 
-def lenient_text(v: Column, kind: Column) -> Column:
+def number_text(message: Column, *path: str) -> Column:
+    """Text of the number at `path` in a JSON message. VARIANT drops trailing zeros, so that
+    1.0 and 1 would become the same name."""
+    schema = f"`{path[-1]}` string"
+    for name in reversed(path[:-1]):
+        schema = f"`{name}` struct<{schema.replace('` ', '`: ', 1)}>"
+    out = F.from_json(message, schema)
+    for name in path:
+        out = out[name]
+    return out
+
+
+def lenient_text(v: Column, kind: Column, number: Column | None = None) -> Column:
     """Coerce a JSON value to text: a string unchanged, a number or boolean its JSON
     text, an object or array the empty string, JSON null the text `null`. Absent gives
-    null."""
+    null. `number` is the text to use for numbers."""
     return (
         F.when(kind.isNull(), F.lit(None).cast("string"))
         .when(kind == "null", F.lit("null"))
         .when(kind.isin("object", "array"), F.lit(""))
+        .when(kind == "number", scalar_text(v) if number is None else F.coalesce(number, scalar_text(v)))
         .otherwise(scalar_text(v))
     )
 

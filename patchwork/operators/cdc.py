@@ -88,7 +88,8 @@ def decode_change(messages: DataFrame, spec: ProfileSpec = CAR, keep_inserts: bo
     before, after = p["before"], p["after"]
     out = [F.col(c) for c in messages.columns]
     key = jv.field(after, spec.cdc_key)
-    out.append(F.when(valid, jv.lenient_text(key, jv.json_type(key))).alias(spec.key))
+    number = jv.number_text(F.col("value"), "payload", "after", spec.cdc_key)
+    out.append(F.when(valid, jv.lenient_text(key, jv.json_type(key), number)).alias(spec.key))
     for a in spec.attributes:
         if a.kind != "long":
             raise ValueError(f"change records diff long attributes only, not {a.column}")

@@ -29,14 +29,15 @@ def fence(frame: DataFrame) -> DataFrame:
     return frame.select(F.explode(F.array(F.struct(*frame.columns))).alias("_row")).select("_row.*")
 
 
-def coerce(attribute_kind: str, v: Column, kind: Column) -> Column:
-    """The value of one attribute for its type, null when absent or JSON null."""
+def coerce(attribute_kind: str, v: Column, kind: Column, number: Column | None = None) -> Column:
+    """The value of one attribute for its type, null when absent or JSON null. `number` is
+    the text of a numeric value."""
     if attribute_kind == "long":
         value = jv.lenient_long(v, kind)
     elif attribute_kind == "double":
         value = jv.lenient_double(v, kind)
     else:
-        value = jv.lenient_text(v, kind)
+        value = jv.lenient_text(v, kind, number)
     return jv.null_if_json_null(value, kind)
 
 
@@ -66,10 +67,10 @@ def decode_direct(messages: DataFrame, spec: ProfileSpec = CAR) -> DataFrame:
     )
     valid = reason.isNull()
     out = [F.col(c) for c in messages.columns]
-    out.append(F.when(valid, jv.lenient_text(F.col("_key"), F.col("_t_key"))).alias(spec.key))
+    out.append(F.when(valid, jv.lenient_text(F.col("_key"), F.col("_t_key"), jv.number_text(F.col("value"), spec.event_key))).alias(spec.key))
     for a in spec.attributes:
         fv, kind = F.col("_f_" + a.column), F.col("_t_" + a.column)
-        out.append(F.when(valid, coerce(a.kind, fv, kind)).cast(a.spark_type).alias(a.column))
+        out.append(F.when(valid, coerce(a.kind, fv, kind, jv.number_text(F.col("value"), a.event_field))).cast(a.spark_type).alias(a.column))
     out.append(reason.alias("reason"))
     return fence(parsed.select(*out))
 

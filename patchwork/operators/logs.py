@@ -7,14 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchwork.functions.logline import json_fields, rfc3339_micros, tag_parts
+from patchwork.operators.decode import fence
 from patchwork.operators.ordered import next_values_after
+from patchwork.session import prepare
 
 POSITION = ("path", "line_no")
 # Line numbers per chunk when scanning a file in line order.
 LINE_CHUNK = 1 << 16
 
 # A dotted Java class name ending in Exception or Error, then a colon or the end.
-EXCEPTION_HEAD = r"^((?:[A-Za-z_$][A-Za-z0-9_$]*\.)+[A-Za-z_$][A-Za-z0-9_$]*(?:Exception|Error))(?::|$)"
+EXCEPTION_HEAD = r"^((?:[A-Za-z_$][A-Za-z0-9_$]*\.)+[A-Za-z0-9_$]*(?:Exception|Error))(?::|$)"
 # A stack frame line: a tab, "at" and a space.
 STACK_FRAME = "^\tat "
 
@@ -38,7 +40,8 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add the flattened JSON fields of each line."""
-    return lines.withColumn("_f", json_fields(F.col("line"))).select("*", "_f.*").drop("_f")
+    prepare(lines.sparkSession)
+    return fence(lines.withColumn("_f", json_fields(F.col("line")))).select("*", "_f.*").drop("_f")
 
 
 def parse_container_lines(lines: DataFrame) -> DataFrame:
@@ -66,6 +69,7 @@ def search_lines(lines: DataFrame, pattern: str, name: str, exclude=("prometheus
     drop lines containing an excluded word (anywhere in the raw line), keep lines
     matching `pattern` anywhere, then keep lines whose container tag matches
     `.*name.*` in full (a missing tag is the empty string)."""
+    prepare(lines.sparkSession)
     keep = F.lit(True)
     if label is not None:
         keep = keep & (F.coalesce(F.col(label_col)[label[0]], F.lit("")) == label[1])

@@ -44,14 +44,11 @@ def container_log_parse(spark: SparkSession, folder: str) -> DataFrame:
     return lg.parse_container_lines(log_dedup(spark, folder))
 
 
-def log_search_batch(spark: SparkSession, folder: str, search: str = "ERROR|WARN", name: str = "profile-job") -> DataFrame:
-    lines = log_dedup(spark, folder)
-    return lg.search_lines(lines, search, name).select("path", "line_no", "line", "tag")
-
-
 def log_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and stderr lines per container and UTC hour."""
-    parsed = container_log_parse(spark, folder).where(F.col("ts").isNotNull())
+    # Copies of a line are equal, so they can go after the parse, as narrow rows.
+    lines = lg.parse_container_lines(container_lines(spark, folder)).where(F.col("ts").isNotNull())
+    parsed = lines.select("path", "line_no", "ts", "stream", "container_name").distinct()
     return parsed.groupBy(
         F.coalesce("container_name", F.lit("")).alias("container_name"), utc_hour(F.col("ts")).alias("hour_start")
     ).agg(F.count("*").alias("lines"), F.count(F.when(F.col("stream") == "stderr", 1)).alias("stderr_lines"))
