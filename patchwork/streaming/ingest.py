@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patchwork.sources.files import read_parquet_or_empty
+from patchwork.streaming.seen import record, unseen
 
 INGEST_SCHEMA = (
     "kafka_partition int, kafka_offset bigint, ts timestamp, name string, horsepower bigint, cylinders bigint, reason string"
@@ -30,12 +31,12 @@ class IngestBatchWriter:
         try:
             # Copies decode to identical rows: deduplicate the narrow patch rows, and
             # the rejects (a small share) with their text.
-            rows.where(F.col("reason").isNull()).select(*PATCH_ID, "ts", "name", "horsepower", "cylinders").distinct().write.mode(
-                "overwrite"
-            ).parquet(f"{self.out_dir}/patches/batch={batch_id}")
-            rows.where(F.col("reason").isNotNull()).select(*PATCH_ID, "ts", "value", "reason").distinct().write.mode(
-                "overwrite"
-            ).parquet(f"{self.out_dir}/rejects/batch={batch_id}")
+            patches = rows.where(F.col("reason").isNull()).select(*PATCH_ID, "ts", "name", "horsepower", "cylinders").distinct()
+            rejects = rows.where(F.col("reason").isNotNull()).select(*PATCH_ID, "ts", "value", "reason").distinct()
+            for name, part in (("patches", patches), ("rejects", rejects)):
+                fresh = unseen(part, f"{self.out_dir}/seen", batch_id)
+                fresh.write.mode("overwrite").parquet(f"{self.out_dir}/{name}/batch={batch_id}")
+            record(rows.select(*PATCH_ID), f"{self.out_dir}/seen", batch_id)
         finally:
             rows.unpersist()
 

@@ -25,6 +25,7 @@ from patchwork.sources.files import read_parquet_or_empty
 from patchwork.sources.topics import MESSAGE_ID, NOTIFICATION_TOPIC
 from patchwork.spec import CAR
 from patchwork.streaming import store
+from patchwork.streaming.seen import record, unseen
 
 NOTIFICATION_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, name2 string, fields array<string>, value string"
 REJECT_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, value string, reason string"
@@ -57,21 +58,23 @@ class ProfileBatchWriter:
             with_copies = to_patches(batch)
             # A redelivered copy cannot change the fold, so the store takes the patches
             # as read; the per-patch outputs take one row per message, deduplicated on
-            # the narrow patch rows rather than on message text.
+            # the narrow patch rows rather than on message text, and none for messages
+            # that an earlier batch has handled.
+            handled = f"{self.out_dir}/seen"
             store.write_batch(with_copies, f"{self.out_dir}/store", batch_id)
-            patches = with_copies.distinct()
+            patches = unseen(with_copies.distinct(), handled, batch_id)
             notes = notifications(patches)
             notes.write.mode("overwrite").parquet(f"{self.out_dir}/notifications/batch={batch_id}")
             if self.kafka_options:
                 (notes.select(F.lit(NOTIFICATION_TOPIC).alias("topic"), "value").write.format("kafka")
                  .options(**self.kafka_options).save())
-            batch.where(F.col("reason").isNotNull()).select(*MESSAGE_ID, "value", "reason").distinct().write.mode(
-                "overwrite"
-            ).parquet(f"{self.out_dir}/rejects/batch={batch_id}")
+            rejects = batch.where(F.col("reason").isNotNull()).select(*MESSAGE_ID, "value", "reason").distinct()
+            unseen(rejects, handled, batch_id).write.mode("overwrite").parquet(f"{self.out_dir}/rejects/batch={batch_id}")
             applied = F.current_timestamp()
             patches.select(
                 *MESSAGE_ID, "ts", applied.alias("applied_at"), record_latency(F.col("ts"), applied).alias("latency_us")
             ).write.mode("overwrite").parquet(f"{self.out_dir}/latency/batch={batch_id}")
+            record(batch.select(*MESSAGE_ID), handled, batch_id)
         finally:
             batch.unpersist()
 
