@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patchwork.llm.sampling import smallest_hashes
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>",
@@ -118,9 +120,8 @@ def tag_costs(pages: list[tuple[str, int, int]]) -> dict[str, float]:
 def fit(pages: DataFrame, rows: int = 500) -> dict[str, float]:
     """Tag costs from the `html` of at most `rows` pages that mark their main part
     themselves, those with the smallest hashes and at most 100,000 characters."""
-    marked = pages.where(F.length("html") <= 100_000).where(F.col("html").rlike("(?i)</(article|main)"))
-    hashed = marked.select(F.xxhash64("html").alias("h"), "html")
-    sample = hashed.orderBy("h").limit(rows).toPandas()["html"]
+    marked = pages.select("html").where(F.length("html") <= 100_000).where(F.col("html").rlike("(?i)</(article|main)"))
+    sample = smallest_hashes(marked, rows, pages.count()).toPandas()["html"]
     return tag_costs([(p, *span) for p in sample if (span := marked_main(p))])
 
 

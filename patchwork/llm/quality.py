@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patchwork.llm.sampling import smallest_hashes
+
 SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -140,7 +142,7 @@ def fit(labelled: DataFrame, rows: int = 20_000, good_loss: float = 0.002) -> Fo
     good texts among the rest. None when there are fewer than 20 of those.
     """
     usable = labelled.where(F.col("quality").isin(0, 1)).select(*COUNTS, "quality")
-    some = usable.orderBy(F.xxhash64(*COUNTS), *COUNTS, "quality").limit(rows).toPandas()
+    some = smallest_hashes(usable, rows, usable.count()).toPandas()
     good = some[1::2][some["quality"][1::2] == 1]
     if len(good) < 20:
         return None
