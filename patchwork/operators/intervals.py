@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patchwork.session import materialize
+
 LEVELS = 53  # covers 0 .. 2^53 - 1 microseconds, past the year 2200
 AXIS_MAX = (1 << LEVELS) - 1
 BROADCAST_NODE_ROWS = 2_000_000
@@ -46,7 +48,7 @@ def stab(intervals: DataFrame, points: DataFrame, keys: list[str], value: str, p
     paths = points.select(*keys, point_id, F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("_level"), "_t").select(
         *keys, point_id, "_level", F.expr("shiftright(_t, _level)").alias("_node")
     )
-    nodes = nodes.checkpoint(eager=True)
+    nodes = materialize(nodes)
     if nodes.count() <= BROADCAST_NODE_ROWS:
         nodes = F.broadcast(nodes)
     hits = paths.join(nodes, [*keys, "_level", "_node"])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patchwork.session import storage_root
+from patchwork.session import materialize
 
 DIGIT_BITS = 16
 PASSES = 64 // DIGIT_BITS
@@ -55,7 +55,7 @@ def _choose_digit(counts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _join_targets(rows: DataFrame, targets: DataFrame, on: list[str]) -> DataFrame:
-    targets = targets.checkpoint(eager=True)
+    targets = materialize(targets)
     if targets.count() <= BROADCAST_TARGET_ROWS:
         return rows.join(F.broadcast(targets), on)
     # Salt by row position: spreads equal values too, and is the same on a task retry.
@@ -85,7 +85,6 @@ def values_at_ranks(values: DataFrame, keys: list[str], value_col: str, ranks: D
 
 def exact_quantiles(values: DataFrame, keys: list[str], value_col: str, probs: dict[str, float]) -> DataFrame:
     """Per group: `n` and one column per named probability, by the p(n+1) rule."""
-    storage_root(values.sparkSession)
     counts = values.where(F.col(value_col).isNotNull()).groupBy(*keys).agg(F.count("*").alias("n"))
     plans = []
     for name, p in probs.items():
@@ -97,7 +96,7 @@ def exact_quantiles(values: DataFrame, keys: list[str], value_col: str, probs: d
     plan = plans[0]
     for other in plans[1:]:
         plan = plan.unionByName(other)
-    plan = plan.checkpoint(eager=True)
+    plan = materialize(plan)
     ranks = plan.select(*keys, F.col("lo").alias("k")).unionByName(plan.select(*keys, F.col("hi").alias("k"))).distinct()
     found = values_at_ranks(values, keys, value_col, ranks)
     lo_v = found.select(*keys, F.col("k").alias("lo"), F.col("value").alias("v_lo"))

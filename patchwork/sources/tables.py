@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from patchwork.sources.files import path_exists
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+def _versions(spark: SparkSession, table_dir: str, unfinished: bool = False) -> list[int]:
+    """Numbers of the complete versions, with `unfinished` also of writes that died."""
     if not path_exists(spark, table_dir):
         return []
     jvm = spark.sparkContext._jvm
@@ -18,7 +19,9 @@ def _versions(spark: SparkSession, table_dir: str) -> list[int]:
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and path_exists(spark, f"{table_dir}/{name}/_SUCCESS"):
+        if status.isDirectory() and name.startswith("v=") and (
+            unfinished or path_exists(spark, f"{table_dir}/{name}/_SUCCESS")
+        ):
             out.append(int(name[2:]))
     return sorted(out)
 
@@ -33,7 +36,7 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
 def write_version(frame: DataFrame, table_dir: str) -> DataFrame:
     """Write `frame` as the next version of the table and return that version."""
     spark = frame.sparkSession
-    versions = _versions(spark, table_dir)
+    versions = _versions(spark, table_dir, unfinished=True)
     nxt = versions[-1] + 1 if versions else 0
     frame.write.mode("errorifexists").parquet(f"{table_dir}/v={nxt}")
     return spark.read.parquet(f"{table_dir}/v={nxt}")
