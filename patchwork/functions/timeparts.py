@@ -25,20 +25,3 @@ def utc_minute(ts: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
-
-
-# Width of the time chunks that split long ordered groups. An hour spreads a key
-# active all week over 168 tasks; a narrower chunk splits hotter keys finer at the
-# price of a larger carry table (one row per key and chunk).
-CHUNK_SECONDS = SECONDS_PER_HOUR
-
-
-def time_chunk(ts: Column, seconds: int = CHUNK_SECONDS) -> Column:
-    """Integer index of the `seconds`-wide chunk holding a timestamp, used to split
-    long ordered groups into pieces that can be processed in parallel."""
-    return F.floor(F.unix_micros(ts) / (seconds * MICROS_PER_SECOND)).cast("bigint")
-
-
-def hour_chunk(ts: Column) -> Column:
-    """`time_chunk` at the default width."""
-    return time_chunk(ts)

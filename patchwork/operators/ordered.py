@@ -1,12 +1,12 @@
 """Running computations over ordered groups, split so that no group is processed whole
 by one task.
 
-Rows of a group are cut into chunks (an hour of event time, a range of offsets).
-Each chunk is handled by its own window; a small table with one row per (group,
-chunk) carries what earlier chunks contribute. The carry table is derived from the
-windowed rows, so both branches share one shuffle of the input. A hot group is thus spread over as
-many tasks as it has chunks, and the carry table grows with the number of chunks, not
-rows.
+Rows of a group are cut into chunks: ranges of about equal size (`in_chunks`), or ranges
+of offsets. Each chunk is handled by its own window; a small table with one row per
+(group, chunk) carries what earlier chunks contribute. The carry table is derived from the
+windowed rows, so both branches share one shuffle of the input. A hot group is thus spread
+over as many tasks as it has chunks, and the carry table grows with the number of chunks,
+not rows.
 """
 
 from __future__ import annotations
@@ -14,6 +14,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patchwork.session import materialize
+
+
+def in_chunks(rows: DataFrame, keys: list[str], order: str, partitions: int | None = None) -> DataFrame:
+    """Add `_chunk`, the number of the range that holds each row when all rows are put in
+    order of `keys` and `order` and cut into ranges of about equal size. A group that fills
+    several ranges spans as many chunks, however close together its rows lie in time.
+    `partitions` fixes the number of ranges, which otherwise follows the session's shuffle
+    settings. The result is written once, since sampled range bounds may differ between runs."""
+    count = [partitions] if partitions else []
+    ranged = rows.repartitionByRange(*count, *keys, order)
+    return materialize(ranged.withColumn("_chunk", F.spark_partition_id().cast("bigint")))
+
 
 def last_non_null_before(rows: DataFrame, keys: list[str], order: str, chunk: str, values: list[str],
                          suffix: str = "_before") -> DataFrame:

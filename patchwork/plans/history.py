@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchwork.functions import json_values as jv
-from patchwork.functions.timeparts import hour_chunk
 from patchwork.operators import profiles as prof
 from patchwork.operators.cdc import with_envelope
 from patchwork.operators.decode import fence
 from patchwork.operators.graph import connected_components
-from patchwork.operators.ordered import last_non_null_before, run_numbers
+from patchwork.operators.ordered import in_chunks, last_non_null_before, run_numbers
 from patchwork.plans.profiles import all_patches, stored_profiles
 from patchwork.plans.reports import json_integer
 from patchwork.session import materialize
@@ -26,7 +25,7 @@ SEED_CHUNK = -(2**62)
 def true_change_notifications(spark: SparkSession, folder: str) -> DataFrame:
     """Per patch, the labels of attributes whose value it really changes against the
     profile as it stood just before (starting from the stored table)."""
-    patches = materialize(prof.with_order(all_patches(spark, folder)).withColumn("_chunk", hour_chunk(F.col("ts"))))
+    patches = in_chunks(prof.with_order(all_patches(spark, folder)), ["name"], "_ord")
     seed = stored_profiles(spark, folder).select(
         F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("kafka_partition"),
         F.lit(None).cast("bigint").alias("kafka_offset"), F.lit(None).cast("timestamp").alias("ts"),
@@ -53,8 +52,7 @@ def profile_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     per_attr = patches.select("name", "ts", "_ord", F.explode(entries).alias("_e")).select(
         "name", "_e.attribute", "_e.value", "ts", "_ord"
     ).where(F.col("value").isNotNull())
-    per_attr = materialize(per_attr)
-    rows = per_attr.withColumn("_chunk", hour_chunk(F.col("ts")))
+    rows = in_chunks(per_attr, ["name", "attribute"], "_ord")
     numbered = run_numbers(rows, ["name", "attribute"], "_ord", "_chunk", "value")
     runs_input = materialize(numbered)
     runs = runs_input.groupBy("name", "attribute", F.col("run_no").cast("int").alias("run_no")).agg(
@@ -89,8 +87,8 @@ def _car_changes(spark: SparkSession, folder: str) -> DataFrame:
 def cdc_rename_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Per upstream car id whose name changed: the names it carried, in order, with
     consecutive repeats collapsed."""
-    rows = materialize(prof.with_order(_car_changes(spark, folder).where(F.col("upstream_id").isNotNull())))
-    rows = rows.withColumn("_chunk", hour_chunk(F.col("ts")))
+    changes = prof.with_order(_car_changes(spark, folder).where(F.col("upstream_id").isNotNull()))
+    rows = in_chunks(changes, ["upstream_id"], "_ord")
     prev = last_non_null_before(rows, ["upstream_id"], "_ord", "_chunk", ["after_name"])
     heads = prev.where(F.col("after_name_before").isNull() | (F.col("after_name_before") != F.col("after_name")))
     seq = heads.groupBy("upstream_id").agg(F.sort_array(F.collect_list(F.struct("_ord", "after_name"))).alias("_s"))

@@ -68,6 +68,20 @@ def test_run_numbers(rows):
     assert got == expected
 
 
+def test_one_key_within_an_hour_spans_chunks(spark):
+    rng = random.Random(4)
+    values = [rng.choice([None, 1, 2]) for _ in range(2000)]
+    rows = spark.createDataFrame([("hot", i, v) for i, v in enumerate(values)], "k string, pos bigint, v bigint")
+    cut = od.in_chunks(rows.repartition(3), ["k"], "pos", partitions=5)
+    assert cut.select("_chunk").distinct().count() == 5
+    last, expected = None, []
+    for v in values:
+        expected.append(last)
+        last = v if v is not None else last
+    got = od.last_non_null_before(cut, ["k"], "pos", "_chunk", ["v"]).orderBy("pos").collect()
+    assert [r["v_before"] for r in got] == expected
+
+
 def test_small_helpers(spark):
     df = spark.createDataFrame([(1, None), (2, "malformed_json")], "id int, reason string")
     assert [r["id"] for r in valid_patches(df).collect()] == [1]
