@@ -15,6 +15,8 @@ from patchwork.operators.quantiles import sorted_array_quantile
 # Quantiles the histogram exports, by output column.
 HISTOGRAM_QUANTILES = {"p50": 0.5, "p75": 0.75, "p95": 0.95, "p98": 0.98, "p99": 0.99, "p999": 0.999}
 HISTOGRAM_WINDOW = 1000
+# Parts in which input splits are first cut to the window, before one task sees a group.
+SAMPLE_PARTS = 256
 
 
 def record_latency(start: Column, end: Column) -> Column:
@@ -31,9 +33,13 @@ def durations(timings: DataFrame) -> DataFrame:
 
 def last_n_samples(samples: DataFrame, keys: list[str], order: list[Column], n: int = HISTOGRAM_WINDOW) -> DataFrame:
     """The latest `n` samples per group. The rank filter lets Spark cut each group to
-    `n` rows on the map side before the shuffle, so a group never exceeds `n` rows."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return samples.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    `n` rows in every input split. The splits' rows then meet in `SAMPLE_PARTS` parts that
+    are cut again, so the task that ranks a whole group reads at most `n` rows a part."""
+    parted = samples.withColumn("_part", F.spark_partition_id() % SAMPLE_PARTS)
+    for by in ([*keys, "_part"], keys):
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        parted = parted.withColumn("_rn", rank).where(F.col("_rn") <= n).drop("_rn")
+    return parted.drop("_part")
 
 
 def histogram_summary(window: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -50,12 +56,16 @@ def histogram_summary(window: DataFrame, keys: list[str], value: str) -> DataFra
     return stats.select(*keys, "window_n", "min_ns", "max_ns", "mean_ns", "stddev_ns", *qs)
 
 
-def observe_counts(frame: DataFrame, name: str = "events") -> DataFrame:
-    """Pass rows through while counting them, valid patches and rejects, as an
-    observed metric of the query (reported with each streaming progress update)."""
-    return frame.observe(
-        name,
+def event_counters() -> list[Column]:
+    """Aggregates over decoded messages: all of them, valid patches and rejects."""
+    return [
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("patches"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejects"),
-    )
+    ]
+
+
+def observe_counts(frame: DataFrame, name: str = "events") -> DataFrame:
+    """Pass rows through while counting them, valid patches and rejects, as an
+    observed metric of the query (reported with each streaming progress update)."""
+    return frame.observe(name, *event_counters())

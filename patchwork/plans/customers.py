@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patchwork.functions.timeparts import hour_chunk, utc_date, utc_hour
-from patchwork.operators.ordered import next_values_after
+from patchwork.functions.timeparts import utc_date, utc_hour
+from patchwork.operators.ordered import in_chunks, next_values_after
 from patchwork.operators.intervals import AXIS_MAX, stab
 from patchwork.operators.lookup import apply_saves, lookup_by_values, save_order
-from patchwork.session import new_run_dir
-from patchwork.sources.files import path_exists
+from patchwork.session import materialize, new_run_dir
+from patchwork.sources.files import read_parquet_or_empty
 from patchwork.sources.topics import read_table
 
 BY_NAME = "GET /customer/{customerName}"
@@ -21,6 +21,10 @@ GRAPHQL_LIST = "graphql getAllStudents"
 BY_ID = "graphql getStudentById"
 READ_ROUTES = (BY_NAME, LIST, GRAPHQL_LIST, BY_ID)
 CUSTOMER_COLUMNS = ("customer_id", "customer_name")
+MERGED_SAVES_SCHEMA = "customer_id bigint, customer_name string, _ord struct<stage:int, at:timestamp, request_id:bigint>"
+MERGED_DAYS_SCHEMA = "saves bigint, day string"
+# Stands for the day of a save without a time.
+NO_DAY = "none"
 
 
 def customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,13 +107,11 @@ def customer_save_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _versions(spark: SparkSession, folder: str) -> DataFrame:
+def _versions(table: DataFrame, saved: DataFrame) -> DataFrame:
     """Every name an id carried, with the order it started and the order it ended
     (null while current). Only ids with saves have more than one version. The next
-    version of an id is found per (id, hour of start) with a carry between hours, so
+    version of an id is found per range of rows with a carry between ranges, so
     an id saved very often is still spread over many tasks."""
-    table = customers(spark, folder)
-    saved = saves(spark, folder)
     saved_ids = saved.select("customer_id").distinct()
     initial = table.join(saved_ids, "customer_id", "left_semi").select(
         *CUSTOMER_COLUMNS, F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("bigint").alias("rid")
@@ -118,10 +120,11 @@ def _versions(spark: SparkSession, folder: str) -> DataFrame:
     rows = initial.unionByName(later).select(
         "*",
         F.struct(F.col("at").isNotNull().alias("saved"), "at", "rid").alias("_ord"),
-        F.coalesce(hour_chunk(F.col("at")), F.lit(-(2**62)).cast("bigint")).alias("_chunk"),
     )
-    nxt = next_values_after(rows, ["customer_id"], "_ord", "_chunk", ["at", "rid"])
-    return nxt.select(*CUSTOMER_COLUMNS, "at", "rid", F.col("at_next").alias("end_at"), F.col("rid_next").alias("end_rid"))
+    nxt = next_values_after(in_chunks(rows, ["customer_id"], "_ord"), ["customer_id"], "_ord", "_chunk", ["at", "rid"])
+    return materialize(
+        nxt.select(*CUSTOMER_COLUMNS, "at", "rid", F.col("at_next").alias("end_at"), F.col("rid_next").alias("end_rid"))
+    )
 
 
 def _versions_active_at(versions: DataFrame, reads: DataFrame) -> DataFrame:
@@ -168,7 +171,7 @@ def customer_api_replay(spark: SparkSession, folder: str) -> DataFrame:
     """
     table = customers(spark, folder)
     reqs = requests(spark, folder)
-    saved = saves(spark, folder)
+    saved = materialize(saves(spark, folder))
     saved_ids = saved.select("customer_id").distinct()
     static = table.join(saved_ids, "customer_id", "left_anti")
 
@@ -194,7 +197,7 @@ def customer_api_replay(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("static_rows"), F.min("customer_id").alias("static_min")
     )
     name_reqs = reqs.where(F.col("route") == BY_NAME).select("request_id", "route", "requested_at", "customer_name")
-    dynamic = _versions_active_at(_versions(spark, folder).where(F.col("customer_name").isNotNull()), name_reqs)
+    dynamic = _versions_active_at(_versions(table, saved).where(F.col("customer_name").isNotNull()), name_reqs)
     by_name = (
         name_reqs.join(dynamic, "request_id", "left")
         .join(static_by_name, "customer_name", "left")
@@ -220,21 +223,18 @@ def customer_api_replay(spark: SparkSession, folder: str) -> DataFrame:
 def _created_before(created: DataFrame, reads: DataFrame) -> DataFrame:
     """For each read, how many ids were created before it and their smallest id.
 
-    A running count over time is split by UTC hour: each hour counts its own
-    creations before the read, and a per-hour carry (a table of one row per hour)
-    adds everything created in earlier hours."""
+    Creations and reads are put in order and cut into ranges: each range counts its own
+    creations before the read, and a carry of one row per range adds the earlier ones."""
     events = created.select(F.lit(None).cast("bigint").alias("request_id"), F.lit(None).cast("string").alias("route"), "at", "rid", "customer_id", F.lit(1).alias("is_create"))
     asks = reads.select("request_id", "route", "at", "rid", F.lit(None).cast("bigint").alias("customer_id"), F.lit(0).alias("is_create"))
-    rows = events.unionByName(asks).withColumn("hour", utc_hour(F.col("at")))
-    w = Window.partitionBy("hour").orderBy("at", "rid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.select("*", F.sum("is_create").over(w).alias("local_n"), F.min("customer_id").over(w).alias("local_min"))
-    per_hour = created.groupBy(utc_hour(F.col("at")).alias("hour")).agg(F.count("*").alias("n"), F.min("customer_id").alias("m"))
-    hours = rows.select("hour").distinct().join(per_hour, "hour", "full")
-    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carry = hours.select(
-        "hour", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("carry_n"), F.min("m").over(before).alias("carry_min")
+    rows = in_chunks(events.unionByName(asks).withColumn("_ord", F.struct("at", "rid")), [], "_ord")
+    w = Window.partitionBy("_chunk").orderBy("_ord").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = rows.select("*", F.sum("is_create").over(w).alias("local_n"), F.min("customer_id").over(w).alias("local_min"))
+    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = rows.groupBy("_chunk").agg(F.sum("is_create").alias("n"), F.min("customer_id").alias("m")).select(
+        "_chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("carry_n"), F.min("m").over(before).alias("carry_min")
     )
-    return rows.where(F.col("is_create") == 0).join(carry, "hour").select(
+    return counted.where(F.col("is_create") == 0).join(carry, "_chunk").select(
         "request_id", "route", (F.col("local_n") + F.col("carry_n")).alias("created"),
         F.least("local_min", "carry_min").alias("created_min"),
     )
@@ -250,41 +250,52 @@ def customer_lookup_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def merge_day(table_dir: str, day_saves: DataFrame, day: str) -> None:
-    """Fold one day's saves to one row per id (with the order of the last save) and
-    write them as that day's partition, replacing any earlier merge of the day. The
-    day is then recorded as merged."""
-    spark = day_saves.sparkSession
-    folded = day_saves.groupBy("customer_id").agg(
+def merge_saves(table_dir: str, day_saves: DataFrame) -> None:
+    """Merge saves, with the UTC date `day` of each, into the store: one partition a day,
+    holding an id's last save of that day, and a record of the day with its number of saves.
+    `day_saves` holds whole days; a day merged before has its partition replaced."""
+    folded = day_saves.groupBy("day", "customer_id").agg(
         F.max_by(F.col("customer_name"), F.col("_ord")).alias("customer_name"), F.max("_ord").alias("_ord")
     )
-    folded.write.mode("overwrite").parquet(f"{table_dir}/saves/day={day}")
-    spark.createDataFrame([(day,)], "day string").write.mode("overwrite").parquet(f"{table_dir}/merged/day={day}")
+    days = day_saves.groupBy("day").agg(F.count("*").alias("saves"))
+    for rows, name in ((folded, "saves"), (days, "merged")):
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day").parquet(f"{table_dir}/{name}")
+
+
+def merge_day(table_dir: str, day_saves: DataFrame, day: str) -> None:
+    """Merge all saves of one day, replacing any earlier merge of the day."""
+    merge_saves(table_dir, day_saves.withColumn("day", F.lit(day)))
 
 
 def synced_table(base: DataFrame, table_dir: str) -> DataFrame:
     """The stored table with every merged day applied, in save order."""
     spark = base.sparkSession
-    saves_dir = f"{table_dir}/saves"
-    if not path_exists(spark, saves_dir):
-        return base.select(*CUSTOMER_COLUMNS)
-    merged = spark.read.parquet(saves_dir).select("customer_id", "customer_name", "_ord")
+    merged = read_parquet_or_empty(spark, f"{table_dir}/saves", MERGED_SAVES_SCHEMA)
     return apply_saves(base.select(*CUSTOMER_COLUMNS), merged, "customer_id", ["customer_name"])
 
 
 def merged_days(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/merged").select(F.col("day").cast("string").alias("day"))
+    return read_parquet_or_empty(spark, f"{table_dir}/merged", MERGED_DAYS_SCHEMA).select("day")
+
+
+def unmerged_saves(spark: SparkSession, folder: str, table_dir: str) -> DataFrame:
+    """Saves of the days that the store has not merged, or had merged before some of their
+    saves arrived."""
+    dated = saves(spark, folder).withColumn(
+        "day", F.coalesce(utc_date(F.col("requested_at")).cast("string"), F.lit(NO_DAY))
+    )
+    recorded = read_parquet_or_empty(spark, f"{table_dir}/merged", MERGED_DAYS_SCHEMA)
+    counts = dated.groupBy("day").agg(F.count("*").alias("saves"))
+    return dated.join(materialize(counts.join(recorded, ["day", "saves"], "left_anti")).select("day"), "day", "left_semi")
 
 
 def customer_store_sync(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
-    """Merge each day's saves into the stored customer table, day by day in date
-    order, then return the synced table. Merging a day again rewrites the same
-    partition with the same rows, so replays change nothing."""
+    """Merge the saves of every new day into the stored customer table in one pass, then
+    return the synced table. Days already merged are left out; merging one again rewrites
+    the same partition with the same rows, so replays change nothing."""
     table_dir = table_dir or new_run_dir(spark, "customer-store")
-    all_saves = saves(spark, folder).withColumn("_day", utc_date(F.col("requested_at")).cast("string"))
-    days = [r["_day"] for r in all_saves.select("_day").distinct().orderBy("_day").collect()]
-    for day in days:
-        merge_day(table_dir, all_saves.where(F.col("_day") == day), day)
+    merge_saves(table_dir, unmerged_saves(spark, folder, table_dir))
     return synced_table(customers(spark, folder), table_dir)
 
 

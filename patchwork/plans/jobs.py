@@ -12,12 +12,19 @@ from patchwork.operators import logs as lg
 from patchwork.operators.cdc import decode_change
 from patchwork.operators.decode import decode_direct
 from patchwork.operators.profiles import to_patches
-from patchwork.plans.customers import customer_save_requests, customers
+from patchwork.plans.customers import customer_save_requests
 from patchwork.plans.profiles import profile_overwrite_result, stored_profiles
 from patchwork.session import new_run_dir
-from patchwork.sources.topics import change_message_stream, direct_message_stream, read_table, stream_table
-from patchwork.sources.tables import read_current, write_version
-from patchwork.streaming import ingest, profile_job, store, windows
+from patchwork.sources.tables import write_version
+from patchwork.sources.topics import (
+    CARS_CHANGE_TOPIC,
+    DIRECT_TOPIC,
+    change_message_stream,
+    direct_message_stream,
+    read_table,
+    stream_table,
+)
+from patchwork.streaming import ingest, live_metrics, profile_job, store, windows
 from patchwork.streaming import profile_stream as stateful
 from patchwork.streaming import logs as log_streams
 from patchwork.streaming.publish import publish_keyed, with_ordinals
@@ -66,10 +73,11 @@ def change_notification_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_store_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Compact the job's incremental store into one row per key at a new location."""
+    """Compact the stored table and the job's incremental store into one row per key at a
+    new location."""
     out = run_profile_job(spark, folder)
-    target = store.compact(spark, [f"{out}/store"], new_run_dir(spark, "profile-store-compacted"))
-    return store.profiles_from_store(stored_profiles(spark, folder), store.read_store_rows(spark, target))
+    base = store.stored_rows(stored_profiles(spark, folder))
+    return store.compact(base, f"{out}/store", new_run_dir(spark, "profile-store-compacted"))
 
 
 def live_end_to_end_latency(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +107,7 @@ def profile_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patch_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid patches per topic and UTC minute, kept by a streaming aggregate."""
+    """Valid patches per topic and UTC minute, counted batch by batch."""
     run = new_run_dir(spark, "patch-rate")
     patches = to_patches(profile_job.decoded_feeds(direct_message_stream(spark, folder), change_message_stream(spark, folder)))
     _run(windows.start_patch_rate(patches, f"{run}/out", f"{run}/checkpoint"))
@@ -109,14 +117,12 @@ def patch_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 def profile_overwrite_store(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
     """Write the overwrite-upsert result as the new version of the stored table."""
     table_dir = table_dir or new_run_dir(spark, "car-profiles")
-    write_version(stored_profiles(spark, folder), table_dir)
     return write_version(profile_overwrite_result(spark, folder), table_dir)
 
 
 def customer_save_requests_job(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
     """Write the customer table after all saves as its new version."""
     table_dir = table_dir or new_run_dir(spark, "customer-table")
-    write_version(customers(spark, folder), table_dir)
     return write_version(customer_save_requests(spark, folder), table_dir)
 
 
@@ -158,36 +164,28 @@ def container_log_parse(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out").distinct()
 
 
-def observed_rows(query) -> list[tuple]:
-    """Observed metrics of every progress update a finished query reported:
-    (query, batch, metric, field, value)."""
-    rows = []
-    for p in query.recentProgress:
-        for metric, row in (p.observedMetrics or {}).items():
-            for field, value in row.asDict().items():
-                rows.append((p.name or str(p.id), p.batchId, metric, field, None if value is None else float(value)))
-    return rows
+def event_counter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, valid patches and rejected messages counted by a stream, each distinct
+    message once. The running query reports the counts of each batch as a metric. Both
+    sources appear even with zero counts."""
+    run = new_run_dir(spark, "event-counter")
+    decoded = profile_job.decoded_feeds(direct_message_stream(spark, folder), change_message_stream(spark, folder))
+    _run(windows.start_event_counter(decoded, f"{run}/out", f"{run}/checkpoint"))
+    sources = spark.createDataFrame([("direct", DIRECT_TOPIC), ("cdc", CARS_CHANGE_TOPIC)], "source string, topic string")
+    return sources.join(windows.event_counts(spark, f"{run}/out"), "topic", "left").select(
+        "source", F.coalesce("patches", F.lit(0)).alias("patches"), F.coalesce("rejects", F.lit(0)).alias("rejects")
+    )
 
 
 def live_metric_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the profile job and a latency stream with observed metrics (the event
-    counter and the latency histogram) and return every value they reported, as
-    monitoring reads them from each progress update."""
+    """Every metric that the profile job and the latency stream wrote, batch by batch: event
+    counts, the spread of durations, and each task's histogram over its latest samples."""
+    out = run_profile_job(spark, folder)
     run = new_run_dir(spark, "live-metrics")
-    job = profile_job.start_profile_job(
-        direct_message_stream(spark, folder), change_message_stream(spark, folder), f"{run}/out",
-        f"{run}/checkpoint", query_name="profile_job",
-    )
-    _run(job)
-    timings = stream_table(spark, folder, "stage_timings").where(F.col("decoded_ns").isNotNull())
-    d = F.col("reached_ns") - F.col("decoded_ns")
-    observed = timings.observe(
-        "operationDuration",
-        F.count(F.lit(1)).alias("count"), F.min(d).alias("min"), F.max(d).alias("max"),
-        F.avg(d).alias("mean"), F.stddev_samp(d).alias("stddev"),
+    timings = stream_table(spark, folder, "stage_timings")
+    _run(live_metrics.start_latency_metrics(timings, f"{run}/out", f"{run}/checkpoint"))
+    events = live_metrics.read_metrics(spark, f"{out}/metrics", "profile_job")
+    durations = live_metrics.read_metrics(spark, f"{run}/out/durations", "latency_histogram")
+    return events.unionByName(durations).unionByName(
+        live_metrics.read_metrics(spark, f"{run}/out/histograms", "latency_histogram")
     )
-    latency = (observed.writeStream.format("noop").option("checkpointLocation", f"{run}/latency-checkpoint")
-               .queryName("latency_histogram").trigger(availableNow=True).start())
-    _run(latency)
-    schema = "query string, batch bigint, metric string, field string, value double"
-    return spark.createDataFrame(observed_rows(job) + observed_rows(latency), schema)

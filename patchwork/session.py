@@ -13,13 +13,6 @@ REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Settings that help at scale; applied only when the session leaves them unset.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-}
-
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings the operators need to an existing session."""

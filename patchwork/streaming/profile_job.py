@@ -5,7 +5,8 @@ Each micro-batch is decoded once and persisted, then:
   1. its patches are folded into the incremental profile store (nulls skipped),
   2. one notification per patch is written (after the store, never before),
   3. rejected messages are written with their reason,
-  4. one latency sample per patch is written: message timestamp to batch time.
+  4. one latency sample per patch is written: message timestamp to batch time,
+  5. the batch's event counts are written for monitoring.
 Every output is written to its own `batch=<id>` folder with overwrite, so a batch
 re-run after a failure replaces its own output. Notifications may also go to Kafka.
 """
@@ -19,12 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 from patchwork.functions.notify import changed_fields, notification_json
 from patchwork.operators.cdc import decode_change
 from patchwork.operators.decode import decode_direct
-from patchwork.operators.metrics import observe_counts, record_latency
+from patchwork.operators.metrics import event_counters, observe_counts, record_latency
 from patchwork.operators.profiles import to_patches
 from patchwork.sources.files import read_parquet_or_empty
 from patchwork.sources.topics import MESSAGE_ID, NOTIFICATION_TOPIC
 from patchwork.spec import CAR
 from patchwork.streaming import store
+from patchwork.streaming.live_metrics import write_metrics
 from patchwork.streaming.seen import record, unseen
 
 NOTIFICATION_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, name2 string, fields array<string>, value string"
@@ -74,6 +76,7 @@ class ProfileBatchWriter:
             patches.select(
                 *MESSAGE_ID, "ts", applied.alias("applied_at"), record_latency(F.col("ts"), applied).alias("latency_us")
             ).write.mode("overwrite").parquet(f"{self.out_dir}/latency/batch={batch_id}")
+            write_metrics(batch.agg(*event_counters()), F.lit("events"), f"{self.out_dir}/metrics", batch_id)
             record(batch.select(*MESSAGE_ID), handled, batch_id)
         finally:
             batch.unpersist()

@@ -2,8 +2,8 @@
 
 The fold by key runs as a streaming aggregate in update mode: every micro-batch
 emits the rows of the keys it touched, with their values after the batch. State is
-one row per key and never expires (profiles are kept forever), so large key spaces
-should use the RocksDB state store. The state is recovered from the checkpoint.
+one row per key and never expires (profiles are kept forever), so it is kept in the
+RocksDB state store, on disk. The state is recovered from the checkpoint.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from patchwork.operators import profiles as prof
 from patchwork.sources.files import read_parquet_or_empty
 from patchwork.spec import CAR, ProfileSpec
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -29,7 +30,9 @@ class UpdateWriter:
 
 def start_profile_stream(patches: DataFrame, out_dir: str, checkpoint: str, spec: ProfileSpec = CAR,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the stateful fold; `patches` is a stream of patch rows."""
+    """Start the stateful fold; `patches` is a stream of patch rows. Sets the session's
+    state store to RocksDB."""
+    patches.sparkSession.conf.set(STATE_STORE, ROCKSDB_PROVIDER)
     folded = prof.fold_latest_non_null(prof.with_order(patches), spec)
     writer = (
         folded.writeStream.outputMode("update")

@@ -5,23 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchwork.session import storage_root
+from patchwork.session import materialize
 
 
 def with_ordinals(frame: DataFrame, order_col: str, partitions: int | None = None) -> DataFrame:
     """Add `ordinal`, 1..n in ascending order of `order_col` (code-point order for
     text). The table is range-partitioned and sorted, each partition is numbered
     locally, and a small table of per-partition counts gives every partition its
-    starting ordinal, so no task holds more than its own range."""
-    spark = frame.sparkSession
-    storage_root(spark)
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
-    ranged = (
-        frame.repartitionByRange(n, F.col(order_col))
+    starting ordinal, so no task holds more than its own range. The number of ranges
+    follows the session's shuffle settings unless `partitions` is given."""
+    count = [partitions] if partitions else []
+    ranged = materialize(
+        frame.repartitionByRange(*count, order_col)
         .sortWithinPartitions(order_col)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
     starts = counts.selectExpr(

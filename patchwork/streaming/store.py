@@ -4,8 +4,8 @@ Every micro-batch folds its own patches to one row per key, holding for each
 attribute its last non-null value (`c`) and that value's patch order (`c_ord`), and
 overwrites its own `batch=<id>` folder. A write costs the size of the batch, not of
 the table. Reading folds all rows again by `c_ord`, so repeated, late or re-run
-batches give the same profiles. Compaction is the same fold written to a new
-location in the same row format, so more batches can follow it.
+batches give the same profiles. Compaction is the same fold, over the stored table too,
+written as a new version of a table in the same row format, so more batches can follow it.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from patchwork.operators import profiles as prof
 from patchwork.operators.profiles import ORDER_TYPE
 from patchwork.sources.files import path_exists
+from patchwork.sources.tables import read_current, write_version
 from patchwork.spec import CAR, ProfileSpec
 
 
-
 def store_schema(spec: ProfileSpec = CAR) -> str:
     cols = [f"{spec.key} string"]
     for a in spec.attributes:
@@ -67,17 +67,25 @@ def read_store_rows(spark: SparkSession, *locations: str, spec: ProfileSpec = CA
     return out
 
 
+def stored_rows(stored: DataFrame, spec: ProfileSpec = CAR) -> DataFrame:
+    """A profile table as store rows that come before every patch."""
+    return stored.select(spec.key, *[x for c in spec.columns for x in (F.col(c), prof.stored_order().alias(c + "_ord"))])
+
+
 def profiles_from_store(stored: DataFrame, rows: DataFrame, spec: ProfileSpec = CAR) -> DataFrame:
     """The stored table with store rows upserted, null attributes skipped."""
-    seed = stored.select(spec.key, *[x for c in spec.columns for x in (F.col(c), prof.stored_order().alias(c + "_ord"))])
-    merged = refold(seed.unionByName(rows), spec)
-    return merged.select(spec.key, *spec.columns)
-
-
-def compact(spark: SparkSession, locations, target: str, spec: ProfileSpec = CAR) -> str:
-    """Write one row per key of the store at `locations` to the new folder `target`
-    (as its single batch) and return it. The old store is untouched, so readers see
-    either the old folders or the new one, never a mix."""
-    rows = read_store_rows(spark, *locations, spec=spec)
-    refold(rows, spec).write.mode("errorifexists").parquet(f"{target}/batch=0")
-    return target
+    return refold(stored_rows(stored, spec).unionByName(rows), spec).select(spec.key, *spec.columns)
+
+
+def compact(base: DataFrame, store_dir: str, table_dir: str, spec: ProfileSpec = CAR) -> DataFrame:
+    """Fold the batches under `store_dir` onto `base` and write one row per key as the next
+    version of the table at `table_dir`; returns its profiles. `base` holds store rows:
+    `stored_rows` of a profile table, or `compacted_rows` to build on the last compaction.
+    Readers of the table see its old or its new version, never a mix."""
+    rows = read_store_rows(base.sparkSession, store_dir, spec=spec)
+    return write_version(refold(base.unionByName(rows), spec), table_dir).select(spec.key, *spec.columns)
+
+
+def compacted_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Store rows of the latest compaction."""
+    return read_current(spark, table_dir)

@@ -1,6 +1,7 @@
 """Customer jobs against plain-Python replays of the API log."""
 
 import os
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -70,6 +71,23 @@ def test_store_sync_replay_is_idempotent(spark, sf01, tmp_path):
     assert day in {r["day"] for r in cu.merged_days(spark, table_dir).collect()}
 
 
+def test_store_sync_merges_new_saves_only(spark, tmp_path):
+    # Made-up customers and saves; the third has no time and the last arrives after its day was merged.
+    schema = "request_id bigint, requested_at timestamp, route string, customer_id bigint, customer_name string, fields array<string>"
+    folder, store = str(tmp_path / "in"), str(tmp_path / "store")
+    spark.createDataFrame([(1, "Ann")], "customer_id bigint, customer_name string").write.parquet(f"{folder}/customer_table.parquet")
+    day = datetime(2026, 3, 3, 9)
+    first = [(1, day, cu.SAVE, 2, "Bo", None), (2, day + timedelta(days=1), cu.SAVE, 1, "Cy", None), (3, None, cu.SAVE, 4, "Di", None)]
+    spark.createDataFrame(first, schema).write.parquet(f"{folder}/api_requests.parquet")
+    assert sorted(tuple(r) for r in cu.customer_store_sync(spark, folder, store).collect()) == [(1, "Cy"), (2, "Bo"), (4, "Di")]
+    assert cu.unmerged_saves(spark, folder, store).count() == 0
+    spark.createDataFrame([(4, day + timedelta(hours=1), cu.SAVE, 2, "Ed", None)], schema).write.mode("append").parquet(
+        f"{folder}/api_requests.parquet"
+    )
+    assert {r["day"] for r in cu.unmerged_saves(spark, folder, store).collect()} == {"2026-03-03"}
+    assert sorted(tuple(r) for r in cu.customer_store_sync(spark, folder, store).collect()) == [(1, "Cy"), (2, "Ed"), (4, "Di")]
+
+
 def test_lookups(spark, folder):
     table, reqs = _log(spark, folder)
     names = {r["customer_name"] for r in reqs if r["route"] == cu.BY_NAME and r["customer_name"] is not None}
