@@ -84,6 +84,11 @@ def fit(labelled: DataFrame, per_language: int = 400, longest: int = 20_000, lan
     return train(sample["text"].tolist(), sample["lang"].tolist())
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; digits and fractions such as ² and ½ are none."""
+    return any(m[0].isalpha() for m in LETTER.finditer(text or ""))
+
+
 def score(texts: list[str | None], model: Model) -> tuple[list[str], np.ndarray]:
     """Best language and its score from 0 to 1 for each text; `und` with score 0 for texts
     without a letter."""
@@ -91,7 +96,7 @@ def score(texts: list[str | None], model: Model) -> tuple[list[str], np.ndarray]
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
     margins = presence(texts) @ model.weights
     best = margins.argmax(1)
-    known = np.array([bool(t and LETTER.search(t)) for t in texts], bool)
+    known = np.array([has_letter(t) for t in texts], bool)
     names = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
     return names, np.where(known, np.clip((margins.max(1) + 1) / 2, 0, 1), 0.0)
 

@@ -1,7 +1,8 @@
 """Mix sources to target weights by weighted sampling without replacement.
 
 Every document draws u ** (1 / weight) from a hash of its id (Efraimidis and Spirakis);
-the largest draws are taken first. A source whose target exceeds its size is repeated
+the largest draws are taken first. All draws are raised to the smallest weight, which
+keeps their order and spreads them over the draw range. A source whose target exceeds its size is repeated
 whole as often as it fits, and only the rest is filled by draws, up to a budget of
 words. The draw at which a source's budget is reached is found from sums over slices of
 the draw range, so that only one slice of a source is ever put in order. After that,
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from patchwork.session import materialize
 
 SLICES = 4096
+LEAST_WEIGHT = 0.2
 # Sources per plan up to which it is broadcast when documents are matched with it.
 BROADCAST_SOURCES = 100_000
 
@@ -31,13 +33,13 @@ def prose_weight(text: Column) -> Column:
     of (lower-case and accented letters, spaces). Symbols, tables and shouting lower it."""
     text = F.coalesce(text, F.lit(""))
     other = F.length(F.regexp_replace(text, r"[a-z \x{80}-\x{10FFFF}]+", ""))
-    return F.greatest(F.lit(0.2), 1 - other / F.greatest(F.length(text), F.lit(1)))
+    return F.greatest(F.lit(LEAST_WEIGHT), 1 - other / F.greatest(F.length(text), F.lit(1)))
 
 
 def draw(key: Column, weight: Column, seed: int = 0) -> Column:
     """A number from 0 to 1, larger for heavier documents, the same in every run."""
     u = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    return F.pow(u, 1 / weight)
+    return F.pow(u, LEAST_WEIGHT / weight)
 
 
 def source_targets(sources: DataFrame, share: float, max_epochs: int, weights: tuple[int, ...]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A work list starts with the text itself. Each layer is searched for secrets, and every
 run of URL or Unicode escapes, Base64 token or compressed block in it is unwrapped and
-put on the list, until nothing new comes out; a layer met before is not searched again.
+put on the list, until nothing new comes out; a layer met before at the same place is not
+searched again. Layers are unwrapped one at a time, so memory does not grow with their number.
 Each character of a layer knows which characters of the text it came from, so a secret
 is reported where it stands in the text, however deep it was wrapped.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -28,7 +30,10 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 LONG_TOKEN = re.compile(r"(?:^|\s)\S{16}")
-ESCAPED = re.compile(r"\S*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})\S*")
+# A token with escapes, and the name before it where it is the value of an assignment.
+ESCAPED = re.compile(
+    r"(?<!\S)(?:\S*[:=]\x20+|\S+\x20+[:=]\x20*)?\S*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})\S*"
+)
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 # Compressed data is unpacked in steps of so many bytes, each a layer of its own.
@@ -131,13 +136,17 @@ def scan(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int,
     inside encoded layers included. Both sorted; nothing for null."""
     text = text or ""
     plain = sorted(secrets_in(text), key=lambda s: (s[0], s[2], s[1]))
-    found, seen, todo = set(plain), {text}, list(unwrap(Layer(text, [])))
+    found, seen, todo = set(plain), set(), [unwrap(Layer(text, []))]
     while todo:
-        layer = todo.pop()
-        if layer.text and layer.text not in seen:
-            seen.add(layer.text)
-            found |= {(*layer.place(s, e), kind) for s, e, kind in secrets_in(layer.text)}
-            todo += unwrap(layer)
+        layer = next(todo[-1], None)
+        if layer is None:
+            todo.pop()
+        elif layer.text:
+            met = (layer.place(0, len(layer.text)), hashlib.blake2b(layer.text.encode(), digest_size=16).digest())
+            if met not in seen:
+                seen.add(met)
+                found |= {(*layer.place(s, e), kind) for s, e, kind in secrets_in(layer.text)}
+                todo.append(unwrap(layer))
     return plain, sorted(found, key=lambda s: (s[0], s[2], s[1]))
 
 

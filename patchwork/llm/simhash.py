@@ -232,7 +232,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """`docs` with one row of each near-duplicate group: that of its smallest doc_id.
-    Groups in which every doc_id is null are dropped, as no row of them can be named."""
-    keep = near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(keep, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    """`docs` with one row of each near-duplicate group: that of its smallest doc_id, or any
+    row if all of them are null. Different texts under one doc_id are told apart."""
+    mark = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicates(docs.select(mark.alias("doc_id"), "text"), shingle_words, max_distance)
+    keep = groups.where("doc_id = component_id").select(F.col("doc_id").alias("mark")).distinct()
+    marked = docs.select(F.struct("*").alias("row"), mark.alias("mark"))
+    return marked.join(keep, "mark").dropDuplicates(["mark"]).select("row.*")

@@ -34,7 +34,7 @@ def test_texts_without_letters_are_unknown(spark):
     lettered = [i for i, t in enumerate(ODD_TEXTS) if any(c.isalpha() for c in t or "")]
     kept = language.keep_identified(docs, model)
     assert kept.columns == docs.columns and [r.doc_id for r in kept.orderBy("doc_id").collect()] == lettered
-    assert language.score(["123", None], model)[1].tolist() == [0, 0]
+    assert language.score(["123", "²½", None], model)[1].tolist() == [0, 0, 0]
 
 
 def test_nothing_to_learn_from(spark):

@@ -88,5 +88,15 @@ def test_one_document_of_each_group_stays(spark):
     assert all(r.text == texts[r.doc_id] and tuple(r[-3:]) == CLASH for r in rows)
 
 
+def test_rows_without_or_with_shared_ids_are_not_lost(spark):
+    """Made-up ids: one null, one given to two unlike texts."""
+    texts = corpus()
+    first, second, third = texts[12], texts[19], texts[26]
+    rows = [(None, first), (5, second), (5, third), (6, third), (None, None), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {tuple(r) for r in simhash.drop_near_duplicates(docs, 4, 4).collect()}
+    assert kept == {(None, first), (5, second), (5, third), (7, None)}
+
+
 def test_no_documents(spark):
     assert simhash.near_duplicates(documents(spark, []), 4, 4).count() == 0
