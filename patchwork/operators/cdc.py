@@ -137,3 +137,35 @@ def source_table(messages: DataFrame) -> DataFrame:
 def route_tables(messages: DataFrame, tables) -> DataFrame:
     """Keep records whose source `schema.table` is listed (exact, case-sensitive)."""
     return source_table(messages).where(F.col("source_table").isin(list(tables)))
+
+
+def row_states(messages: DataFrame, attributes=("horsepower", "cylinders", "weight")) -> DataFrame:
+    """What each change record makes of its upstream row: `upstream_id`, `deleted`, `name`,
+    the attributes, and the record's offset and partition.
+
+    An after-image sets the whole row; a before-image with a JSON null after it deletes
+    the row. Other records, and images without an integer id, give nothing. Values of
+    another type than expected are null."""
+    env = with_envelope(messages)
+    before, after = F.col("_p")["before"], F.col("_p")["after"]
+    deleted = (image_kind(after) == "null") & (image_kind(before) == "object")
+    image = F.when(image_kind(after) == "object", after).when(deleted, before)
+    name = jv.field(F.col("_image"), "name")
+    rows = fence(env.select("kafka_offset", "kafka_partition", deleted.alias("deleted"), image.alias("_image")))
+    states = rows.select(
+        jv.json_integer(jv.field(F.col("_image"), "id")).alias("upstream_id"), "deleted",
+        F.when(jv.json_type(name) == "string", jv.scalar_text(name)).alias("name"),
+        *[jv.json_integer(jv.field(F.col("_image"), a)).alias(a) for a in attributes], "kafka_offset", "kafka_partition",
+    )
+    return fence(states).where(F.col("upstream_id").isNotNull())
+
+
+def latest_states(states: DataFrame) -> DataFrame:
+    """The state of each upstream row after its last record by offset, then partition."""
+    last = F.max_by(F.struct(*states.columns), F.struct("kafka_offset", "kafka_partition")).alias("_last")
+    return states.groupBy("upstream_id").agg(last).select("_last.*")
+
+
+def live_rows(states: DataFrame) -> DataFrame:
+    """The upstream table that the given states add up to: deleted rows are gone."""
+    return latest_states(states).where(~F.col("deleted")).drop("deleted", "kafka_offset", "kafka_partition")

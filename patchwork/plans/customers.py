@@ -240,6 +240,18 @@ def _created_before(created: DataFrame, reads: DataFrame) -> DataFrame:
     )
 
 
+def customer_single_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer each by-name request with the one customer that had the name when it arrived:
+    `found`, `empty`, or `error` where several did, which returns none of them."""
+    asked = requests(spark, folder).where(F.col("route") == BY_NAME).select("request_id", "customer_name")
+    answers = customer_api_replay(spark, folder).where(F.col("route") == BY_NAME).join(asked, "request_id")
+    found = F.col("rows_returned") == 1
+    return answers.select(
+        "request_id", F.when(found, "found").when(F.col("rows_returned") == 0, "empty").otherwise("error").alias("outcome"),
+        F.when(found, F.col("min_customer_id")).alias("customer_id"), F.when(found, F.col("customer_name")).alias("customer_name"),
+    )
+
+
 def customer_lookup_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per lookup route: requests, those that found a row, and those that found several."""
     replay = customer_api_replay(spark, folder).where(F.col("route").isin(BY_NAME, BY_ID))

@@ -13,7 +13,6 @@ from patchwork.operators.decode import fence
 from patchwork.operators.graph import connected_components
 from patchwork.operators.ordered import in_chunks, last_non_null_before, run_numbers
 from patchwork.plans.profiles import all_patches, stored_profiles
-from patchwork.plans.reports import json_integer
 from patchwork.session import materialize
 from patchwork.sources.topics import change_messages
 from patchwork.spec import CAR
@@ -76,7 +75,7 @@ def _car_changes(spark: SparkSession, folder: str) -> DataFrame:
     a_name, b_name = jv.field(after, "name"), jv.field(before, "name")
     rows = env.where(valid).select(
         "topic", "kafka_partition", "kafka_offset", F.col("kafka_ts").alias("ts"),
-        json_integer(jv.field(after, "id")).alias("upstream_id"),
+        jv.json_integer(jv.field(after, "id")).alias("upstream_id"),
         jv.lenient_text(a_name, jv.json_type(a_name)).alias("after_name"),
         F.when(jv.json_type(b_name) == "string", jv.scalar_text(b_name)).alias("before_str"),
         F.when(jv.json_type(a_name) == "string", jv.scalar_text(a_name)).alias("after_str"),

@@ -3,7 +3,7 @@ skew, feed conflicts, key variants, completeness and coercion quality."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -233,18 +233,11 @@ def field_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def json_integer(v: Column) -> Column:
-    """A JSON integer as a long; null for anything else."""
-    t = F.schema_of_variant(v)
-    integral = t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$")
-    return F.when(integral, F.try_variant_get(v, "$", "bigint"))
-
-
 def cdc_replication_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC hour of arrival: records and the lag from the upstream change stamp
     (payload.source.ts_ms) to the broker timestamp, in milliseconds."""
     env = with_envelope(change_messages(spark, folder))
-    ts_ms = json_integer(jv.field(F.col("_p")["source"], "ts_ms"))
+    ts_ms = jv.json_integer(jv.field(F.col("_p")["source"], "ts_ms"))
     rows = fence(env.select("kafka_partition", "kafka_offset", "kafka_ts", ts_ms.alias("ts_ms"))).where(F.col("ts_ms").isNotNull())
     rows = rows.distinct()
     lag = F.floor(F.unix_micros("kafka_ts") / 1000).cast("bigint") - F.col("ts_ms")
@@ -264,7 +257,7 @@ def cdc_deleted_rows(spark: SparkSession, folder: str) -> DataFrame:
     rows = fence(
         env.where(is_delete).select(
             "kafka_partition", "kafka_offset", "kafka_ts",
-            json_integer(jv.field(before, "id")).alias("upstream_id"),
+            jv.json_integer(jv.field(before, "id")).alias("upstream_id"),
             jv.lenient_text(name, jv.json_type(name)).alias("name"),
         )
     ).where(F.col("upstream_id").isNotNull())
