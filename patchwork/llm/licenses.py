@@ -1,7 +1,7 @@
 """License scans: ordered signature rules over word-numbered text.
 
-Texts without any word that a rule needs are passed over. In the others every word gets
-its number, each rule whose keyword occurs is searched for, and overlaps are resolved:
+Texts without the words that some rule needs are passed over. In the others every word gets
+its number, each rule whose words occur is searched for, and overlaps are resolved:
 a finding that lies within another of the same or a higher priority is dropped.
 
 Everything is built-in functions. Words carry their number (`mit@3 license@4 `), so that
@@ -11,6 +11,9 @@ a match tells where it stands.
 from __future__ import annotations
 
 import json
+import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,7 +44,7 @@ LICENSES = {
     "cc0": ("cc0", "(creative commons )?cc0( 1 0)?( universal)?( public domain dedication)?", "cc0 1 0"),
     "cc-by": ("attribution", "creative commons attribution( [234] [05])?( international| unported)?( licen[sc]e)?", "cc by [1-4] [05]"),
     "cc-by-sa": ("sharealike", "creative commons attribution sharealike( [234] [05])?( international| unported)?( licen[sc]e)?", "cc by sa( [1-4] [05])?"),
-    "cc-by-nd": ("noderivatives", "creative commons attribution noderiv(ative)?s( [234] [05])?( international| unported)?( licen[sc]e)?", "cc by nd( [1-4] [05])?"),
+    "cc-by-nd": ("noderiv", "creative commons attribution noderiv(ative)?s( [234] [05])?( international| unported)?( licen[sc]e)?", "cc by nd( [1-4] [05])?"),
     "cc-by-nc": ("noncommercial", "creative commons attribution noncommercial( [234] [05])?( international| unported)?( licen[sc]e)?", "cc by nc( [1-4] [05])?"),
     "cc-by-nc-sa": ("noncommercial", "creative commons attribution noncommercial sharealike( [234] [05])?( international| unported)?( licen[sc]e)?", "cc by nc sa( [1-4] [05])?"),
     "cc-by-nc-nd": ("noncommercial", "creative commons attribution noncommercial noderiv(ative)?s( [234] [05])?( international| unported)?( licen[sc]e)?", "cc by nc nd( [1-4] [05])?"),
@@ -62,7 +65,7 @@ LICENSES = {
     "lgpl-3": ("lesser", "(gnu )?lesser general public licen[sc]e( version| v)?( 3| v3)( 0)?( or later)?", "lgpl 3 0( only| or later)?"),
     "lppl-1.3": ("latex", "latex project public licen[sc]e( version)?( 1 3c?)?", "lppl 1 3[ac]"),
     "mit": ("mit", "(the )?mit licen[sc]e", "mit"),
-    "mit-0": ("mit", "mit no attribution( licen[sc]e)?", "mit 0"),
+    "mit-0": ("attribution", "mit no attribution( licen[sc]e)?", "mit 0"),
     "mpl-1.1": ("mozilla", "mozilla public licen[sc]e( version| v)? 1 1", "mpl 1 1"),
     "mpl-2": ("mozilla", "mozilla public licen[sc]e( version| v)?( 2| v2)( 0)?", "mpl 2 0"),
     "ms-pl": ("microsoft", "microsoft public licen[sc]e", "ms pl"),
@@ -88,20 +91,22 @@ LICENSES = {
     "zpl-2.1": ("zope", "zope public licen[sc]e( version)?( 2 1)?", "zpl 2 1"),
 }
 
-# Forms in which a license is stated: priority from 1 (named) to 4 (declared), the keyword
-# that the form needs (or else the license's own) and the pattern.
+# Forms in which a license is stated: priority from 1 (named) to 4 (declared), a part of a
+# word that the form holds besides the license, and the pattern.
+UNDER = (
+    "(licen[sc]ed|released|distributed|available|provided|published|covered|redistribute it)( and or modify it)? "
+    "under( the terms of)?( the)?( conditions of the)? "
+)
 FORMS = (
-    (4, "spdx", "spdx license identifier {id}"),
-    (3, "", "(licen[sc]ed|released|distributed|available|provided|published|covered|redistribute it)( and or modify it)? "
-            "under( the terms of)?( the)?( conditions of the)? ({name}|{id}( licen[sc]e)?)"),
+    (4, "licen", "spdx license identifier {id}"),
+    (3, "under", UNDER + "{name}"),
+    (3, "under", UNDER + "{id}( licen[sc]e)?"),
     (2, "licen", "(licen[sc]es?( is| are)?|opensource org licenses|spdx org licenses|creativecommons org licenses) {id}"),
     (1, "", "{name}"),
 )
 
-# Every pattern above holds one of these.
-ANY_LICENSE = r"(?i)licen[sc]|cc0|cc[^a-z0-9]+by|commons|domain|wtfpl|cecill|bsd|historical permission|mit no attr"
 FINDING = "struct<first:int, last:int, label:string, priority:int>"
-TOP = len(FORMS)
+TOP = 4
 
 
 def _numbered(pattern: str) -> str:
@@ -109,13 +114,37 @@ def _numbered(pattern: str) -> str:
     return r"(?<![^ ])" + f"(?:{pattern})".replace(" ?", "\0").replace(" ", "@[0-9]+ ").replace("\0", "") + "@[0-9]+ "
 
 
+def _signature(label: str, priority: int, context: str, keyword: str, pattern: str) -> dict:
+    return {"label": label, "priority": priority, "context": context, "keyword": keyword, "pattern": _numbered(pattern)}
+
+
 def rules() -> list[dict]:
-    """All signatures, a rule for each license and form."""
-    return [
-        {"label": label, "priority": priority, "keyword": needed or keyword, "pattern": _numbered(form.format(name=name, id=spdx))}
-        for priority, needed, form in FORMS
-        for label, (keyword, name, spdx) in LICENSES.items()
-    ]
+    """All signatures, a rule for each license and form. What a rule finds holds both its
+    context and its keyword; a keyword that ends in `@` ends a word."""
+    found = []
+    for priority, context, form in FORMS:
+        for label, (keyword, name, spdx) in LICENSES.items():
+            always = re.sub(r"\([^()]*\)\?", "", name)
+            if "{id}" in form:
+                found.append(_signature(label, priority, context, keyword if keyword in spdx else spdx.split()[0] + "@", form.format(id=spdx)))
+            else:
+                needed = context or ("licen" if "licen" in always else "")
+                found.append(_signature(label, priority, needed, keyword, form.format(name=name)))
+    return found
+
+
+def phrases() -> list[dict]:
+    """The base phrases as signatures."""
+    return [_signature(label, TOP, "", phrase.split()[0] + "@", phrase) for phrase, label in BASE_PHRASES.items()]
+
+
+def _may_match(text: Column) -> Column:
+    """Whether a text holds the context and keyword of some signature, or a base phrase."""
+    keywords: dict[str, set[str]] = {"": {"[^a-z0-9]+".join(p.split()) for p in BASE_PHRASES}}
+    for r in rules():
+        whole = re.sub("(.+)@", r"(?<![a-z0-9])\1(?![a-z0-9])", r["keyword"])
+        keywords.setdefault(r["context"], set()).add(whole)
+    return reduce(or_, (text.rlike(f"(?i){c}") & text.rlike("(?i)" + "|".join(sorted(k))) for c, k in keywords.items()))
 
 
 def word_count(text: Column) -> Column:
@@ -128,11 +157,11 @@ def numbered_words(text: Column) -> Column:
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     words = F.regexp_extract_all(F.translate(text, upper, upper.lower()), F.lit(WORD), F.lit(0))
     numbered = F.transform(words, lambda w, i: F.concat(w, F.lit("@"), i.cast("string"), F.lit(" ")))
-    return F.when(text.rlike(ANY_LICENSE), F.array_join(numbered, "")).otherwise("")
+    return F.when(_may_match(text), F.array_join(numbered, "")).otherwise("")
 
 
 def _findings(numbered: Column, signatures: list[dict]) -> Column:
-    table = F.from_json(F.lit(json.dumps(signatures)), "array<struct<label:string, priority:int, keyword:string, pattern:string>>")
+    table = F.from_json(F.lit(json.dumps(signatures)), "array<struct<label:string, priority:int, context:string, keyword:string, pattern:string>>")
 
     def search(rule):
         return F.transform(
@@ -144,13 +173,15 @@ def _findings(numbered: Column, signatures: list[dict]) -> Column:
             ),
         )
 
-    return F.flatten(F.transform(F.filter(table, lambda r: F.contains(numbered, r["keyword"])), search))
+    def needed(rule):
+        return F.contains(numbered, rule["keyword"]) & F.contains(numbered, rule["context"])
+
+    return F.flatten(F.transform(F.filter(table, needed), search))
 
 
 def base_findings(numbered: Column) -> Column:
     """Where the base phrases stand: an array of first and last word, label and priority."""
-    phrases = [{"label": v, "priority": TOP, "keyword": k.split()[0], "pattern": _numbered(k)} for k, v in BASE_PHRASES.items()]
-    return F.when(numbered == "", F.array().cast(f"array<{FINDING}>")).otherwise(_findings(numbered, phrases))
+    return F.when(numbered == "", F.array().cast(f"array<{FINDING}>")).otherwise(_findings(numbered, phrases()))
 
 
 def findings(numbered: Column) -> Column:

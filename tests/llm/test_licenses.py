@@ -1,5 +1,7 @@
 """License findings: base phrases against a plain search, and how overlaps resolve."""
 
+import re
+
 import pytest
 from odd import ALNUM, ODD_TEXTS, documents, lower_ascii
 from pyspark.sql import functions as F
@@ -46,6 +48,10 @@ def test_word_counts(spark):
     ("The Mozilla Public License 2.0 or the ISC license", [("mpl-2", 1), ("isc", 1)]),
     ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", [("cc-by-nc-sa", 1)]),
     ("GNU Lesser General Public License version 2.1", [("lgpl-2.1", 1)]),
+    ("Licensed under CC BY-SA 4.0", [("cc-by-sa", 3)]),
+    ("Released under Apache-2.0", [("apache-2", 3)]),
+    ("Creative Commons Attribution-NoDerivs 3.0", [("cc-by-nd", 1)]),
+    ("the MIT_No-Attribution terms", [("mit-0", 1)]),
     ("no terms are given here, and no license either", []),
 ])
 def test_rules(spark, text, expected):
@@ -57,3 +63,20 @@ def test_every_license_is_found_by_its_identifier(spark):
     texts = ["SPDX-License-Identifier: " + licenses.LICENSES[x][2].replace(" ", "-") for x in labels]
     assert len(licenses.rules()) > 200
     assert [[f["label"] for f in fs] for fs in found(spark, texts, licenses.findings)] == [[x] for x in labels]
+
+
+def shortest(pattern):
+    """A text that a pattern of names or identifiers matches, without its optional parts."""
+    text = re.sub(r"\([^()]*\)\?|.\?", "", pattern)
+    return re.sub(r"\[(.)[^]]*\]", r"\1", re.sub(r"\(([^()|]*)[^()]*\)", r"\1", text)).strip()
+
+
+@pytest.mark.parametrize(("form", "part", "priority"), [
+    ("SPDX-License-Identifier: {}", 2, 4), ("Released under {}", 2, 3), ("It is available under the terms of the {}", 1, 3),
+    ("https://spdx.org/licenses/{}", 2, 2), ("Here {}", 1, 1),
+])
+def test_every_form_finds_every_license(spark, form, part, priority):
+    texts = [form.format(shortest(row[part]).upper().replace(" ", "-")) for row in licenses.LICENSES.values()]
+    got = found(spark, texts, licenses.findings)
+    missed = [(t, label, fs) for t, label, fs in zip(texts, licenses.LICENSES, got, strict=True) if (label, priority) not in [(f["label"], f["priority"]) for f in fs]]
+    assert missed == []
