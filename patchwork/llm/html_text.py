@@ -2,8 +2,10 @@
 
 A page is read as a sequence of words and tags. Words score 1; a tag scores less than 0,
 the more so the more often it stands outside the main text of labelled pages. One pass
-finds the run with the largest sum. Parts that a page itself marks as something else
-(menus, adverts, forms, reader comments and so on) never count as words.
+finds the run with the largest sum. Menus, headers and other elements that are never main
+text do not count. Forms and parts whose names speak of something else (adverts, reader
+comments and so on) are scored on their own, at less than their sum: one of them is the main
+text only where it outdoes what stands around it, as a form or layout around the page does.
 """
 
 from __future__ import annotations
@@ -31,62 +33,108 @@ INLINE = set(
     "strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that are never main text, and words that mark one in a class, id or role.
-ASIDE_TAGS = set("head nav header footer aside form button select dialog menu iframe object".split())
+# Elements that are never main text, and words that mark a part as doubtful in a class, id or
+# role, unless the name says what the part has or lacks (`no-sidebar`, `comments-open`).
+ASIDE_TAGS = set("head nav header footer aside button select dialog menu iframe object".split())
 ASIDE_NAMES = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
     "consent disqus footer menu modal nav navbar navigation newsletter notice popup promo promotion related replies "
     "respond share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 WHOLE_NAMES = {"header", "banner", "search", "complementary", "masthead"}
+STATES = set("no not has have with without open opened closed enabled disabled free".split())
 PAGE_TAGS = {"html", "body", "main"}
 LEAST_COST = 0.001
 
 
-def is_aside(tag: str, attributes: str) -> bool:
+def standing(tag: str, attributes: str) -> float:
+    """What share of its score an element keeps against the text around it: 1 for ordinary
+    ones, which are part of that text, and 0 for those that are never main text."""
     if tag in ASIDE_TAGS:
-        return True
-    if tag in PAGE_TAGS or not attributes:
-        return False
-    names = [n for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()]
-    return any(n in WHOLE_NAMES or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", n)) for n in names)
+        return 0.0
+    if tag in PAGE_TAGS:
+        return 1.0
+    names = [n for m in NAMES.finditer(attributes or "") for n in (m[1] or m[2] or m[3] or "").lower().split()]
+    words = [set(re.split(r"[^a-z0-9]+", n)) for n in names]
+    if any(n in WHOLE_NAMES or (w & ASIDE_NAMES and not w & STATES) for n, w in zip(names, words, strict=True)):
+        return 0.5 if tag == "article" else 0.25
+    return 0.5 if tag == "form" else 1.0
+
+
+class Part:
+    """A page, or an element scored on its own: its tags and texts, and the run of them with
+    the largest sum so far."""
+
+    def __init__(self, tag: str = "", share: float = 1.0, opened: int = 0):
+        self.tag, self.share, self.opened = tag, share, opened
+        self.pieces: list[tuple[str, str]] = []
+        self.total = self.lowest = self.best = self.tags = 0.0
+        self.low = self.start = self.end = 0
+        self.inner: tuple[float, list[tuple[str, str]]] = (0.0, [])
+
+    def add(self, tag: str, text: str, cost: float) -> None:
+        self.tags += cost
+        self.total -= cost
+        if self.total < self.lowest:
+            self.lowest, self.low = self.total, len(self.pieces)
+        self.pieces.append((tag, text))
+        self.total += len(text.split())
+        if self.total - self.lowest > self.best:
+            self.best, self.start, self.end = self.total - self.lowest, self.low, len(self.pieces)
+
+    def main(self) -> tuple[float, list[tuple[str, str]]]:
+        """Score and pieces of the best run, here or in an element within."""
+        return self.inner if self.inner[0] > self.best else (self.best, self.pieces[self.start : self.end])
+
+    def close(self, part: Part) -> None:
+        """Take in an element that ends: its tags part the text around it."""
+        score, pieces = part.main()
+        if score * part.share > self.inner[0]:
+            self.inner = score * part.share, pieces
+        self.add("/" + part.tag, "", part.tags)
+
+
+def main_run(page: str, cost: dict[str, float]) -> list[tuple[str, str]]:
+    """The tags (`p`, `/p`) of the main text, each with the characters after it."""
+    parts, count, tag, at, text = [Part()], Counter(), "", 0, []
+    by_tag: dict[str, list[Part]] = {}
+
+    def end_part() -> None:
+        part = parts.pop()
+        by_tag[part.tag].pop()
+        parts[-1].close(part)
 
-
-def read(page: str) -> Iterator[tuple[str, str]]:
-    """Pairs of a tag (`p`, `/p`) and the main-text characters after it. Within an aside
-    there are tags but no characters."""
-    tag, at, aside, depth, text = "", 0, "", 0, []
     for m in TOKEN.finditer(page):
-        if not aside:
-            text.append(page[at : m.start()])
+        text.append(page[at : m.start()])
         at = m.end()
         if not m[3]:
             continue
-        yield tag, "".join(text)
+        parts[-1].add(tag, "".join(text), cost.get(tag.lstrip("/"), LEAST_COST) if tag else 0.0)
         name, text = m[3].lower(), []
         tag = m[2] + name
-        if aside and name == aside:
-            depth += -1 if m[2] else 1
-        elif aside and name in PAGE_TAGS:
-            depth = 0  # an aside that was never closed ends where the main part starts or ends
-        elif not aside and not m[2] and name not in VOID and is_aside(name, m[4]):
-            aside, depth = name, 1
-        if aside and depth <= 0:
-            aside = ""
-    yield tag, "".join([*text, "" if aside else page[at:]])
+        if name in PAGE_TAGS:
+            while len(parts) > 1:  # parts that were never closed end where the main part starts or ends
+                end_part()
+        elif m[2]:
+            count[name] = max(0, count[name] - 1)
+            while by_tag.get(name) and count[name] < by_tag[name][-1].opened:
+                end_part()
+        elif name not in VOID:
+            count[name] += 1
+            share = standing(name, m[4])
+            if share < 1:
+                parts.append(Part(name, share, count[name]))
+                by_tag.setdefault(name, []).append(parts[-1])
+    parts[-1].add(tag, "".join([*text, page[at:]]), cost.get(tag.lstrip("/"), LEAST_COST) if tag else 0.0)
+    while len(parts) > 1:
+        end_part()
+    return parts[0].main()[1]
 
 
 def extract(page: str | None, cost: dict[str, float]) -> str:
     """Main text with one line per block. Empty for null and for pages without words."""
-    parts = list(read(page or ""))
-    scores = np.array([[-cost.get(tag.lstrip("/"), LEAST_COST), len(text.split())] for tag, text in parts]).ravel()
-    total = np.append(0.0, scores.cumsum())
-    lowest = np.minimum.accumulate(total)
-    end = int((total - lowest).argmax())
-    start = int(total[: end + 1].argmin())
     blocks = [[]]
-    for i in range(start // 2, -(-end // 2)):
-        tag, text = parts[i]
+    for tag, text in main_run(page or "", cost):
         if tag == "br":
             blocks[-1].append(" ")
         elif tag.lstrip("/") not in INLINE:

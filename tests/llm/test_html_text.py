@@ -32,6 +32,16 @@ def test_extract(page, text, cost):
     assert extract(page, cost) == text
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<div class='layout no-sidebar'>{}</div>", "<div id='page' class='has-sidebar'>{}</div>", "<div class='sidebar-left'>{}</div>",
+    "<article class='post comments-open'>{}</article>", "<form id=page method=post><div class='with-menu'>{}</div></form>",
+])
+def test_names_and_forms_around_the_article_keep_it(wrapper, cost):
+    article = ARTICLE.replace("article", "div")
+    comments = "<div id=comments>" + "<p>I liked this very much</p>" * 5 + "</div>"
+    assert extract(AROUND.format(wrapper.format(article + comments)), cost) == TEXT
+
+
 def test_costly_tags_part_the_text_from_link_lists(cost):
     links = "<table>" + "<tr><td><a href=x>go</a></td></tr>" * 30 + "</table>"
     costs = cost | {"td": 3.0, "tr": 3.0, "a": 2.0}
