@@ -44,7 +44,9 @@ ASIDE_NAMES = set(
 WHOLE_NAMES = {"header", "banner", "search", "complementary", "masthead"}
 STATES = set("no not has have with without open opened closed enabled disabled free".split())
 PAGE_TAGS = {"html", "body", "main"}
-LEAST_COST = 0.001
+# Bounds of a tag's cost in words. At the upper one, a list item or link of a few words still
+# counts for the text, and one of a single word against it.
+LEAST_COST, MOST_COST = 0.001, 0.75
 
 
 def standing(tag: str, attributes: str) -> float:
@@ -156,13 +158,16 @@ def marked_main(page: str) -> tuple[int, int] | None:
 
 def tag_costs(pages: list[tuple[str, int, int]]) -> dict[str, float]:
     """Cost of each tag from pages labelled with the start and end of their main part: the
-    logarithm of how many times more often it stands outside than inside."""
+    logarithm of how many times more often it stands outside than inside, by its numbers per
+    page plus 1, within bounds. It does not depend on how many pages there are."""
     inside, outside = Counter(), Counter()
     for page, start, end in pages:
         for m in TOKEN.finditer(page):
             if m[3]:
                 (inside if start <= m.start() < end else outside)[m[3].lower()] += 1
-    return {t: max(LEAST_COST, float(np.log((outside[t] + 1) / (inside[t] + 1)))) for t in {*inside, *outside}}
+    n = len(pages)
+    ratio = {t: float(np.log((outside[t] + n) / (inside[t] + n))) for t in {*inside, *outside}}
+    return {t: min(MOST_COST, max(LEAST_COST, r)) for t, r in ratio.items()}
 
 
 def fit(pages: DataFrame, rows: int = 500) -> dict[str, float]:

@@ -48,6 +48,16 @@ def test_costly_tags_part_the_text_from_link_lists(cost):
     assert extract(links + "<p>This is the long text of the page.</p>" + links, costs) == "This is the long text of the page."
 
 
+@pytest.mark.parametrize("block", ["<li>five words in this item</li>", "<li><a href=x>a link of five words</a></li>", "<div>a short block of text</div>"])
+def test_tags_that_no_labelled_article_had(block):
+    page = "<body><div><ul>" + "<li><a href=x>Go</a></li>" * 10 + "</ul></div><article><p>{}</p></article><div><a href=y>Up</a></div></body>"
+    pages = [page.format("plain words " * (20 + k % 7)) for k in range(400)]
+    costs = tag_costs([(p, *marked_main(p)) for p in pages])
+    before, after = "The text starts here. " * 10, "Then it goes on. " * 10
+    text = extract(page.replace("article", "div").format(f"{before}</p><ul>{block * 10}</ul><p>{after}"), costs)
+    assert text.startswith(before.strip()) and text.endswith(after.strip()) and text.count("\n") == 11
+
+
 def test_long_pages():
     assert extract("<p>word</p>" * 100_000, {}).count("\n") == 99_999
     assert extract("<" * 50_000 + "x", {}) == "<" * 50_000 + "x"
