@@ -10,12 +10,11 @@ is reported where it stands in the text, however deep it was wrapped.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -35,7 +34,14 @@ ESCAPED = re.compile(
     r"(?<!\S)(?:\S*[:=]\x20+|\S+\x20+[:=]\x20*)?\S*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})\S*"
 )
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+# A Base64 token, which may go on over lines, and the lines in it.
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
+GZIP = re.compile(rb"\x1f\x8b\x08")
+# Where zlib data may start in Base64: at the start or after what may part it from a name.
+ZLIB = re.compile(r"(?:^|(?<=[/+\n]))e[A-P]")
+# Bytes that would count as spaces when read as characters, though they are parts of letters.
+NO_SPACES = bytes(255 if b in (0x85, 0xA0) else b for b in range(256))
 # Compressed data is unpacked in steps of so many bytes, each a layer of its own.
 STEP = 1 << 20
 
@@ -85,31 +91,64 @@ def _unescape(token: str, spans: list[tuple[int, int]]) -> Layer:
     return Layer("".join([*out, token[at:]]), where + spans[at:])
 
 
-def _unpack(data: bytes) -> Iterator[bytes]:
-    """Contents of gzip or zlib data, in steps that overlap by 4 KB; nothing if it is broken."""
-    stream, kept = zlib.decompressobj(47), b""
+def _unpack(data: memoryview) -> Generator[bytes, None, int]:
+    """Contents of the gzip or zlib data at the start, in steps that overlap by 4 KB, as far as
+    it is sound. Returns how many bytes it took, 0 if it is broken."""
+    stream, kept, rest = zlib.decompressobj(47), b"", data
     try:
-        while data and not stream.eof:
-            new = stream.decompress(data, STEP)
-            data = stream.unconsumed_tail
+        while rest and not stream.eof:
+            new = stream.decompress(rest, STEP)
+            rest = stream.unconsumed_tail
             yield kept + new
             kept = new[-4096:]
     except zlib.error:
-        return
-
-
-def _texts(token: str) -> Iterator[str]:
-    """What a Base64 token holds, where that is readable text or compressed text."""
-    body = token.rstrip("=").translate(str.maketrans("-_", "+/"))
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-    except (binascii.Error, ValueError):
-        return
-    packed = data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0)
-    for part in _unpack(data) if packed else [data]:
-        text = part.decode("utf-8", "ignore" if packed else "replace")
-        if "�" not in text and all(c.isprintable() or c.isspace() for c in text[:256]):
-            yield text
+        return 0
+    return len(data) - len(stream.unused_data)
+
+
+def _members(data: bytes) -> Iterator[bytes]:
+    """Contents of all gzip data, wherever it starts."""
+    at = 0
+    while m := GZIP.search(data, at):
+        at = max(m.end(), m.start() + (yield from _unpack(memoryview(data)[m.start() :])))
+
+
+def _decode(body: str) -> bytes:
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    return binascii.a2b_base64(body + "=" * (-len(body) % 4))
+
+
+def _readings(data: bytes, spans: list[tuple[int, int]]) -> Iterator[Layer]:
+    """Bytes as text: one character each. `spans` has one for each
+    byte or one for all."""
+    yield Layer(data.translate(NO_SPACES).decode("latin-1"), spans)
+
+
+def _from_base64(lines: list[str], places: list[tuple[int, int]]) -> Iterator[Layer]:
+    """What a Base64 token of some lines holds. As a name may be glued to its front, it is
+    read from each of its first four characters on. What is found in text is placed in the
+    lines that hold it, what was compressed in the whole token."""
+    body = "".join(lines).translate(str.maketrans("-_", "+/"))
+    whole = [(places[0][0], places[-1][1])]
+    line = [i for i, x in enumerate(lines) for _ in x] if len(lines) > 1 else []
+    for skip in range(4):
+        data = _decode(body[skip:])
+        spans = whole
+        if line:
+            ends = ((line[skip + i * 4 // 3], line[skip + (i * 8 + 7) // 6]) for i in range(len(data)))
+            spans = [places[a] if a == b else (places[a][0], places[b][1]) for a, b in ends]
+        yield from _readings(data, spans)
+        for part in _members(data):
+            yield from _readings(part, whole)
+    text, at, ends_before = "\n".join(lines).translate(str.maketrans("-_", "//")), 0, 0
+    for m in ZLIB.finditer(text):
+        ends_before += text.count("\n", at, m.start())
+        at = m.start()
+        start = at - ends_before
+        # A short piece tells whether it is such data at all.
+        if next(_unpack(memoryview(_decode(body[start : start + 400]))), None) is not None:
+            for part in _unpack(memoryview(_decode(body[start:]))):
+                yield from _readings(part, whole)
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
@@ -126,9 +165,9 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
             yield _unescape(m.group(), origin(*m.span()))
     if LONG_TOKEN.search(text) or spans:
         for m in BASE64.finditer(text):
-            for inner in _texts(m.group()):
-                where = origin(*m.span())
-                yield Layer(inner, [(where[0][0], where[-1][1])])
+            lines = list(BASE64_LINE.finditer(text, *m.span()))
+            places = [(origin(x.start(), x.start() + 1)[0][0], origin(x.end() - 1, x.end())[0][1]) for x in lines]
+            yield from _from_base64([x.group().rstrip("=") for x in lines], places)
 
 
 def scan(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
