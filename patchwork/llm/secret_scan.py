@@ -40,6 +40,7 @@ BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
 GZIP = re.compile(rb"\x1f\x8b\x08")
 # Where zlib data may start in Base64: at the start or after what may part it from a name.
 ZLIB = re.compile(r"(?:^|(?<=[/+\n]))e[A-P]")
+UTF16 = re.compile(rb"[\x01-\x7f](?:\x00[\x01-\x7f]){7,}")
 # Bytes that would count as spaces when read as characters, though they are parts of letters.
 NO_SPACES = bytes(255 if b in (0x85, 0xA0) else b for b in range(256))
 # Compressed data is unpacked in steps of so many bytes, each a layer of its own.
@@ -119,9 +120,11 @@ def _decode(body: str) -> bytes:
 
 
 def _readings(data: bytes, spans: list[tuple[int, int]]) -> Iterator[Layer]:
-    """Bytes as text: one character each. `spans` has one for each
+    """Bytes as text: one character each, and the parts in UTF-16. `spans` has one for each
     byte or one for all."""
     yield Layer(data.translate(NO_SPACES).decode("latin-1"), spans)
+    for m in UTF16.finditer(data):
+        yield Layer(m.group()[::2].decode("ascii"), spans[m.start() : m.end() : 2] if len(spans) == len(data) else spans)
 
 
 def _from_base64(lines: list[str], places: list[tuple[int, int]]) -> Iterator[Layer]:
