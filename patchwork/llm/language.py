@@ -71,15 +71,21 @@ def train(texts: list[str], languages: list[str], landmarks: int = 300, ridge: f
 
 def fit(labelled: DataFrame, per_language: int = 400, longest: int = 20_000, languages: int = 1000) -> Model:
     """Train on `text` and `lang` of at most `per_language` texts of each of the `languages`
-    most frequent languages, of at most `longest` characters: those with the smallest
-    hashes, each text once. Rows with a null in either column are left out."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.length("text").between(1, longest))
-    counts = F.broadcast(usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages))
-    # Hashes are even, so this leaves about four times as many texts as are wanted.
+    most frequent languages: those with the smallest hashes, each text once. Texts of more
+    than `longest` characters are taken, up to there, where a language has too few others.
+    Rows with a null in either column are left out."""
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    some = usable.withColumn("place", share).join(counts, "lang").where(F.col("place") * F.col("count") < 4 * per_language)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
-    sample = some.select("lang", "text", "place").dropDuplicates(["lang", "place"]).withColumn("rank", rank)
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
+        "lang", "text", share.alias("place"), (F.length("text") > longest).alias("long")
+    )
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("count"), F.count_if(~F.col("long")).alias("short"))
+    counts = F.broadcast(sizes.orderBy(F.desc("count"), "lang").limit(languages))
+    # Hashes are even, so this leaves about four times as many texts as are wanted.
+    alike = F.when(~F.col("long"), F.col("short")).when(F.col("short") < 4 * per_language, F.col("count") - F.col("short"))
+    some = usable.join(counts, "lang").where(F.col("place") * alike < 4 * per_language)
+    some = some.select("lang", F.substring("text", 1, longest).alias("text"), "place", "long")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("long", "place"))
+    sample = some.dropDuplicates(["lang", "place"]).withColumn("rank", rank)
     sample = sample.where(F.col("rank") <= per_language).orderBy("place", "lang").toPandas()
     return train(sample["text"].tolist(), sample["lang"].tolist())
 
@@ -119,5 +125,7 @@ def predict(text: Column, model: Model) -> Column:
 
 def keep_identified(docs: DataFrame, model: Model) -> DataFrame:
     """`docs` whose text has a language: those without any letter go."""
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     named = docs.select(F.struct("*").alias("row"), predict(F.col("text"), model).alias("language"))
     return named.where(F.col("language.lang_pred") != UNKNOWN).select("row.*")

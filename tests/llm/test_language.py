@@ -40,3 +40,14 @@ def test_texts_without_letters_are_unknown(spark):
 def test_nothing_to_learn_from(spark):
     model = language.fit(documents(spark, ["text"]))
     assert language.score(["text"], model)[0] == [language.UNKNOWN]
+    docs = documents(spark, ["text", "12", None, "é"])
+    assert sorted(r.doc_id for r in language.keep_identified(docs, model).collect()) == [0, 3]
+
+
+def test_languages_of_long_texts_only(spark):
+    known, names = texts(200, 4)
+    known = [t * 30 if n == "dd" else t for t, n in zip(known, names, strict=True)]
+    model = language.fit(documents(spark, known, lang=lambda i: names[i]), longest=500)
+    assert model.languages == sorted(SYLLABLES)
+    asked, truth = texts(100, 5)
+    assert sum(a == b for a, b in zip(language.score(asked, model)[0], truth, strict=True)) >= 95
