@@ -174,7 +174,8 @@ def fit(pages: DataFrame, rows: int = 500) -> dict[str, float]:
     """Tag costs from the `html` of at most `rows` pages that mark their main part
     themselves, those with the smallest hashes and at most 100,000 characters."""
     marked = pages.select("html").where(F.length("html") <= 100_000).where(F.col("html").rlike("(?i)</(article|main)"))
-    sample = smallest_hashes(marked, rows, pages.count()).toPandas()["html"]
+    distinct = marked.agg(F.approx_count_distinct(F.xxhash64("html"))).first()[0]
+    sample = smallest_hashes(marked, rows, distinct).toPandas()["html"]
     return tag_costs([(p, *span) for p in sample if (span := marked_main(p))])
 
 

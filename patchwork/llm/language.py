@@ -78,10 +78,14 @@ def fit(labelled: DataFrame, per_language: int = 400, longest: int = 20_000, lan
     usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
         "lang", "text", share.alias("place"), (F.length("text") > longest).alias("long")
     )
-    sizes = usable.groupBy("lang").agg(F.count("*").alias("count"), F.count_if(~F.col("long")).alias("short"))
+    sizes = usable.groupBy("lang").agg(
+        F.count("*").alias("count"),
+        F.approx_count_distinct(F.when(~F.col("long"), F.col("place"))).alias("n_short"),
+        F.approx_count_distinct(F.when(F.col("long"), F.col("place"))).alias("n_long"),
+    )
     counts = F.broadcast(sizes.orderBy(F.desc("count"), "lang").limit(languages))
     # Hashes are even, so this leaves about four times as many texts as are wanted.
-    alike = F.when(~F.col("long"), F.col("short")).when(F.col("short") < 4 * per_language, F.col("count") - F.col("short"))
+    alike = F.when(~F.col("long"), F.col("n_short")).when(F.col("n_short") < 4 * per_language, F.col("n_long"))
     some = usable.join(counts, "lang").where(F.col("place") * alike < 4 * per_language)
     some = some.select("lang", F.substring("text", 1, longest).alias("text"), "place", "long")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("long", "place"))

@@ -70,3 +70,8 @@ def test_labels_from_markup(spark):
     costs = fit(spark.createDataFrame([(1, page), (2, None), (3, "<p>plain")], "page_id long, html string"))
     assert costs["form"] > costs["h1"]
     assert fit(spark.createDataFrame([], "page_id long, html string")) == {}
+
+
+def test_few_marked_pages_among_many(spark):
+    pages = spark.range(5000).selectExpr("concat('<p>', id) AS html").union(spark.createDataFrame([(f"{ARTICLE}<hr>",)], "html string"))
+    assert "hr" in fit(pages, rows=2)

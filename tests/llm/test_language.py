@@ -51,3 +51,9 @@ def test_languages_of_long_texts_only(spark):
     assert model.languages == sorted(SYLLABLES)
     asked, truth = texts(100, 5)
     assert sum(a == b for a, b in zip(language.score(asked, model)[0], truth, strict=True)) >= 95
+
+
+def test_languages_of_few_texts_in_many_copies(spark):
+    known, names = texts(12, 6)
+    model = language.fit(documents(spark, known * 300, lang=lambda i: names[i % 12]), per_language=5)
+    assert model.languages == sorted(set(names))
