@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from patchwork.llm import (
     html_text,
     language,
     licenses,
+    manifest,
     mixing,
     quality,
     secret_scan,
@@ -138,3 +141,19 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages")
     found = pages.select("page_id", "url", html_text.main_text(F.col("html"), html_text.fit(pages)).alias("text"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle digests of every document, and whether it still leads to the root. For a third
+    of the documents that is asked of their text in lower case, which must fail if it had
+    capitals."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, manifest.digest(*map(F.col, columns[:-1]), lowered))
+    docs = table(spark, folder, "documents").withColumn("altered", altered)
+    found = manifest.manifest(docs, columns, "lang", "doc_id", keep=["altered"])
+    folded = found.withColumn("folded_root", manifest.fold(F.coalesce("row.altered", "leaf"), F.col("path")))
+    return folded.select(
+        "row.doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
