@@ -14,6 +14,7 @@ from patchwork.llm import (
     licenses,
     manifest,
     mixing,
+    negatives,
     quality,
     secret_scan,
     sharding,
@@ -157,3 +158,10 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "row.doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. Every seventh row gets a wrong label first,
+    as a test of how the mining copes with noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine(table(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
