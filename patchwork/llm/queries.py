@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from patchwork.llm import (
     decontaminate,
     html_text,
+    jaccard,
     language,
     licenses,
     manifest,
@@ -165,3 +166,10 @@ def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     as a test of how the mining copes with noise."""
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return negatives.mine(table(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """How many distinct 4-word shingles every document has, and the smallest id it is linked
+    to over documents that share 85% of their shingles."""
+    found = jaccard.near_duplicates(table(spark, folder, "documents"), words=4, percent=85)
+    return found.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
