@@ -7,7 +7,8 @@ one out. How many segments of either kind a size band gets, and how many of its
 a set may pass over, is what costs least by the number of sets in the band. A set passes over
 those it shares with most others: empty ones and passages that many texts repeat.
 
-Sets that share an entry are then compared in full. Where many do, they are first compared
+Sets that share an entry are then compared, first by a short parity that rules out most that
+are far apart, the others in full. Where many share an entry, they are first compared
 with single members only, which joins a group of copies without looking at all its pairs;
 after that only pairs that still lie in different components are left to compare.
 
@@ -38,6 +39,10 @@ OWN, WHOLE, OPTIONAL, BITS = 1, 2, 4, 3
 PARITY_WORDS = 8
 # Entries with more sets than this on average are thinned before pairs are formed.
 CROWDED = 16
+# Comparing two sets costs about as much as this many index rows.
+MEETING = 8
+# Ids of texts to read again are broadcast up to this number, 8 bytes each.
+FEW_IDS = 4_000_000
 
 
 def ngrams(text: str | None, words: int) -> np.ndarray:
@@ -85,7 +90,7 @@ def allocate(size: int, sets: int, percent: int) -> tuple[int, int, int]:
         empty = full * exp(-filled)
         left = sum((k - passed) * empty**k * exp(-empty) / factorial(k) for k in range(passed + 1, passed + 9))
         chance = sets * exp(-filled) * (left + forgiving * exp(-filled) * (1 + 2 * filled))
-        return full + forgiving * (1 + filled) + chance
+        return full + forgiving * (1 + filled) + MEETING * chance
 
     steps = range(0, need // 2 + 1, 1 + need // 64)
     forgiving, passed = min(((f, p) for f in steps for p in range(MOST_PASSED + 1)), key=lambda c: cost(*c))
@@ -111,17 +116,26 @@ def index_entries(grams: np.ndarray, band: int, plan: tuple[int, int, int], own:
     return np.concatenate([entries, fewer]).view(np.int64), np.concatenate([bits, np.full(len(fewer), own * OWN)])
 
 
+def parity(grams: np.ndarray) -> np.ndarray:
+    """Bits that each n-gram flips one of, so that two sets differ in at least as many n-grams
+    as their parities in bits."""
+    flips = np.bincount(grams & (64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def _described(docs: DataFrame, words: int) -> DataFrame:
     def run(batches):
         for b in batches:
             sets = [ngrams(t, words) for t in b["text"]]
-            yield pd.DataFrame({"id": b["id"], "size": [len(s) for s in sets], "set": [set_hash(s) for s in sets]})
+            yield pd.DataFrame({
+                "id": b["id"], "size": [len(s) for s in sets], "set": [set_hash(s) for s in sets], "parity": [parity(s) for s in sets],
+            })
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(run, f"id {kind}, size long, set long")
+    return docs.mapInPandas(run, f"id {kind}, size long, set long, parity array<long>")
 
 
-def _shared_entries(docs: DataFrame, words: int, percent: int, bands: list[int], plans: list) -> DataFrame:
+def _shared_entries(docs: DataFrame, words: int, bands: list[int], plans: list) -> DataFrame:
     """Index rows of entries that several sets have."""
 
     def run(batches):
@@ -153,41 +167,45 @@ def _shared_entries(docs: DataFrame, words: int, percent: int, bands: list[int],
     costly = F.row_number().over(Window.partitionBy("set", "optional").orderBy(F.desc("n"), "entry"))
     optional = F.col("bits").bitwiseAND(OPTIONAL + OWN) == OPTIONAL + OWN
     passed = F.col("optional") & (costly <= F.shiftright("bits", BITS))
-    return shared.withColumn("optional", optional).select(
+    rows = shared.withColumn("optional", optional).select(
         "entry", "set", (F.col("bits").bitwiseAND(WHOLE) > 0).alias("whole"), ((F.col("bits").bitwiseAND(OWN) > 0) & ~passed).alias("asks")
     )
+    return rows.withColumn("asked", F.max("asks").over(entry)).where("asked").drop("asked")
 
 
-def _contents(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """`set`, `size`, `grams` and `parity` of the wanted sets. Every n-gram flips one bit of
-    the parity, so two sets differ in at least as many n-grams as their parities in bits."""
+def _contents(docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """`set` and `grams` of the given sets, and of other texts under the same ids."""
 
     def run(batches):
         for b in batches:
-            sets = [ngrams(t, words) for t in b["text"]]
-            flips = [np.bincount(s & (64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS) & 1 for s in sets]
-            parity = [np.packbits(f.astype(np.uint8)).view(np.int64) for f in flips]
-            yield pd.DataFrame({"set": [set_hash(s) for s in sets], "size": [len(s) for s in sets], "grams": sets, "parity": parity})
+            grams = [ngrams(t, words) for t in b["text"]]
+            yield pd.DataFrame({"set": [set_hash(g) for g in grams], "grams": grams})
 
-    chosen = docs.withColumn("key", F.xxhash64("id")).join(wanted.select(F.xxhash64("id").alias("key")).distinct(), "key", "left_semi")
-    found = chosen.select("text").mapInPandas(run, "set long, size long, grams array<long>, parity array<long>")
-    return materialize(found.join(wanted.select("set"), "set", "left_semi"))
+    keys = materialize(sets.select(F.xxhash64("first.id").alias("key")).distinct())
+    keys = F.broadcast(keys) if keys.count() <= FEW_IDS else keys
+    chosen = docs.withColumn("key", F.xxhash64("id")).join(keys, "key", "left_semi")
+    return materialize(chosen.select("text").mapInPandas(run, "set long, grams array<long>"))
 
 
-def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """The pairs (`src`, `dst`) of sets that are similar enough."""
+def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """`pairs` with the given columns of both their sets, named `src_` and `dst_`."""
+    for side in ("src", "dst"):
+        pairs = pairs.join(sets.select(F.col("set").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
+    return pairs
 
-    def joined(frame, *columns):
-        for side in ("src", "dst"):
-            frame = frame.join(contents.select(F.col("set").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
-        return frame
 
+def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (`src`, `dst`) of sets that are similar enough."""
     both = F.col("src_size") + F.col("dst_size")
     flipped = F.zip_with("src_parity", "dst_parity", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
     least = F.aggregate(flipped, F.lit(0), lambda n, bits: n + bits)
-    close = joined(pairs, "size", "parity").where(least * (100 + percent) <= both * (100 - percent)).select("src", "dst")
+    close = _with_both(pairs, sets, "size", "parity").where(least * (100 + percent) <= both * (100 - percent))
+    close = materialize(close.select("src", "dst", both.alias("both")))
+    wanted = close.select(F.explode(F.array("src", "dst")).alias("set")).distinct()
+    contents = _contents(docs, sets.join(wanted, "set", "left_semi"), words)
     common = F.size(F.array_intersect("src_grams", "dst_grams")).cast("long")
-    return joined(close, "size", "grams").where(100 * common >= percent * (both - common)).select("src", "dst").distinct()
+    compared = _with_both(close, contents, "grams").where(100 * common >= percent * (F.col("both") - common))
+    return materialize(compared.select("src", "dst").distinct())
 
 
 def _crossing(shared: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -201,13 +219,15 @@ def _crossing(shared: DataFrame, links: DataFrame | None) -> DataFrame:
     return materialize(rows.where("lo != hi").drop("lo", "hi"))
 
 
-def _links(shared: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all sets which are similar enough, directly or over others."""
+def _links(shared: DataFrame, linked) -> DataFrame:
+    """Links that connect all sets which are similar enough, directly or over others. `linked`
+    keeps those of given pairs."""
     shared = _crossing(materialize(shared), None)
     links, turn = None, 0
     while True:
-        rows, squares = shared.groupBy("entry").count().agg(F.sum("count"), F.sum(F.col("count") ** 2)).first()
-        if not rows or squares <= CROWDED * rows:
+        members = shared.groupBy("entry").agg(F.count("*").alias("n"), F.count_if("asks").alias("asking"))
+        rows, pairs = members.agg(F.sum("n"), F.sum(F.col("n") * F.col("asking"))).first()
+        if not rows or pairs <= CROWDED * rows:
             break
         # Compare every set with one other, the member picked from most of its entries.
         entry, turn = Window.partitionBy("entry"), turn + 1
@@ -215,14 +235,14 @@ def _links(shared: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
         offers = shared.withColumn("picked", picked).where("picked.component != component").groupBy("set", "picked.set").count()
         offers = offers.toDF("src", "dst", "n").groupBy("src").agg(F.max_by("dst", F.struct("n", "dst")).alias("dst"))
         offers = materialize(offers)
-        new = materialize(_linked(offers, contents, percent))
+        new = linked(offers)
         links = new if links is None else links.unionByName(new)
         shared = _crossing(shared, links)
         if new.count() * CROWDED < offers.count():
             break
     a, b = (shared.select("entry", *[F.col(c).alias(f"{c}_{side}") for c in ("set", "component", "whole", "asks")]) for side in "ab")
     pairs = a.join(b, "entry").where("set_a < set_b AND component_a != component_b AND (whole_a OR whole_b) AND (asks_a OR asks_b)")
-    rest = _linked(pairs.select(F.col("set_a").alias("src"), F.col("set_b").alias("dst")).distinct(), contents, percent)
+    rest = linked(pairs.select(F.col("set_a").alias("src"), F.col("set_b").alias("dst")).distinct())
     return rest if links is None else links.unionByName(rest)
 
 
@@ -237,7 +257,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").alias("id"), "text")
     described = materialize(_described(docs, words))
     named = F.struct(F.col("id").isNull().alias("unnamed"), "id", "set")
-    sets = materialize(described.where("size > 0").groupBy("set", "size").agg(F.min(named).alias("first")))
+    sets = materialize(described.where("size > 0").groupBy("set", "size").agg(F.min(named).alias("first"), F.first("parity").alias("parity")))
     largest = sets.agg(F.max("size")).first()[0] or 1
     bands = size_bands(percent, largest)
     bands.append(-(-bands[-1] * 100 // percent))
@@ -246,9 +266,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     for r in sets.groupBy(band.alias("band")).count().collect():  # one row per band, a few dozen
         counts[r.band] = r["count"]
     plans = [allocate(b, counts[i] + counts[i - 1], percent) for i, b in enumerate(bands)]
-    shared = materialize(_shared_entries(docs, words, percent, bands, plans))
-    wanted = sets.join(shared.select("set").distinct(), "set", "left_semi").select("set", "first.id")
-    links = _links(shared, _contents(docs, wanted, words), percent)
+    shared = _shared_entries(docs, words, bands, plans)
+    links = _links(shared, lambda pairs: _linked(pairs, docs, sets, words, percent))
     for side in ("src", "dst"):
         links = links.join(sets.select(F.col("set").alias(side), F.col("first").alias(f"{side}_first")), side)
     found = connected_components(links, "src_first", "dst_first").select("node.set", F.col("component.id").alias("linked"), F.lit(True).alias("is_linked"))
