@@ -194,12 +194,17 @@ def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
+def _may_link(one: str, other: str, percent: int) -> Column:
+    """Whether the parities of two sets allow them to be similar enough. Columns are named by
+    what comes before `size` and `parity`."""
+    flipped = [F.bit_count(F.col(f"{one}parity")[i].bitwiseXOR(F.col(f"{other}parity")[i])) for i in range(PARITY_WORDS)]
+    return sum(flipped, F.lit(0)) * (100 + percent) <= (F.col(f"{one}size") + F.col(f"{other}size")) * (100 - percent)
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (`src`, `dst`) of sets that are similar enough."""
     both = F.col("src_size") + F.col("dst_size")
-    flipped = F.zip_with("src_parity", "dst_parity", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    least = F.aggregate(flipped, F.lit(0), lambda n, bits: n + bits)
-    close = _with_both(pairs, sets, "size", "parity").where(least * (100 + percent) <= both * (100 - percent))
+    close = _with_both(pairs, sets, "size", "parity").where(_may_link("src_", "dst_", percent))
     close = materialize(close.select("src", "dst", both.alias("both")))
     wanted = close.select(F.explode(F.array("src", "dst")).alias("set")).distinct()
     contents = _contents(docs, sets.join(wanted, "set", "left_semi"), words)
@@ -219,7 +224,7 @@ def _crossing(shared: DataFrame, links: DataFrame | None) -> DataFrame:
     return materialize(rows.where("lo != hi").drop("lo", "hi"))
 
 
-def _links(shared: DataFrame, linked) -> DataFrame:
+def _links(shared: DataFrame, sets: DataFrame, percent: int, linked) -> DataFrame:
     """Links that connect all sets which are similar enough, directly or over others. `linked`
     keeps those of given pairs."""
     shared = _crossing(materialize(shared), None)
@@ -240,9 +245,11 @@ def _links(shared: DataFrame, linked) -> DataFrame:
         shared = _crossing(shared, links)
         if new.count() * CROWDED < offers.count():
             break
-    a, b = (shared.select("entry", *[F.col(c).alias(f"{c}_{side}") for c in ("set", "component", "whole", "asks")]) for side in "ab")
-    pairs = a.join(b, "entry").where("set_a < set_b AND component_a != component_b AND (whole_a OR whole_b) AND (asks_a OR asks_b)")
-    rest = linked(pairs.select(F.col("set_a").alias("src"), F.col("set_b").alias("dst")).distinct())
+    known = shared.join(sets.select("set", "size", "parity"), "set")
+    a, b = (known.select("entry", *[F.col(c).alias(f"{side}_{c}") for c in known.columns if c != "entry"]) for side in "ab")
+    apart = "a_set < b_set AND a_component != b_component AND (a_whole OR b_whole) AND (a_asks OR b_asks)"
+    pairs = a.join(b, (a["entry"] == b["entry"]) & F.expr(apart) & _may_link("a_", "b_", percent))
+    rest = linked(pairs.select(F.col("a_set").alias("src"), F.col("b_set").alias("dst")).distinct())
     return rest if links is None else links.unionByName(rest)
 
 
@@ -267,7 +274,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         counts[r.band] = r["count"]
     plans = [allocate(b, counts[i] + counts[i - 1], percent) for i, b in enumerate(bands)]
     shared = _shared_entries(docs, words, bands, plans)
-    links = _links(shared, lambda pairs: _linked(pairs, docs, sets, words, percent))
+    links = _links(shared, sets, percent, lambda pairs: _linked(pairs, docs, sets, words, percent))
     for side in ("src", "dst"):
         links = links.join(sets.select(F.col("set").alias(side), F.col("first").alias(f"{side}_first")), side)
     found = connected_components(links, "src_first", "dst_first").select("node.set", F.col("component.id").alias("linked"), F.lit(True).alias("is_linked"))
