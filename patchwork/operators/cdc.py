@@ -23,14 +23,15 @@ NO_AFTER_IMAGE = "no_after_image"
 _PAYLOAD = "struct<op variant, before variant, after variant, source variant>"
 
 
-def with_envelope(messages: DataFrame) -> DataFrame:
+def with_envelope(messages: DataFrame, payload: tuple[str, ...] = ("payload",)) -> DataFrame:
     """Add `_v` (the parsed message) and `_p`, the payload as a struct of VARIANT
     fields `op`, `before`, `after` and `source`. `_p` is null unless the message is an
     object whose `payload` is an object; a field is SQL null when absent and a VARIANT
-    null when it is JSON null."""
+    null when it is JSON null. `payload` is the path to it, empty where messages are
+    payloads themselves."""
     prepare(messages.sparkSession)
     return messages.withColumn("_v", jv.parse("value")).withColumn(
-        "_p", F.try_variant_get(F.col("_v"), "$.payload", _PAYLOAD)
+        "_p", F.try_variant_get(F.col("_v"), ".".join(["$", *payload]), _PAYLOAD)
     )
 
 
@@ -73,33 +74,45 @@ def _inserted_value(after: Column) -> Column:
     return jv.null_if_json_null(jv.lenient_long(after, kind), kind)
 
 
-def decode_change(messages: DataFrame, spec: ProfileSpec = CAR, keep_inserts: bool = False) -> DataFrame:
+def decode_change(messages: DataFrame, spec: ProfileSpec = CAR, keep_inserts: bool = False, follow_rows: bool = False,
+                  payload: tuple[str, ...] = ("payload",)) -> DataFrame:
     """Add the key, one column per attribute and `reason` to each change record.
 
     With `keep_inserts`, a record whose before-image is JSON null (an insert or a
-    snapshot) patches each attribute with its after value instead of nothing.
+    snapshot) patches each attribute with its after value instead of nothing. With
+    `follow_rows`, a record that changes the name does so too, and `removed` is the name
+    that a record takes away: the old one of a renamed row, or that of a deleted row, which
+    is then no reject. `payload` is the path to the payload.
     The message columns are kept; rejected rows have null key and attributes.
     """
-    env = with_envelope(messages)
+    env = with_envelope(messages, payload)
     p = F.col("_p")
     reason = change_reason(F.col("value"), F.col("_v"), p, spec.cdc_key)
+    old, new = jv.field(p["before"], spec.cdc_key), jv.field(p["after"], spec.cdc_key)
+    had_name = jv.json_type(old) == "string"
+    deleted = had_name & F.is_variant_null(p["after"])
     env = env.withColumn("reason", reason)
+    renamed = F.coalesce(had_name & (jv.json_type(new) == "string") & (jv.scalar_text(old) != jv.scalar_text(new)), F.lit(False))
     valid = F.col("reason").isNull()
     before, after = p["before"], p["after"]
     out = [F.col(c) for c in messages.columns]
     key = jv.field(after, spec.cdc_key)
-    number = jv.number_text(F.col("value"), "payload", "after", spec.cdc_key)
+    number = jv.number_text(F.col("value"), *payload, "after", spec.cdc_key)
     out.append(F.when(valid, jv.lenient_text(key, jv.json_type(key), number)).alias(spec.key))
     for a in spec.attributes:
         if a.kind != "long":
             raise ValueError(f"change records diff long attributes only, not {a.column}")
         b, n = jv.field(before, a.cdc_field), jv.field(after, a.cdc_field)
         value = _long_change(b, n)
-        if keep_inserts:
-            value = F.when(F.is_variant_null(before), _inserted_value(n)).otherwise(value)
+        if keep_inserts or follow_rows:
+            whole = F.is_variant_null(before) | renamed if follow_rows else F.is_variant_null(before)
+            value = F.when(whole, _inserted_value(n)).otherwise(value)
         out.append(F.when(valid, value).cast("bigint").alias(a.column))
-    out.append(F.col("reason"))
-    return fence(env.select(*out))
+    if not follow_rows:
+        return fence(env.select(*out, "reason"))
+    ends = F.coalesce((F.col("reason") == NO_AFTER_IMAGE) & deleted, F.lit(False))
+    removed = F.when(ends | (valid & renamed), jv.scalar_text(old))
+    return fence(env.select(*out, F.when(~ends, F.col("reason")).alias("reason"), removed.alias("removed")))
 
 
 def unwrap(messages: DataFrame) -> DataFrame:
