@@ -76,7 +76,7 @@ def _car_changes(spark: SparkSession, folder: str) -> DataFrame:
     rows = env.where(valid).select(
         "topic", "kafka_partition", "kafka_offset", F.col("kafka_ts").alias("ts"),
         jv.json_integer(jv.field(after, "id")).alias("upstream_id"),
-        jv.lenient_text(a_name, jv.json_type(a_name)).alias("after_name"),
+        jv.lenient_text(a_name, jv.json_type(a_name), jv.number_text(F.col("value"), "payload", "after", "name")).alias("after_name"),
         F.when(jv.json_type(b_name) == "string", jv.scalar_text(b_name)).alias("before_str"),
         F.when(jv.json_type(a_name) == "string", jv.scalar_text(a_name)).alias("after_str"),
     )

@@ -24,7 +24,7 @@ from patchwork.sources.topics import (
     read_table,
     stream_table,
 )
-from patchwork.streaming import ingest, live_metrics, profile_job, store, windows
+from patchwork.streaming import ingest, lifecycle, live_metrics, profile_job, store, windows
 from patchwork.streaming import profile_stream as stateful
 from patchwork.streaming import logs as log_streams
 from patchwork.streaming.publish import publish_keyed, with_ordinals
@@ -67,6 +67,17 @@ def car_profile_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return profile_job.profile_table(spark, stored_profiles(spark, folder), out)
 
 
+def profile_lifecycle_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """The stored profile table after both feeds, following upstream rows: inserted values are
+    kept, profiles of renamed rows move and those of deleted rows go. Running it again with
+    the same `run` folder resumes where it stopped."""
+    run = run or new_run_dir(spark, "profile-lifecycle")
+    _run(lifecycle.start_lifecycle(
+        direct_message_stream(spark, folder), change_message_stream(spark, folder), f"{run}/out", f"{run}/checkpoint"
+    ))
+    return lifecycle.profile_table(spark, stored_profiles(spark, folder), f"{run}/out")
+
+
 def change_notification_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The notifications the streaming job published, one folder per batch."""
     return profile_job.notification_table(spark, run_profile_job(spark, folder))
@@ -189,3 +200,11 @@ def live_metric_export(spark: SparkSession, folder: str) -> DataFrame:
     return events.unionByName(durations).unionByName(
         live_metrics.read_metrics(spark, f"{run}/out/histograms", "latency_histogram")
     )
+
+
+def live_metric_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per task and second of its clock, the event counter and the latency quantiles as
+    monitoring would have scraped them."""
+    run = new_run_dir(spark, "metric-timeline")
+    _run(live_metrics.start_timeline(stream_table(spark, folder, "stage_timings"), f"{run}/out", f"{run}/checkpoint"))
+    return live_metrics.timeline(spark, f"{run}/out")

@@ -258,7 +258,7 @@ def cdc_deleted_rows(spark: SparkSession, folder: str) -> DataFrame:
         env.where(is_delete).select(
             "kafka_partition", "kafka_offset", "kafka_ts",
             jv.json_integer(jv.field(before, "id")).alias("upstream_id"),
-            jv.lenient_text(name, jv.json_type(name)).alias("name"),
+            jv.lenient_text(name, jv.json_type(name), jv.number_text(F.col("value"), "payload", "before", "name")).alias("name"),
         )
     ).where(F.col("upstream_id").isNotNull())
     rows = rows.distinct()

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from patchwork.operators import metrics as mx
 from patchwork.sources.files import read_parquet_or_empty
+from patchwork.streaming.levels import read_batches, write_batch
 
 METRIC_SCHEMA = "metric string, field string, value double"
 SAMPLE_SCHEMA = "task_index int, sample_id bigint, reached_ns bigint, duration_ns bigint"
@@ -66,3 +67,29 @@ def start_latency_metrics(timings: DataFrame, out_dir: str, checkpoint: str) ->
     """Measure what `timings`, a stream of stage timings, holds now, then stop."""
     writer = timings.writeStream.foreachBatch(LatencyWriter(out_dir)).option("checkpointLocation", checkpoint)
     return writer.queryName("latency_histogram").trigger(availableNow=True).start()
+
+
+def start_timeline(timings: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """As `start_latency_metrics`, with each task's records counted too, and every record kept
+    for `timeline`, which late ones correct."""
+    live = LatencyWriter(out_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            live(batch, batch_id)
+            counts = batch.groupBy("task_index").agg(F.count("*").alias("records"))
+            write_metrics(counts, F.concat(F.lit("events.task-"), F.col("task_index")), f"{out_dir}/events", batch_id)
+            duration = (F.col("reached_ns") - F.col("decoded_ns")).alias("duration_ns")
+            records = batch.select("task_index", "sample_id", "reached_ns", duration).distinct()
+            write_batch(records, f"{out_dir}/records", batch_id, DataFrame.distinct)
+        finally:
+            batch.unpersist()
+
+    writer = timings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.queryName("metric_timeline").trigger(availableNow=True).start()
+
+
+def timeline(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The metrics at every second in which records arrived, over all batches so far."""
+    return mx.metric_timeline(read_batches(spark, f"{out_dir}/records", SAMPLE_SCHEMA).distinct())

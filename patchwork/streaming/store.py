@@ -2,8 +2,9 @@
 
 Every micro-batch folds its own patches to one row per key, holding for each
 attribute its last non-null value (`c`) and that value's patch order (`c_ord`), and
-overwrites its own `batch=<id>` folder. A write costs the size of the batch, not of
-the table. Reading folds all rows again by `c_ord`, so repeated, late or re-run
+overwrites its own folder. A write costs the size of the batch, not of the table, and now
+and then a fold of earlier batches into one, so a reader opens few folders. Reading folds
+all rows again by `c_ord`, so repeated, late or re-run
 batches give the same profiles. Compaction is the same fold, over the stored table too,
 written as a new version of a table in the same row format, so more batches can follow it.
 """
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from patchwork.operators import profiles as prof
 from patchwork.operators.profiles import ORDER_TYPE
-from patchwork.sources.files import path_exists
 from patchwork.sources.tables import read_current, write_version
 from patchwork.spec import CAR, ProfileSpec
+from patchwork.streaming import levels
 
 
 def store_schema(spec: ProfileSpec = CAR) -> str:
@@ -46,24 +47,17 @@ def refold(rows: DataFrame, spec: ProfileSpec = CAR) -> DataFrame:
 
 
 def write_batch(patches: DataFrame, store_dir: str, batch_id: int, spec: ProfileSpec = CAR) -> None:
-    """Fold one micro-batch of patches and write it as `batch=<id>`, replacing any
-    earlier attempt of the same batch."""
+    """Fold one micro-batch of patches and write it, replacing any earlier attempt of the
+    same batch."""
     folded = fold_for_store(prof.with_order(patches), spec)
-    folded.write.mode("overwrite").parquet(f"{store_dir}/batch={batch_id}")
+    levels.write_batch(folded, store_dir, batch_id, lambda rows: refold(rows, spec))
 
 
 def read_store_rows(spark: SparkSession, *locations: str, spec: ProfileSpec = CAR) -> DataFrame:
-    """Store rows of every batch folder under the given locations."""
-    columns = [c.split()[0] for c in store_schema(spec).split(", ")]
-    frames = [
-        spark.read.schema(store_schema(spec)).option("basePath", loc).parquet(loc).select(*columns)
-        for loc in locations if path_exists(spark, loc)
-    ]
-    if not frames:
-        return spark.createDataFrame([], store_schema(spec))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    """Store rows of all batches under the given locations."""
+    out = spark.createDataFrame([], store_schema(spec))
+    for location in locations:
+        out = out.unionByName(levels.read_batches(spark, location, store_schema(spec)))
     return out
 
 
