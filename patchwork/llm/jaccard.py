@@ -17,6 +17,7 @@ N-grams and sets are known by 64-bit hashes. Equal sets are linked as one.
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil, exp, factorial
 
 import numpy as np
@@ -194,11 +195,14 @@ def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
+def _flipped(one: str, other: str) -> Column:
+    """Bits in which two parities differ. Columns are named by what comes before `parity`."""
+    return sum((F.bit_count(F.col(f"{one}parity")[i].bitwiseXOR(F.col(f"{other}parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+
+
 def _may_link(one: str, other: str, percent: int) -> Column:
-    """Whether the parities of two sets allow them to be similar enough. Columns are named by
-    what comes before `size` and `parity`."""
-    flipped = [F.bit_count(F.col(f"{one}parity")[i].bitwiseXOR(F.col(f"{other}parity")[i])) for i in range(PARITY_WORDS)]
-    return sum(flipped, F.lit(0)) * (100 + percent) <= (F.col(f"{one}size") + F.col(f"{other}size")) * (100 - percent)
+    """Whether the parities of two sets allow them to be similar enough."""
+    return _flipped(one, other) * (100 + percent) <= (F.col(f"{one}size") + F.col(f"{other}size")) * (100 - percent)
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
@@ -213,44 +217,51 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, perc
     return materialize(compared.select("src", "dst").distinct())
 
 
-def _crossing(shared: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Index rows, with their component, of entries whose sets are not all in one."""
-    if links is None:
-        return shared.withColumn("component", F.col("set"))
-    found = connected_components(links).withColumnRenamed("node", "set")
-    entry = Window.partitionBy("entry")
-    rows = shared.drop("component").join(found, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    rows = rows.withColumn("lo", F.min("component").over(entry)).withColumn("hi", F.max("component").over(entry))
-    return materialize(rows.where("lo != hi").drop("lo", "hi"))
+def _thinned(shared: DataFrame, linked) -> tuple[DataFrame, list[DataFrame]]:
+    """Index rows of entries whose sets are not known to be connected, with `label`: sets that
+    share one are. While entries are crowded, every set is compared with one other, the member
+    picked from most of its entries, and takes over its label if they are linked."""
+    entry, links = Window.partitionBy("entry"), []
+    rows = materialize(shared.withColumn("label", F.col("set")))
+    while True:
+        members = rows.groupBy("entry").agg(F.count("*").alias("n"), F.count_if("asks").alias("asking"))
+        total, pairs = members.agg(F.sum("n"), F.sum(F.col("n") * F.col("asking"))).first()
+        if not total or pairs <= CROWDED * total:
+            return rows, links
+        picked = F.min_by(F.struct("set", "label"), F.xxhash64("set", F.lit(len(links)))).over(entry)
+        offers = rows.withColumn("picked", picked).where("picked.label != label").groupBy("set", "picked").count()
+        offers = materialize(offers.groupBy(F.col("set").alias("src")).agg(F.max_by("picked", F.struct("count", "picked")).alias("picked")))
+        links.append(linked(offers.select("src", F.col("picked.set").alias("dst"))))
+        moves = links[-1].join(offers, "src").select(F.col("src").alias("set"), F.col("picked.label").alias("moved"))
+        rows = rows.join(moves, "set", "left").withColumn("label", F.coalesce("moved", "label")).drop("moved")
+        rows = rows.withColumn("lo", F.min("label").over(entry)).withColumn("hi", F.max("label").over(entry))
+        rows = materialize(rows.where("lo != hi").drop("lo", "hi"))
+        if links[-1].count() * 4 < offers.count():
+            return rows, links
 
 
 def _links(shared: DataFrame, sets: DataFrame, percent: int, linked) -> DataFrame:
     """Links that connect all sets which are similar enough, directly or over others. `linked`
     keeps those of given pairs."""
-    shared = _crossing(materialize(shared), None)
-    links, turn = None, 0
-    while True:
-        members = shared.groupBy("entry").agg(F.count("*").alias("n"), F.count_if("asks").alias("asking"))
-        rows, pairs = members.agg(F.sum("n"), F.sum(F.col("n") * F.col("asking"))).first()
-        if not rows or pairs <= CROWDED * rows:
-            break
-        # Compare every set with one other, the member picked from most of its entries.
-        entry, turn = Window.partitionBy("entry"), turn + 1
-        picked = F.min_by(F.struct("set", "component"), F.xxhash64("set", F.lit(turn))).over(entry)
-        offers = shared.withColumn("picked", picked).where("picked.component != component").groupBy("set", "picked.set").count()
-        offers = offers.toDF("src", "dst", "n").groupBy("src").agg(F.max_by("dst", F.struct("n", "dst")).alias("dst"))
-        offers = materialize(offers)
-        new = linked(offers)
-        links = new if links is None else links.unionByName(new)
-        shared = _crossing(shared, links)
-        if new.count() * CROWDED < offers.count():
-            break
+    shared, links = _thinned(shared, linked)
     known = shared.join(sets.select("set", "size", "parity"), "set")
     a, b = (known.select("entry", *[F.col(c).alias(f"{side}_{c}") for c in known.columns if c != "entry"]) for side in "ab")
-    apart = "a_set < b_set AND a_component != b_component AND (a_whole OR b_whole) AND (a_asks OR b_asks)"
-    pairs = a.join(b, (a["entry"] == b["entry"]) & F.expr(apart) & _may_link("a_", "b_", percent))
-    rest = linked(pairs.select(F.col("a_set").alias("src"), F.col("b_set").alias("dst")).distinct())
-    return rest if links is None else links.unionByName(rest)
+    apart = "a_set < b_set AND a_label != b_label AND (a_whole OR b_whole) AND (a_asks OR b_asks)"
+    near = a.join(b, (a["entry"] == b["entry"]) & F.expr(apart) & _may_link("a_", "b_", percent))
+    # The closest partner first, one that is linked already if there is any: that leaves few
+    # pairs in different components.
+    ends = [F.struct(F.col(f"{x}_set").alias("src"), F.col(f"{y}_set").alias("dst"), (F.col(f"{y}_set") != F.col(f"{y}_label")).alias("joined"))
+            for x, y in ("ab", "ba")]
+    near = materialize(near.select(F.explode(F.array(*ends)).alias("e"), (-_flipped("a_", "b_")).alias("likeness")).select("e.*", "likeness").distinct())
+    closest = near.groupBy("src").agg(F.max_by("dst", F.struct("joined", "likeness", "dst")).alias("dst"))
+    links.append(linked(closest))
+    links = reduce(DataFrame.unionByName, links)
+    component = connected_components(links)
+    rest = near.where("src < dst").select("src", "dst")
+    for side in ("src", "dst"):
+        rest = rest.join(component.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in")), side, "left")
+    rest = rest.where(F.coalesce("src_in", "src") != F.coalesce("dst_in", "dst")).select("src", "dst")
+    return links.unionByName(linked(rest))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
