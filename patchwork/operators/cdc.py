@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from patchwork.functions import json_values as jv
 from patchwork.operators.decode import MALFORMED_JSON, MISSING_KEY, NULL_MESSAGE, fence
+from patchwork.operators.ordered import in_chunks, last_non_null_before, next_values_after, running_sum
 from patchwork.session import prepare
 from patchwork.spec import CAR, ProfileSpec
 
@@ -154,7 +155,7 @@ def route_tables(messages: DataFrame, tables) -> DataFrame:
 
 def row_states(messages: DataFrame, attributes=("horsepower", "cylinders", "weight")) -> DataFrame:
     """What each change record makes of its upstream row: `upstream_id`, `deleted`, `name`,
-    the attributes, and the record's offset and partition.
+    the attributes, the record's offset and partition, and `ts_ms`, when it was made upstream.
 
     An after-image sets the whole row; a before-image with a JSON null after it deletes
     the row. Other records, and images without an integer id, give nothing. Values of
@@ -164,11 +165,13 @@ def row_states(messages: DataFrame, attributes=("horsepower", "cylinders", "weig
     deleted = (image_kind(after) == "null") & (image_kind(before) == "object")
     image = F.when(image_kind(after) == "object", after).when(deleted, before)
     name = jv.field(F.col("_image"), "name")
-    rows = fence(env.select("kafka_offset", "kafka_partition", deleted.alias("deleted"), image.alias("_image")))
+    made = jv.field(F.col("_p")["source"], "ts_ms").alias("_made")
+    rows = fence(env.select("kafka_offset", "kafka_partition", deleted.alias("deleted"), image.alias("_image"), made))
     states = rows.select(
         jv.json_integer(jv.field(F.col("_image"), "id")).alias("upstream_id"), "deleted",
         F.when(jv.json_type(name) == "string", jv.scalar_text(name)).alias("name"),
         *[jv.json_integer(jv.field(F.col("_image"), a)).alias(a) for a in attributes], "kafka_offset", "kafka_partition",
+        jv.json_integer(F.col("_made")).alias("ts_ms"),
     )
     return fence(states).where(F.col("upstream_id").isNotNull())
 
@@ -181,4 +184,24 @@ def latest_states(states: DataFrame) -> DataFrame:
 
 def live_rows(states: DataFrame) -> DataFrame:
     """The upstream table that the given states add up to: deleted rows are gone."""
-    return latest_states(states).where(~F.col("deleted")).drop("deleted", "kafka_offset", "kafka_partition")
+    return latest_states(states).where(~F.col("deleted")).drop("deleted", "kafka_offset", "kafka_partition", "ts_ms")
+
+
+def row_versions(states: DataFrame, attributes=("name", "horsepower", "cylinders", "weight")) -> DataFrame:
+    """Every version of each upstream row, numbered from 1, with the times it held and whether
+    it is `current`, was `replaced` or `deleted`. Records that change nothing open no version;
+    a row that returns after a delete does. A row with any number of records is cut into
+    ranges that are scanned on their own."""
+    key, last = ["upstream_id"], F.struct("deleted", *attributes)
+    rows = states.distinct().select(*key, F.struct("kafka_offset", "kafka_partition").alias("place"), last.alias("row"), "ts_ms")
+    rows = last_non_null_before(in_chunks(rows, key, "place"), key, "place", "_chunk", ["row"])
+    gone, was_gone = F.col("row.deleted"), F.coalesce("row_before.deleted", F.lit(True))
+    opens = ~gone & (was_gone | ~F.col("row").eqNullSafe(F.col("row_before")))
+    turns = rows.where(opens | (gone & ~was_gone)).drop("row_before").withColumn("opens", (~gone).cast("int"))
+    turns = running_sum(turns, key, "place", "_chunk", "opens", "version").withColumn("turn", F.struct("ts_ms", "opens"))
+    turns = next_values_after(turns, key, "place", "_chunk", ["turn"])
+    state = F.when(F.col("turn_next").isNull(), "current").when(F.col("turn_next.opens") == 1, "replaced").otherwise("deleted")
+    return turns.where("opens = 1").select(
+        *key, "version", *[F.col(f"row.{a}").alias(a) for a in attributes], F.col("ts_ms").alias("valid_from_ms"),
+        F.col("turn_next.ts_ms").alias("valid_to_ms"), state.alias("state"),
+    )

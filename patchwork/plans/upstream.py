@@ -9,7 +9,7 @@ from patchwork.operators.cdc import live_rows, row_states
 from patchwork.plans.profiles import profiles_after_stream
 from patchwork.session import new_run_dir
 from patchwork.sources.topics import change_message_stream, change_messages
-from patchwork.streaming.replica import replica_table, start_replica
+from patchwork.streaming.replica import history_table, replica_table, start_history, start_replica
 
 
 def upstream_table_replica(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
@@ -20,6 +20,14 @@ def upstream_table_replica(spark: SparkSession, folder: str, run: str | None = N
     return replica_table(spark, f"{run}/out")
 
 
+def upstream_table_history(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Stream the car change records into a history of the upstream table, a row per version.
+    Running it again with the same `run` folder resumes where it stopped."""
+    run = run or new_run_dir(spark, "upstream-history")
+    start_history(change_message_stream(spark, folder), f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return history_table(spark, f"{run}/out")
+
+
 def profile_upstream_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Upstream rows whose profile, the one of exactly their name, is missing or holds other
     values. Nulls equal each other and nothing else."""
