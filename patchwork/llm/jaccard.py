@@ -40,6 +40,8 @@ OWN, WHOLE, OPTIONAL, BITS = 1, 2, 4, 3
 PARITY_WORDS = 8
 # Entries with more sets than this on average are thinned before pairs are formed.
 CROWDED = 16
+# That goes on while at least one in this many comparisons finds a link.
+WORTHWHILE = 256
 # Comparing two sets costs about as much as this many index rows.
 MEETING = 8
 # Ids of texts to read again are broadcast up to this number, 8 bytes each.
@@ -236,7 +238,7 @@ def _thinned(shared: DataFrame, linked) -> tuple[DataFrame, list[DataFrame]]:
         rows = rows.join(moves, "set", "left").withColumn("label", F.coalesce("moved", "label")).drop("moved")
         rows = rows.withColumn("lo", F.min("label").over(entry)).withColumn("hi", F.max("label").over(entry))
         rows = materialize(rows.where("lo != hi").drop("lo", "hi"))
-        if links[-1].count() * 4 < offers.count():
+        if links[-1].count() * WORTHWHILE < offers.count():
             return rows, links
 
 
