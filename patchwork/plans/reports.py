@@ -13,6 +13,7 @@ from patchwork.functions.timeparts import utc_date, utc_hour
 from patchwork.operators import profiles as prof
 from patchwork.operators.cdc import with_envelope
 from patchwork.operators.decode import fence
+from patchwork.operators.inventory import field_inventory
 from patchwork.operators.ordered import running_max_before
 from patchwork.operators.quality import coercion_audit
 from patchwork.plans.feeds import patches_with_copies
@@ -308,3 +309,9 @@ SELECT topic, kafka_partition, count(*) AS messages, count(*) FILTER (WHERE prev
        coalesce(max(CASE WHEN prev_max > kafka_ts THEN epoch_us(prev_max) - epoch_us(kafka_ts) END), 0) AS max_lag_us
 FROM s GROUP BY topic, kafka_partition
 """
+
+
+def topic_schema_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field and type that the messages of each topic carry, with the number of messages
+    and since when, so that a producer's change shows before it breaks a decoder."""
+    return field_inventory(direct_messages(spark, folder).unionByName(change_messages(spark, folder, topics=None)))
