@@ -162,62 +162,61 @@ def _versions_active_at(versions: DataFrame, reads: DataFrame) -> DataFrame:
     return inside.unionByName(edge).groupBy("request_id").agg(F.sum("n").alias("dyn_rows"), F.min("min_value").alias("dyn_min"))
 
 
-def customer_api_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer every read request against the table as it stood when it arrived.
-
-    A read sees exactly the saves ordered before it (time, then request id). Ids that
-    are never saved are static and answered by aggregates joined on the key; only
-    saved ids are replayed as versions with start and end orders.
-    """
-    table = customers(spark, folder)
-    reqs = requests(spark, folder)
-    saved = materialize(saves(spark, folder))
-    saved_ids = saved.select("customer_id").distinct()
-    static = table.join(saved_ids, "customer_id", "left_anti")
-
-    # By id: the row exists if it was stored or saved before the read.
-    id_info = (
-        table.select("customer_id", F.lit(True).alias("stored"), F.lit(None).cast("struct<at:timestamp,rid:bigint>").alias("first"))
-        .unionByName(saved.select("customer_id", F.lit(False).alias("stored"), F.struct(F.col("requested_at").alias("at"), F.col("request_id").alias("rid")).alias("first")))
-        .groupBy("customer_id")
-        .agg(F.max("stored").alias("stored"), F.min("first").alias("first"))
+def _id_info(table: DataFrame, saved: DataFrame) -> DataFrame:
+    """Per id: whether it was `stored` before all requests, and its `first` save."""
+    never = F.lit(None).cast("struct<at:timestamp,rid:bigint>")
+    save = F.struct(F.col("requested_at").alias("at"), F.col("request_id").alias("rid"))
+    rows = table.select("customer_id", F.lit(True).alias("stored"), never.alias("first")).unionByName(
+        saved.select("customer_id", F.lit(False).alias("stored"), save.alias("first"))
     )
-    by_id = reqs.where(F.col("route") == BY_ID).join(id_info, "customer_id", "left")
-    seen = F.coalesce(F.col("stored"), F.lit(False)) | (
-        F.col("first").isNotNull()
-        & ((F.col("first.at") < F.col("requested_at")) | ((F.col("first.at") == F.col("requested_at")) & (F.col("first.rid") < F.col("request_id"))))
+    return rows.groupBy("customer_id").agg(F.max("stored").alias("stored"), F.min("first").alias("first"))
+
+
+def answers_by_id(table: DataFrame, saved: DataFrame, reqs: DataFrame) -> DataFrame:
+    """Reads by id: the row exists if it was stored or saved before the read."""
+    by_id = reqs.where(F.col("route") == BY_ID).join(_id_info(table, saved), "customer_id", "left")
+    before = (F.col("first.at") < F.col("requested_at")) | (
+        (F.col("first.at") == F.col("requested_at")) & (F.col("first.rid") < F.col("request_id"))
     )
-    by_id = by_id.select(
+    seen = F.coalesce(F.col("stored"), F.lit(False)) | (F.col("first").isNotNull() & before)
+    return by_id.select(
         "request_id", "route", F.when(seen, 1).otherwise(0).cast("bigint").alias("rows_returned"),
         F.when(seen, F.col("customer_id")).alias("min_customer_id"),
     )
 
-    # By name: static ids by aggregate, saved ids' versions by interval stabbing.
+
+def answers_by_name(table: DataFrame, saved: DataFrame, reqs: DataFrame) -> DataFrame:
+    """Reads by name: ids that are never saved are answered by an aggregate joined on the
+    name, versions of saved ones by interval stabbing."""
+    static = table.join(saved.select("customer_id").distinct(), "customer_id", "left_anti")
     static_by_name = static.where(F.col("customer_name").isNotNull()).groupBy("customer_name").agg(
         F.count("*").alias("static_rows"), F.min("customer_id").alias("static_min")
     )
     name_reqs = reqs.where(F.col("route") == BY_NAME).select("request_id", "route", "requested_at", "customer_name")
     dynamic = _versions_active_at(_versions(table, saved).where(F.col("customer_name").isNotNull()), name_reqs)
-    by_name = (
-        name_reqs.join(dynamic, "request_id", "left")
-        .join(static_by_name, "customer_name", "left")
-        .select(
-            "request_id", "route",
-            (F.coalesce("static_rows", F.lit(0)) + F.coalesce("dyn_rows", F.lit(0))).cast("bigint").alias("rows_returned"),
-            F.least("static_min", "dyn_min").alias("min_customer_id"),
-        )
+    return name_reqs.join(dynamic, "request_id", "left").join(static_by_name, "customer_name", "left").select(
+        "request_id", "route",
+        (F.coalesce("static_rows", F.lit(0)) + F.coalesce("dyn_rows", F.lit(0))).cast("bigint").alias("rows_returned"),
+        F.least("static_min", "dyn_min").alias("min_customer_id"),
     )
 
-    # Whole-table reads: stored rows plus ids first created by a save before the read.
+
+def answers_of_lists(table: DataFrame, saved: DataFrame, reqs: DataFrame) -> DataFrame:
+    """Whole-table reads: stored rows plus ids first created by a save before the read."""
     stored_n = table.agg(F.count("*").alias("n"), F.min("customer_id").alias("m"))
-    created = id_info.where(~F.col("stored")).select("customer_id", F.col("first.at").alias("at"), F.col("first.rid").alias("rid"))
+    created = _id_info(table, saved).where(~F.col("stored")).select("customer_id", F.col("first.at").alias("at"), F.col("first.rid").alias("rid"))
     lists = reqs.where(F.col("route").isin(LIST, GRAPHQL_LIST)).select("request_id", "route", F.col("requested_at").alias("at"), F.col("request_id").alias("rid"))
-    counted = _created_before(created, lists)
-    by_list = counted.crossJoin(F.broadcast(stored_n)).select(
+    return _created_before(created, lists).crossJoin(F.broadcast(stored_n)).select(
         "request_id", "route", (F.col("n") + F.col("created")).cast("bigint").alias("rows_returned"),
         F.least("m", "created_min").alias("min_customer_id"),
     )
-    return by_id.unionByName(by_name).unionByName(by_list)
+
+
+def customer_api_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every read request against the table as it stood when it arrived. A read sees
+    exactly the saves ordered before it (time, then request id)."""
+    log = customers(spark, folder), materialize(saves(spark, folder)), requests(spark, folder)
+    return answers_by_id(*log).unionByName(answers_by_name(*log)).unionByName(answers_of_lists(*log))
 
 
 def _created_before(created: DataFrame, reads: DataFrame) -> DataFrame:
@@ -240,22 +239,26 @@ def _created_before(created: DataFrame, reads: DataFrame) -> DataFrame:
     )
 
 
-def customer_single_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer each by-name request with the one customer that had the name when it arrived:
-    `found`, `empty`, or `error` where several did, which returns none of them."""
-    asked = requests(spark, folder).where(F.col("route") == BY_NAME).select("request_id", "customer_name")
-    answers = customer_api_replay(spark, folder).where(F.col("route") == BY_NAME).join(asked, "request_id")
+def single_lookups(table: DataFrame, saved: DataFrame, reqs: DataFrame) -> DataFrame:
+    """Each read by name with its `outcome`: `found`, `empty`, or `error` where several
+    customers had the name; only the first returns one."""
+    asked = reqs.where(F.col("route") == BY_NAME).select("request_id", "customer_name")
     found = F.col("rows_returned") == 1
-    return answers.select(
+    return answers_by_name(table, saved, reqs).join(asked, "request_id").select(
         "request_id", F.when(found, "found").when(F.col("rows_returned") == 0, "empty").otherwise("error").alias("outcome"),
         F.when(found, F.col("min_customer_id")).alias("customer_id"), F.when(found, F.col("customer_name")).alias("customer_name"),
     )
 
 
+def customer_single_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer each by-name request with the one customer that had the name when it arrived."""
+    return single_lookups(customers(spark, folder), materialize(saves(spark, folder)), requests(spark, folder))
+
+
 def customer_lookup_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per lookup route: requests, those that found a row, and those that found several."""
-    replay = customer_api_replay(spark, folder).where(F.col("route").isin(BY_NAME, BY_ID))
-    return replay.groupBy("route").agg(
+    log = customers(spark, folder), materialize(saves(spark, folder)), requests(spark, folder)
+    return answers_by_id(*log).unionByName(answers_by_name(*log)).groupBy("route").agg(
         F.count("*").alias("requests"),
         F.count(F.when(F.col("rows_returned") > 0, 1)).alias("hits"),
         F.count(F.when(F.col("rows_returned") > 1, 1)).alias("multi"),
