@@ -16,7 +16,9 @@ from patchwork.operators.decode import fence
 from patchwork.operators.inventory import field_inventory
 from patchwork.operators.ordered import running_max_before
 from patchwork.operators.quality import coercion_audit
+from patchwork.operators.segments import segment
 from patchwork.plans.feeds import patches_with_copies
+from patchwork.plans.ingest import wide_profiles
 from patchwork.plans.profiles import (
     all_patches,
     change_notification_feed,
@@ -25,7 +27,7 @@ from patchwork.plans.profiles import (
     stored_profiles,
 )
 from patchwork.sources.topics import CARS_CHANGE_TOPIC, DIRECT_TOPIC, change_messages, direct_messages, read_table
-from patchwork.spec import CAR
+from patchwork.spec import CAR, CAR_WIDE
 
 # Offsets per chunk when scanning a partition in offset order.
 OFFSET_CHUNK = 1 << 16
@@ -315,3 +317,9 @@ def topic_schema_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every field and type that the messages of each topic carry, with the number of messages
     and since when, so that a producer's change shows before it breaks a decoder."""
     return field_inventory(direct_messages(spark, folder).unionByName(change_messages(spark, folder, topics=None)))
+
+
+def profile_segments(spark: SparkSession, folder: str, segments: int = 8) -> DataFrame:
+    """Car profiles grouped by their numeric attributes into segments of similar cars."""
+    numbers = [a.column for a in CAR_WIDE.attributes if a.kind != "text"]
+    return segment(wide_profiles(spark, folder).select("name", *numbers), numbers, segments).select("name", "segment")
