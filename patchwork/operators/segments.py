@@ -31,14 +31,20 @@ def standardized(frame: DataFrame, columns: list[str]) -> Column:
     return F.array(*map(coordinate, columns))
 
 
-def _distance(position: Column, centre: tuple[float, ...]) -> Column:
+def _centres(centres: Centres) -> Column:
+    """The centres as one constant, so that all rounds share their generated code."""
+    return F.array(*[F.array(*map(F.lit, c)) for c in centres])
+
+
+def _distance(position: Column, centre: Column) -> Column:
     """Square of the straight-line distance."""
-    return sum(((position[i] - F.lit(x)) * (position[i] - F.lit(x)) for i, x in enumerate(centre)), F.lit(0.0))
+    return F.aggregate(F.zip_with(position, centre, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda a, b: a + b)
 
 
 def _nearest(position: Column, centres: Centres) -> Column:
     """Distance and number, from 1, of the nearest centre."""
-    return F.array_min(F.array(*[F.struct(_distance(position, c).alias("distance"), F.lit(n).alias("segment")) for n, c in enumerate(centres, 1)]))
+    return F.array_min(F.transform(
+        _centres(centres), lambda c, i: F.struct(_distance(position, c).alias("distance"), (i + 1).alias("segment"))))
 
 
 def _draw(rows: DataFrame, centres: Centres) -> tuple[float, ...] | None:
@@ -51,7 +57,7 @@ def _draw(rows: DataFrame, centres: Centres) -> tuple[float, ...] | None:
     return None if best is None else tuple(best)
 
 
-def segment(frame: DataFrame, columns: list[str], k: int, misplaced: float = 0.001) -> DataFrame:
+def segment(frame: DataFrame, columns: list[str], k: int, misplaced: float = 0.005) -> DataFrame:
     """`frame` with a `segment` from 1 to `k` per row, or to the number of distinct positions
     if those are fewer; none is empty. Ends when at most a share `misplaced` of the rows lies
     nearer to the mean of another segment than to that of its own."""
@@ -67,7 +73,7 @@ def segment(frame: DataFrame, columns: list[str], k: int, misplaced: float = 0.0
         near = _nearest(position, centres)
         wrong = F.lit(True)
         if before is not None:
-            own = F.element_at(F.array(*[_distance(position, c) for c in centres]), _nearest(position, before)["segment"])
+            own = _distance(position, F.element_at(_centres(centres), _nearest(position, before)["segment"]))
             wrong = own > near["distance"] * (1 + 1e-9)
         means = rows.groupBy(near["segment"].alias("segment")).agg(
             F.count("*").alias("n"), F.count(F.when(wrong, 1)).alias("wrong"), *[F.avg(position[i]).alias(f"x{i}") for i in range(size)]
