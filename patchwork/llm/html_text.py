@@ -5,7 +5,9 @@ the more so the more often it stands outside the main text of labelled pages. On
 finds the run with the largest sum. Menus, headers and other elements that are never main
 text do not count. Forms and parts whose names speak of something else (adverts, reader
 comments and so on) are scored on their own, at less than their sum: one of them is the main
-text only where it outdoes what stands around it, as a form or layout around the page does.
+text only where it stands around the page, as a form or layout may. That is so if nothing but
+stray words is left outside of it, or if it alone holds a main heading. Long comments
+therefore never replace a short article.
 """
 
 from __future__ import annotations
@@ -47,6 +49,8 @@ PAGE_TAGS = {"html", "body", "main"}
 # Bounds of a tag's cost in words. At the upper one, a list item or link of a few words still
 # counts for the text, and one of a single word against it.
 LEAST_COST, MOST_COST = 0.001, 0.75
+# Words outside of a part that are no text of their own, such as a link to skip the menu.
+STRAY_WORDS = 3
 
 
 def standing(tag: str, attributes: str) -> float:
@@ -72,27 +76,33 @@ class Part:
         self.pieces: list[tuple[str, str]] = []
         self.total = self.lowest = self.best = self.tags = 0.0
         self.low = self.start = self.end = 0
-        self.inner: tuple[float, list[tuple[str, str]]] = (0.0, [])
+        self.headed = False
+        self.inner: tuple[float, list[tuple[str, str]], bool] = (0.0, [], False)
 
     def add(self, tag: str, text: str, cost: float) -> None:
         self.tags += cost
         self.total -= cost
         if self.total < self.lowest:
             self.lowest, self.low = self.total, len(self.pieces)
+        self.headed |= tag == "h1" and bool(text.strip())
         self.pieces.append((tag, text))
         self.total += len(text.split())
         if self.total - self.lowest > self.best:
             self.best, self.start, self.end = self.total - self.lowest, self.low, len(self.pieces)
 
-    def main(self) -> tuple[float, list[tuple[str, str]]]:
-        """Score and pieces of the best run, here or in an element within."""
-        return self.inner if self.inner[0] > self.best else (self.best, self.pieces[self.start : self.end])
+    def main(self) -> tuple[float, list[tuple[str, str]], bool]:
+        """Score and pieces of the best run, here or in an element that stands around the page,
+        and whether there is a main heading."""
+        score, _, headed = self.inner
+        if score > self.best and (self.best < STRAY_WORDS or (headed and not self.headed)):
+            return self.inner
+        return self.best, self.pieces[self.start : self.end], self.headed
 
     def close(self, part: Part) -> None:
         """Take in an element that ends: its tags part the text around it."""
-        score, pieces = part.main()
+        score, pieces, headed = part.main()
         if score * part.share > self.inner[0]:
-            self.inner = score * part.share, pieces
+            self.inner = score * part.share, pieces, headed
         self.add("/" + part.tag, "", part.tags)
 
 

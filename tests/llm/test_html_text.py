@@ -42,6 +42,17 @@ def test_names_and_forms_around_the_article_keep_it(wrapper, cost):
     assert extract(AROUND.format(wrapper.format(article + comments)), cost) == TEXT
 
 
+@pytest.mark.parametrize("around", [
+    "<div id='comments'>{}</div>", "<section class='replies'>{}</section>", "<div class='sidebar'>{}</div>", "<form>{}</form>",
+])
+@pytest.mark.parametrize("block", ["<p>I liked this very much and say so</p>", "<div class=comment><p>I liked this very much</p></div>"])
+@pytest.mark.parametrize("count", [30, 100, 1000])
+def test_a_short_article_outlasts_long_comments_and_sidebars(around, block, count, cost):
+    for article in (ARTICLE, ARTICLE.replace("article", "div").replace("h1", "h2")):
+        assert extract(AROUND.format(article + around.format(block * count)), cost) == TEXT
+        assert extract(AROUND.format(around.format(block * count) + article), cost) == TEXT
+
+
 def test_costly_tags_part_the_text_from_link_lists(cost):
     links = "<table>" + "<tr><td><a href=x>go</a></td></tr>" * 30 + "</table>"
     costs = cost | {"td": 3.0, "tr": 3.0, "a": 2.0}
