@@ -4,6 +4,8 @@ A work list starts with the text itself. Each layer is searched for secrets, and
 run of URL or Unicode escapes, Base64 token or compressed block in it is unwrapped and
 put on the list, until nothing new comes out; a layer met before at the same place is not
 searched again. Layers are unwrapped one at a time, so memory does not grow with their number.
+Escapes are resolved level by level; where they are nested deeper than `LEVELS`, all that remain
+are resolved in one pass, so that time does not grow with their depth.
 Each character of a layer knows which characters of the text it came from, so a secret
 is reported where it stands in the text, however deep it was wrapped.
 """
@@ -45,14 +47,19 @@ UTF16 = re.compile(rb"[\x01-\x7f](?:\x00[\x01-\x7f]){7,}")
 NO_SPACES = bytes(255 if b in (0x85, 0xA0) else b for b in range(256))
 # Compressed data is unpacked in steps of so many bytes, each a layer of its own.
 STEP = 1 << 20
+# Levels of escapes within each other that are searched one by one.
+LEVELS = 8
+HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
 
 
 class Layer(NamedTuple):
     """`spans[i]`: start and end in the original text of character i. A layer whose
-    characters cannot be told apart there has one span for all."""
+    characters cannot be told apart there has one span for all. `level`: how many levels of
+    escapes in a row were resolved to get it."""
 
     text: str
     spans: list[tuple[int, int]]
+    level: int = 0
 
     def place(self, start: int, end: int) -> tuple[int, int]:
         if len(self.spans) != len(self.text):
@@ -74,7 +81,32 @@ def secrets_in(text: str) -> Iterator[tuple[int, int, int]]:
             yield m.start(), m.end(), 2
 
 
-def _unescape(token: str, spans: list[tuple[int, int]]) -> Layer:
+def _escape_at_end(chars: list[str]) -> int:
+    """Length of the escape that the characters end with, or 0."""
+    for size, mark in ((3, "%"), (4, "\\x"), (6, "\\u")):
+        digits = size - len(mark)
+        if len(chars) >= size and "".join(chars[-size:-digits]) == mark and HEX_DIGITS.issuperset(chars[-digits:]):
+            return size
+    return 0
+
+
+def _unescape_fully(token: str, spans: list[tuple[int, int]], level: int) -> Layer:
+    """All levels of escapes resolved, each as soon as it is complete. Bytes beyond ASCII count
+    as a character each."""
+    chars, where = [], []
+    for c, span in zip(token, spans, strict=True):
+        chars.append(c)
+        where.append(span)
+        while chars[-1] in HEX_DIGITS and (size := _escape_at_end(chars)):
+            code = int("".join(chars[2 - size if size > 3 else -2 :]), 16)
+            whole = (where[-size][0], where[-1][1])
+            del chars[-size:], where[-size:]
+            chars.append("\ufffd" if 0xD800 <= code < 0xE000 else chr(code))
+            where.append(whole)
+    return Layer("".join(chars), where, level)
+
+
+def _unescape(token: str, spans: list[tuple[int, int]], level: int = 1) -> Layer:
     """One level of escapes resolved. Characters that took several bytes share a span."""
     out, at, where = [], 0, []
     for m in ESCAPES.finditer(token):
@@ -89,7 +121,7 @@ def _unescape(token: str, spans: list[tuple[int, int]]) -> Layer:
         out += [token[at : m.start()], got]
         where += spans[at : m.start()] + (each if len(each) == len(got) else [whole] * len(got))
         at = m.end()
-    return Layer("".join([*out, token[at:]]), where + spans[at:])
+    return Layer("".join([*out, token[at:]]), where + spans[at:], level)
 
 
 def _unpack(data: memoryview) -> Generator[bytes, None, int]:
@@ -156,7 +188,7 @@ def _from_base64(lines: list[str], places: list[tuple[int, int]]) -> Iterator[La
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
     """The layers directly inside a layer."""
-    text, spans = layer
+    text, spans, level = layer
 
     def origin(start: int, end: int) -> list[tuple[int, int]]:
         if spans:
@@ -165,7 +197,8 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
 
     if "%" in text or "\\" in text:
         for m in ESCAPED.finditer(text):
-            yield _unescape(m.group(), origin(*m.span()))
+            resolve = _unescape if level < LEVELS else _unescape_fully
+            yield resolve(m.group(), origin(*m.span()), level + 1)
     if LONG_TOKEN.search(text) or spans:
         for m in BASE64.finditer(text):
             lines = list(BASE64_LINE.finditer(text, *m.span()))
