@@ -91,6 +91,37 @@ LICENSES = {
     "zpl-2.1": ("zope", "zope public licen[sc]e( version)?( 2 1)?", "zpl 2 1"),
 }
 
+# Short names as people write them: label, keyword and pattern.
+SHORT_NAMES = (
+    ("agpl-3", "agpl", "(gnu )?(agplv3|agpl v3|agpl( version)? 3)( 0)?( or later)?( licen[sc]e)?"),
+    ("gpl-2", "gpl", "(gnu )?(gplv2|gpl v2|gpl( version)? 2)( 0)?( or later)?( licen[sc]e)?"),
+    ("gpl-3", "gpl", "(gnu )?(gplv3|gpl v3|gpl( version)? 3)( 0)?( or later)?( licen[sc]e)?"),
+    ("lgpl-2.1", "lgpl", "(gnu )?(lgplv2|lgpl v2|lgpl( version)? 2) 1( or later)?( licen[sc]e)?"),
+    ("lgpl-3", "lgpl", "(gnu )?(lgplv3|lgpl v3|lgpl( version)? 3)( 0)?( or later)?( licen[sc]e)?"),
+    ("bsd", "bsd", "(the )?bsd( style)? licen[sc]e"),
+    ("cc-by", "cc@", "cc by [1-4] [05]( international| unported)?( licen[sc]e)?"),
+    ("cc-by-sa", "cc@", "cc by sa [1-4] [05]( international| unported)?( licen[sc]e)?"),
+    ("cc-by-nd", "cc@", "cc by nd [1-4] [05]( international| unported)?( licen[sc]e)?"),
+    ("cc-by-nc", "cc@", "cc by nc [1-4] [05]( international| unported)?( licen[sc]e)?"),
+    ("cc-by-nc-sa", "cc@", "cc by nc sa [1-4] [05]( international| unported)?( licen[sc]e)?"),
+    ("cc-by-nc-nd", "cc@", "cc by nc nd [1-4] [05]( international| unported)?( licen[sc]e)?"),
+)
+
+# Sentences of license texts and notices that only one license has: label, keyword, pattern.
+WORDINGS = (
+    ("mit", "obtaining", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("bsl-1", "obtaining", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "endorse", "neither the names? of \\S+( \\S+){0,20} may be used to endorse or promote products derived from this software"),
+    ("isc", "hereby", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
+    ("gpl-2", "published", "gnu general public licen[sc]e as published by the free software foundation either version 2"),
+    ("gpl-3", "published", "gnu general public licen[sc]e as published by the free software foundation either version 3"),
+    ("lgpl-2.1", "published", "gnu lesser general public licen[sc]e as published by the free software foundation either version 2 1"),
+    ("lgpl-3", "published", "gnu lesser general public licen[sc]e as published by the free software foundation either version 3"),
+)
+
 # Forms in which a license is stated: priority from 1 (named) to 4 (declared), a part of a
 # word that the form holds besides the license, and the pattern.
 UNDER = (
@@ -130,7 +161,9 @@ def rules() -> list[dict]:
             else:
                 needed = context or ("licen" if "licen" in always else "")
                 found.append(_signature(label, priority, needed, keyword, form.format(name=name)))
-    return found
+    for label, keyword, name in SHORT_NAMES:
+        found += [_signature(label, 3, "under", keyword, UNDER + name), _signature(label, 1, "", keyword, name)]
+    return found + [_signature(label, TOP, "", keyword, pattern) for label, keyword, pattern in WORDINGS]
 
 
 def phrases() -> list[dict]:

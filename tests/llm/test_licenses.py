@@ -52,6 +52,14 @@ def test_word_counts(spark):
     ("Released under Apache-2.0", [("apache-2", 3)]),
     ("Creative Commons Attribution-NoDerivs 3.0", [("cc-by-nd", 1)]),
     ("the MIT_No-Attribution terms", [("mit-0", 1)]),
+    ("licensed under GPLv3", [("gpl-3", 3)]), ("GPL-2.0-or-later", [("gpl-2", 1)]), ("It is LGPLv2.1", [("lgpl-2.1", 1)]),
+    ("GNU GPL version 3", [("gpl-3", 1)]), ("available under the AGPL v3", [("agpl-3", 3)]), ("a BSD-style license", [("bsd", 1)]),
+    ("under the BSD License", [("bsd", 1)]), ("the new BSD license", [("bsd-3-clause", 1)]), ("CC BY 4.0 license", [("cc-by", 1)]),
+    ("CC-BY-NC-SA 3.0 Unported", [("cc-by-nc-sa", 1)]), ("gpl alone, bsd alone and cc by itself", []),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the", [("mit", 4)]),
+    ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided", [("bsd", 4)]),
+    ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from\nthis software", [("bsd-3-clause", 4)]),
+    ("under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License", [("gpl-3", 4)]),
     ("no terms are given here, and no license either", []),
 ])
 def test_rules(spark, text, expected):
