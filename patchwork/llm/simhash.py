@@ -4,9 +4,13 @@ A pair within distance d must, in at least one of several groups of bits, differ
 more than that group's threshold, as long as the thresholds plus one sum to d + 1 (the
 generalised pigeonhole principle). Correlated bits share a group. Every fingerprint
 gets its own thresholds: a dynamic program picks those with the fewest candidates,
-counted exactly from a table of group values whose size does not depend on the data.
+estimated from a table of group values whose size does not depend on the data.
 It then probes for all values in reach, and the join checks the true distance.
 
+Few wide groups need many probes, many narrow ones meet many candidates by chance. So
+the more fingerprints there are, the fewer and wider the groups: with a distance of 4,
+a fingerprint costs about 220 rows among 10 million others and 700 among a billion.
+
 Dense clusters would make that quadratic. A fingerprint with more candidates than
 there are values within d/2 bits of it is linked through those values instead: two
 fingerprints are within d bits exactly if some value is within d/2 bits of both. So
@@ -18,6 +22,7 @@ Null and wordless texts have fingerprint zero and are linked like any other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -30,9 +35,8 @@ from patchwork.operators.graph import connected_components
 from patchwork.session import materialize
 
 BITS = 64
-GROUPS = 4
-WIDTH = BITS // GROUPS
 HASH_SEED = 42
+TABLE_BITS = 20
 LOWER_ASCII = bytes(range(256)).lower()
 BLOCK = 1 << 16
 
@@ -70,8 +74,32 @@ def _bits(prints: np.ndarray) -> np.ndarray:
     return np.unpackbits(prints.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
 
 
-def group_bits(prints: DataFrame) -> np.ndarray:
-    """Bit numbers, one row per group. Each group starts with the bit most correlated
+def even_widths(groups: int) -> list[int]:
+    return [BITS // groups + (g < BITS % groups) for g in range(groups)]
+
+
+def largest_threshold(groups: int, distance: int) -> int:
+    """The least that lets all thresholds, plus one each, sum to distance + 1."""
+    return -(-(distance + 1) // groups) - 1
+
+
+def rows_per_print(n: int, groups: int, distance: int) -> float:
+    """Rows probed and candidates met by one of `n` evenly spread fingerprints if the
+    thresholds are as equal as they can be."""
+    top = largest_threshold(groups, distance)
+    below = groups * (top + 1) - (distance + 1)
+    reach = [len(m) for m in masks_of(max(even_widths(groups)), top)]
+    probes = (groups - below) * sum(reach) + below * sum(reach[:-1])
+    return probes * (1 + n / 2 ** (BITS / groups))
+
+
+def group_count(n: int, distance: int) -> int:
+    """How many groups of bits cost the fewest rows among `n` fingerprints."""
+    return min(range(2, max(distance, 1) + 2), key=lambda g: rows_per_print(n, g, distance))
+
+
+def group_bits(prints: DataFrame, count: int) -> list[list[int]]:
+    """Bit numbers of each of `count` groups. Each group starts with the bit most correlated
     with the rest and takes the bits most correlated with those it has."""
 
     def products(batches):
@@ -90,122 +118,150 @@ def group_bits(prints: DataFrame) -> np.ndarray:
     spread = np.sqrt(np.maximum(mean * (1 - mean), 1e-9))
     tie = np.abs((both[:-1, :-1] - np.outer(mean, mean)) / np.outer(spread, spread))
     left, groups = list(range(BITS)), []
-    while left:
+    for width in even_widths(count):
         own = [max(left, key=lambda b: tie[b, left].sum())]
         left.remove(own[0])
-        while len(own) < WIDTH:
+        while len(own) < width:
             own.append(max(left, key=lambda b: tie[b, own].sum()))
             left.remove(own[-1])
         groups.append(own)
-    return np.array(groups)
+    return groups
 
 
-def group_values(prints: np.ndarray, groups: np.ndarray) -> np.ndarray:
+def group_values(prints: np.ndarray, groups: list[list[int]]) -> np.ndarray:
     """Value of each group of bits (rows) for each fingerprint (columns)."""
-    bits, weight = _bits(prints), 1 << np.arange(WIDTH)
-    return np.stack([bits[:, g].astype(np.int64) @ weight for g in groups])
-
-
-def masks_within(width: int, distance: int) -> list[np.ndarray]:
-    """For r = 0 .. distance, all bit masks of `width` bits with at most r bits set."""
-    out, masks = [], []
-    for r in range(distance + 1):
-        masks += [sum(1 << b for b in c) for c in combinations(range(width), r)]
-        out.append(np.array(masks, np.uint64))
-    return out
-
-
-def counts_within(histogram: np.ndarray, distance: int) -> np.ndarray:
-    """[group, r, value]: how many fingerprints have a group value within r bits."""
-    exact = np.zeros((GROUPS, distance + 1, 1 << WIDTH), np.int64)
-    exact[:, 0] = histogram
-    values = np.arange(1 << WIDTH)
-    for bit in range(WIDTH):
-        flipped = exact[:, :, values ^ (1 << bit)]
-        exact[:, 1:] += flipped[:, :-1]
-    return exact.cumsum(1)
-
-
-def allocate(values: np.ndarray, within: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    bits = _bits(prints)
+    return np.stack([bits[:, g].astype(np.int64) @ (1 << np.arange(len(g))) for g in groups])
+
+
+def masks_of(width: int, distance: int) -> list[np.ndarray]:
+    """For r = 0 .. distance, all bit masks of `width` bits with exactly r bits set."""
+    return [
+        np.array([sum(1 << b for b in c) for c in combinations(range(width), r)], np.uint64).view(np.int64)
+        for r in range(distance + 1)
+    ]
+
+
+def table_cell(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the table counts values of a group: each in its own cell if they are few,
+    else by hash."""
+    if width <= TABLE_BITS:
+        return values
+    return ((values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class Candidates:
+    """`table`: a row per group with how many fingerprints each cell counts; `chance`: how
+    many of them only share the cell, by group; `masks` as of `masks_of`, by group."""
+
+    table: np.ndarray
+    chance: np.ndarray
+    masks: list[list[np.ndarray]]
+
+    @staticmethod
+    def of(table: np.ndarray, widths: list[int], threshold: int) -> Candidates:
+        n = table[0].sum()
+        shared = [max(0, np.median(t) - n / 2**w) if w > TABLE_BITS else 0 for t, w in zip(table, widths, strict=True)]
+        return Candidates(table.astype(np.float32), np.array(shared), [masks_of(w, threshold) for w in widths])
+
+    def costs(self, values: np.ndarray, widths: list[int]) -> np.ndarray:
+        """[group, r, fingerprint]: rows to probe all values within r bits, plus the
+        fingerprints that have them."""
+        out = np.zeros((len(widths), len(self.masks[0]), values.shape[1]))
+        for g, width in enumerate(widths):
+            for r, masks in enumerate(self.masks[g]):
+                for i in range(0, values.shape[1], 1024):
+                    cells = table_cell(values[g, i : i + 1024, None] ^ masks, width)
+                    met = self.table[g, cells].sum(1) - self.chance[g] * len(masks)
+                    out[g, r, i : i + 1024] = len(masks) + np.maximum(met, 0)
+        return out.cumsum(1)
+
+
+def allocate(costs: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Thresholds per group and fingerprint (-1: the group is not probed) with the least
-    cost, and that cost: rows probed plus candidates met. They sum to
-    distance + 1 - GROUPS, so no pair within `distance` escapes all groups."""
-    n, most = values.shape[1], distance + 1
-    reach = [len(m) for m in masks_within(WIDTH, distance)]
+    cost, and that cost. With one added to each they sum to distance + 1, so no pair within
+    `distance` escapes all groups."""
+    (groups, thresholds, n), most = costs.shape, distance + 1
     best = np.full((most + 1, n), np.inf)
     best[0] = 0
     choices = []
-    for g in range(GROUPS):
-        cost = np.vstack([np.zeros(n)] + [reach[r] + within[g, r, values[g]] for r in range(distance + 1)])
-        options = np.full((most + 1, most + 1, n), np.inf)
+    for g in range(groups):
+        cost = np.vstack([np.zeros(n), costs[g]])
+        options = np.full((most + 1, thresholds + 1, n), np.inf)
         for total in range(most + 1):
-            for spent in range(total + 1):
+            for spent in range(min(total, thresholds) + 1):
                 options[total, spent] = best[total - spent] + cost[spent]
         choices.append(options.argmin(1))
         best = options.min(1)
-    left, thresholds = np.full(n, most), np.empty((GROUPS, n), np.int64)
-    for g in reversed(range(GROUPS)):
+    left, chosen = np.full(n, most), np.empty((groups, n), np.int64)
+    for g in reversed(range(groups)):
         spent = choices[g][left, np.arange(n)]
-        thresholds[g], left = spent - 1, left - spent
-    return thresholds, best[most]
+        chosen[g], left = spent - 1, left - spent
+    return chosen, best[most]
 
 
-def near_pairs(prints: DataFrame, max_distance: int, crowded_over: int | None = None) -> DataFrame:
+def near_pairs(prints: DataFrame, max_distance: int, crowded_over: int | None = None, groups: int | None = None) -> DataFrame:
     """Links (`src`, `dst`) that connect every two of the distinct fingerprints `fp`
     which differ in `max_distance` bits or fewer, directly or through others that do.
 
     `crowded_over`: candidates beyond which a fingerprint is linked through the values
     around it; by default as many as there are such values. For odd distances, which
-    those values cannot express, all fingerprints are probed.
+    those values cannot express, all fingerprints are probed. `groups`: how many groups
+    of bits; by default as many as suit the number of fingerprints.
     """
     spark = prints.sparkSession
-    groups = group_bits(prints)
+    bits = group_bits(prints, groups or group_count(prints.count(), max_distance))
+    widths = [len(g) for g in bits]
+    cells = 1 << min(TABLE_BITS, max(widths))
 
     def tally(batches):
-        counts = np.zeros(GROUPS << WIDTH, np.int64)
+        counts = np.zeros(len(bits) * cells, np.int64)
         for b in batches:
-            for g, v in enumerate(group_values(b["fp"].to_numpy(), groups)):
-                counts += np.bincount(v + (g << WIDTH), minlength=len(counts))
-        slots = np.flatnonzero(counts)
-        yield pd.DataFrame({"slot": slots, "n": counts[slots]})
-
-    histogram = np.zeros(GROUPS << WIDTH, np.int64)
-    table = prints.select("fp").mapInPandas(tally, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    histogram[table["slot"]] = table["n"]  # GROUPS * 2 ** WIDTH rows at most
-    within = spark.sparkContext.broadcast(counts_within(histogram.reshape(GROUPS, -1), max_distance).astype(np.float32))
-    around = masks_within(BITS, max_distance // 2)[-1].astype("<u8").view("<i8")
+            for g, v in enumerate(group_values(b["fp"].to_numpy(), bits)):
+                np.add.at(counts, table_cell(v, widths[g]) + g * cells, 1)
+        used = np.flatnonzero(counts)
+        for i in range(0, len(used), BLOCK):
+            yield pd.DataFrame({"cell": used[i : i + BLOCK], "n": counts[used[i : i + BLOCK]]})
+
+    counted = prints.select("fp").mapInPandas(tally, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(len(bits) * cells, np.int64)
+    table[counted["cell"].to_numpy()] = counted["n"].to_numpy()  # a few million cells at most
+    threshold = largest_threshold(len(bits), max_distance)
+    sent = spark.sparkContext.broadcast(Candidates.of(table.reshape(len(bits), cells), widths, threshold))
+    around = np.concatenate(masks_of(BITS, max_distance // 2))
     limit = np.inf if max_distance % 2 else len(around) if crowded_over is None else crowded_over
-    masks = [m.astype(np.int64) for m in masks_within(WIDTH, max_distance)]
 
     def index(batches):
         for b in batches:
             fp = b["fp"].to_numpy()
-            for g, v in enumerate(group_values(fp, groups)):
-                yield pd.DataFrame({"slot": v + (g << WIDTH), "dst": fp})
+            for g, v in enumerate(group_values(fp, bits)):
+                yield pd.DataFrame({"slot": v * len(bits) + g, "dst": fp})
 
     def probe(batches):
+        within = [[np.concatenate(m[: r + 1]) for r in range(threshold + 1)] for m in sent.value.masks]
         for b in batches:
             fp = b["fp"].to_numpy()
-            values = group_values(fp, groups)
-            thresholds, cost = allocate(values, within.value, max_distance)
-            for g in range(GROUPS):
-                for r in range(max_distance + 1):
+            values = group_values(fp, bits)
+            thresholds, cost = allocate(sent.value.costs(values, widths), max_distance)
+            for g, by_threshold in enumerate(within):
+                for r, masks in enumerate(by_threshold):
                     own = np.flatnonzero((thresholds[g] == r) & (cost <= limit))
-                    for i in range(0, len(own), 1 + BLOCK // len(masks[r])):
-                        some = own[i : i + 1 + BLOCK // len(masks[r])]
-                        slots = (values[g, some, None] ^ masks[r]) + (g << WIDTH)
-                        yield pd.DataFrame({"slot": slots.ravel(), "src": np.repeat(fp[some], len(masks[r]))})
+                    for i in range(0, len(own), 1 + BLOCK // len(masks)):
+                        some = own[i : i + 1 + BLOCK // len(masks)]
+                        slots = (values[g, some, None] ^ masks) * len(bits) + g
+                        yield pd.DataFrame({"slot": slots.ravel(), "src": np.repeat(fp[some], len(masks))})
 
     def surround(batches):
         for b in batches:
             fp = b["fp"].to_numpy()
-            crowded = fp[allocate(group_values(fp, groups), within.value, max_distance)[1] > limit]
+            crowded = fp[allocate(sent.value.costs(group_values(fp, bits), widths), max_distance)[1] > limit]
             for i in range(0, len(crowded), 32):
                 some = crowded[i : i + 32]
                 yield pd.DataFrame({"centre": (some[:, None] ^ around).ravel(), "src": np.repeat(some, len(around))})
 
-    probes = prints.select("fp").mapInPandas(probe, "slot int, src long")
-    indexed = prints.select("fp").mapInPandas(index, "slot int, dst long")
+    probes = prints.select("fp").mapInPandas(probe, "slot long, src long")
+    indexed = prints.select("fp").mapInPandas(index, "slot long, dst long")
     close = (F.col("src") != F.col("dst")) & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_distance)
     found = probes.alias("p").join(indexed.alias("i"), (F.col("p.slot") == F.col("i.slot")) & close).select("src", "dst")
     if limit == np.inf:

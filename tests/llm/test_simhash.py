@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from odd import CLASH, ODD_TEXTS, WORDS, documents, lower_ascii
@@ -55,8 +56,12 @@ def test_documents_match_brute_force(spark):
     assert [r.component_id for r in rows] == smallest_reachable(range(len(texts)), prints, 4)
 
 
-@pytest.mark.parametrize(("distance", "crowded_over"), [(4, None), (4, 0), (4, 40), (3, None), (1, None), (0, None), (6, None)])
-def test_every_link_is_found(spark, distance, crowded_over):
+@pytest.mark.parametrize(
+    ("distance", "crowded_over", "groups"),
+    [(4, None, None), (4, None, 2), (4, None, 3), (4, None, 4), (4, 0, None), (4, 80, None), (4, 600, 2),
+     (3, None, None), (1, None, None), (0, None, None), (6, None, None)],
+)
+def test_every_link_is_found(spark, distance, crowded_over, groups):
     """Clusters around random centres, some so dense that they are linked through the values
     between them; with a low limit that happens to all or some of the fingerprints."""
     rnd = random.Random(distance)
@@ -68,7 +73,7 @@ def test_every_link_is_found(spark, distance, crowded_over):
             prints.add(centre ^ sum(1 << b for b in flips))
     prints = sorted(p - (1 << 64) if p >> 63 else p for p in prints)
     frame = spark.createDataFrame([(p,) for p in prints], "fp long")
-    pairs = simhash.near_pairs(frame, distance, crowded_over).collect()
+    pairs = simhash.near_pairs(frame, distance, crowded_over, groups).collect()
     limit = distance if crowded_over is None else 2 * (distance // 2)
     assert all(((a ^ b) % (1 << 64)).bit_count() <= max(limit, distance) for a, b in pairs)
     found = {r.node: r.component for r in simhash.connected_components(spark.createDataFrame(pairs, "src long, dst long"))
@@ -77,6 +82,25 @@ def test_every_link_is_found(spark, distance, crowded_over):
     assert [found.get(p, p) for p in prints] == expected
 
 
+def test_cost_of_a_fingerprint_stays_bounded():
+    costs = {n: simhash.rows_per_print(n, simhash.group_count(n, 4), 4) for n in (10**4, 10**6, 10**7, 10**8, 10**9)}
+    assert all(c < 1000 for c in costs.values()), costs
+
+
+def test_candidates_are_estimated_well_where_cells_are_shared():
+    """Evenly spread fingerprints and one dense cluster, with groups of 32 bits."""
+    rng = np.random.default_rng(5)
+    spread = rng.integers(-(2**63), 2**63 - 1, 3_000_000)
+    near = np.int64(12345) ^ (np.int64(1) << rng.integers(0, 63, (5000, 3))).sum(1)
+    groups, widths = [list(range(32)), list(range(32, 64))], [32, 32]
+    values = simhash.group_values(np.concatenate([spread, near]), groups)
+    table = np.stack([np.bincount(simhash.table_cell(v, 32), minlength=1 << simhash.TABLE_BITS) for v in values])
+    found = simhash.Candidates.of(table, widths, 2)
+    cost = simhash.allocate(found.costs(np.hstack([values[:, :500], values[:, -500:]]), widths), 4)[1]
+    assert np.median(cost[:500]) < 700
+    assert np.median(cost[500:]) > 2081
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = corpus()
     docs = documents(spark, texts)
