@@ -4,7 +4,8 @@ Test items are cut into windows of consecutive words. A set of them is broadcast
 each document is scanned whole: only runs of words that all occur in the benchmark can
 hold a window, so most of a text is passed over with one look-up a word, and each
 window in such a run is then compared word by word. The set is sent in blocks of
-bounded size, so a large benchmark costs more passes, not more memory.
+bounded size and what one block finds is written before the next is sent, so a large
+benchmark costs more passes, not more memory.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patchwork.session import materialize
+
 # Words are runs of ASCII letters and digits and of all other characters beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
@@ -43,49 +46,49 @@ def windows(benchmark: DataFrame, size: int) -> DataFrame:
 
 
 def _scan(text: Column, block: DataFrame) -> Column:
-    """Hits of one block of windows: first and last word (from 0) and item."""
+    """`n_words` of a text and `hits` of one block of windows: first and last word (from 0)
+    and item."""
     items: dict[bytes, list] = {}
     for r in block.collect():
         items.setdefault(r.words.encode(), []).append(r.item)
-    sizes = sorted({w.count(b" ") + 1 for w in items})
+    sizes = sorted({w.count(b" ") + 1 for w in items}) or [1]
     known = {w for words in items for w in words.split(b" ")}
     sent = block.sparkSession.sparkContext.broadcast((items, known, sizes))
 
-    def hits(text: str | None) -> list:
+    def scan(text: str | None) -> tuple[int, list]:
         items, known, sizes = sent.value
         words, found, begin = words_of(text), [], 0
         outside = [i for i, w in enumerate(words) if w not in known]
         for end in [*outside, len(words)]:
-            for size in sizes:
-                for i in range(begin, end - size + 1):
-                    for item in items.get(b" ".join(words[i : i + size]), ()):
-                        found.append({"first": i, "last": i + size - 1, "item": item})
+            if end - begin >= sizes[0]:
+                for size in sizes:
+                    for i in range(begin, end - size + 1):
+                        for item in items.get(b" ".join(words[i : i + size]), ()):
+                            found.append({"first": i, "last": i + size - 1, "item": item})
             begin = end + 1
-        return found
+        return len(words), found
 
-    @F.pandas_udf(HITS)
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf(f"n_words long, hits {HITS}")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.Series([hits(t) for t in texts], dtype=object)
+            yield pd.DataFrame([scan(t) for t in texts], columns=["n_words", "hits"])
 
     return run(text)
 
 
-def word_count(text: Column) -> Column:
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD.pattern)).cast("long")
-
-
 def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_windows: int = 500_000) -> DataFrame:
-    """`row`, a struct of all columns of `docs`, `text`, and `hits`: where windows of
-    `benchmark` occur in the text. No text, an
-    empty benchmark or items without words give empty arrays. Benchmark rows with a null
-    item_id are found like others and count as one item. `block_windows` bounds the
-    windows that are broadcast at once."""
+    """`row`, a struct of all columns of `docs`, `text`, `n_words`, and `hits`: where windows
+    of `benchmark` occur in the text. No text, an empty benchmark or items without words
+    give empty arrays. Benchmark rows with a null item_id are found like others and count
+    as one item. `block_windows` bounds the windows that are broadcast at once."""
     grams = windows(benchmark, window)
-    blocks = -(-grams.count() // block_windows)
-    found = [_scan(F.col("text"), grams.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == i)) for i in range(blocks)]
-    hits = F.concat(*found) if found else F.array().cast(HITS)
-    return docs.select(F.struct("*").alias("row"), "text", hits.alias("hits"))
+    blocks = max(1, -(-grams.count() // block_windows))
+    found = docs.select(F.struct("*").alias("row"), "text", F.array().cast(HITS).alias("hits"))
+    for i in range(blocks):
+        block = grams.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == i)
+        scanned = (materialize(found) if i else found).select("row", "text", "hits", _scan(F.col("text"), block).alias("scan"))
+        found = scanned.select("row", "text", "scan.n_words", F.concat("hits", "scan.hits").alias("hits"))
+    return found
 
 
 def words_hit(hits: Column) -> Column:

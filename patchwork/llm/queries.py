@@ -75,8 +75,7 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     found = decontaminate.find_hits(docs, table(spark, folder, "benchmark"), window=10)
     items = F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["item"])))
     counted = found.select(
-        "row.doc_id", decontaminate.word_count(F.col("text")).alias("n_words"),
-        decontaminate.words_hit(F.col("hits")).alias("n_hit"), items.alias("items"),
+        "row.doc_id", "n_words", decontaminate.words_hit(F.col("hits")).alias("n_hit"), items.alias("items"),
     )
     return counted.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),

@@ -45,11 +45,12 @@ def plain_hits(text, items):
     return len(hit), found
 
 
-@pytest.mark.parametrize("block_windows", [500_000, 5])
+@pytest.mark.parametrize("block_windows", [500_000, 9])
 def test_hits_match_a_plain_search(spark, texts, items, block_windows):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontaminate.find_hits(documents(spark, texts), benchmark, 10, block_windows)
-    rows = found.select("row.doc_id", decontaminate.words_hit(F.col("hits")).alias("n"), "hits").orderBy("doc_id").collect()
+    rows = found.select("row.doc_id", "n_words", decontaminate.words_hit(F.col("hits")).alias("n"), "hits").orderBy("doc_id").collect()
+    assert [r.n_words for r in rows] == [len(words(t)) for t in texts]
     assert [(r.n, {h["item"] for h in r.hits}) for r in rows] == [plain_hits(t, items) for t in texts]
 
 
