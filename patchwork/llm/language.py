@@ -128,8 +128,10 @@ def predict(text: Column, model: Model) -> Column:
 
 
 def keep_identified(docs: DataFrame, model: Model) -> DataFrame:
-    """`docs` whose text has a language: those without any letter go."""
+    """`docs` whose text has a language, named in `lang` where that was null. Those without
+    any letter go. A model without languages leaves `lang` as it is."""
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     named = docs.select(F.struct("*").alias("row"), predict(F.col("text"), model).alias("language"))
-    return named.where(F.col("language.lang_pred") != UNKNOWN).select("row.*")
+    lang = F.coalesce("row.lang", "language.lang_pred")
+    return named.where(F.col("language.lang_pred") != UNKNOWN).select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
