@@ -16,7 +16,8 @@ from patchwork.session import new_run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language can be told; the others go."""
+    """Documents in which a language can be told, with its name where none was given; the
+    others go."""
     queries.small_batches(spark)
     return language.keep_identified(docs, queries.language_model(docs))
 
