@@ -6,58 +6,12 @@ the elements of an array, as in `$.payload.after.name` or `$.Cylinders[]`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchwork.functions import json_values as jv
-from patchwork.operators.decode import fence
+from patchwork.functions.tasks import named_shapes
 from patchwork.session import prepare
-from patchwork.sources.topics import distinct_messages
-
-_KIND = "array<struct<path:string, json_type:string>>"
-_OPEN = "array<struct<path:string, value:variant>>"
-
-
-def _type(schema: Column) -> Column:
-    return (
-        F.when(schema == "VOID", "null").when(schema == "STRING", "string").when(schema == "BOOLEAN", "boolean")
-        .when(schema.startswith("OBJECT"), "object").when(schema.startswith("ARRAY"), "array").otherwise("number")
-    )
-
-
-def _inside(parent: Column) -> Column:
-    """The values directly in an object or array, with their paths."""
-    fields = F.map_entries(F.try_variant_get(parent["value"], "$", "map<string,variant>"))
-    elements = F.try_variant_get(parent["value"], "$", "array<variant>")
-    return F.coalesce(
-        F.transform(fields, lambda e: F.struct(F.concat(parent["path"], F.lit("."), e["key"]).alias("path"), e["value"].alias("value"))),
-        F.transform(elements, lambda v: F.struct(F.concat(parent["path"], F.lit("[]")).alias("path"), v.alias("value"))),
-    )
-
-
-def json_shape(message: Column, text: Column) -> Column:
-    """Every path and type that occurs in a message, once each and sorted.
-
-    The message is entered one depth at a time. It cannot be deeper than its text has
-    opening brackets; depths without values cost next to nothing."""
-
-    def enter(state: Column, _: Column) -> Column:
-        typed = F.transform(state["level"], lambda x: F.struct(
-            x["path"].alias("path"), x["value"].alias("value"), F.schema_of_variant(x["value"]).alias("schema")))
-        kinds = F.transform(typed, lambda x: F.struct(x["path"].alias("path"), _type(x["schema"]).alias("json_type")))
-        nested = F.filter(typed, lambda x: x["schema"].startswith("OBJECT") | x["schema"].startswith("ARRAY"))
-        deeper = F.struct(
-            F.concat(state["found"], F.array_distinct(kinds)).cast(_KIND).alias("found"),
-            F.flatten(F.transform(nested, _inside)).cast(_OPEN).alias("level"),
-        )
-        return F.when(F.size(state["level"]) > 0, deeper).otherwise(state)
-
-    start = F.struct(
-        F.array().cast(_KIND).alias("found"),
-        F.array(F.struct(F.lit("$").alias("path"), message.alias("value"))).cast(_OPEN).alias("level"),
-    )
-    depths = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
-    return F.array_sort(F.aggregate(depths, start, enter, lambda s: F.array_distinct(s["found"])))
 
 
 def field_inventory(messages: DataFrame) -> DataFrame:
@@ -65,17 +19,18 @@ def field_inventory(messages: DataFrame) -> DataFrame:
     times. Each message counts once however often it was delivered; nulls and malformed JSON
     do not count.
 
-    Most messages of a topic look alike, so they are counted by their whole set of paths and
-    types before those are listed one by one."""
+    A message travels with the digest of its whole set of paths and types, its shape. The
+    shapes themselves go beside the messages, in rows of their own, and are listed one by one
+    after the messages of each are counted."""
     prepare(messages.sparkSession)
-    parsed = fence(messages.where("value IS NOT NULL").withColumn("message", jv.parse("value"))).where("message IS NOT NULL")
-    shapes = parsed.select(
-        "topic", "kafka_partition", "kafka_offset", "kafka_ts", json_shape(F.col("message"), F.col("value")).alias("shape")
-    )
-    alike = distinct_messages(shapes).groupBy("topic", "shape").agg(
-        F.count("*").alias("messages"), F.min("kafka_ts").alias("first_ts"), F.max("kafka_ts").alias("last_ts")
+    message = F.when(jv.parse("value").isNotNull(), F.col("value")).alias("message")
+    ids = messages.select("topic", "kafka_partition", "kafka_offset", "kafka_ts", message)
+    columns = "topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, digest binary, shape array<struct<path:string, json_type:string>>"
+    counted = ids.mapInArrow(named_shapes, columns).distinct().groupBy("topic", "digest").agg(
+        F.count_if(F.col("shape").isNull()).alias("messages"), F.min("kafka_ts").alias("first_ts"), F.max("kafka_ts").alias("last_ts"),
+        F.max("shape").alias("shape"),
     )
-    listed = alike.select("topic", F.explode("shape").alias("at"), "messages", "first_ts", "last_ts")
+    listed = counted.select("topic", F.explode("shape").alias("at"), "messages", "first_ts", "last_ts")
     return listed.groupBy("topic", F.col("at.path").alias("path"), F.col("at.json_type").alias("json_type")).agg(
         F.sum("messages").alias("messages"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
     )
