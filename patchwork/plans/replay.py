@@ -4,10 +4,11 @@ place, the rest is quarantined."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patchwork.operators.profiles import to_patches, with_order
 from patchwork.operators.replay import decode_again
-from patchwork.plans.feeds import decoded_changes, decoded_direct, patches_with_copies
+from patchwork.plans.feeds import decoded_changes, decoded_direct
 from patchwork.plans.profiles import stored_profiles
 from patchwork.session import materialize, new_run_dir
 from patchwork.sources.files import path_exists
@@ -31,12 +32,14 @@ def reject_replay_job(spark: SparkSession, folder: str, run: str | None = None)
     """Every rejected message with the patch it gives after repair, or why it is still
     rejected. The profile table and the quarantine are kept under `run`."""
     run = run or new_run_dir(spark, "reject-replay")
+    decoded = decoded_direct(spark, folder).unionByName(decoded_changes(spark, folder))
     if not path_exists(spark, f"{run}/profiles"):
-        patches = fold_for_store(with_order(patches_with_copies(spark, folder)))
+        # Patches and rejects come from one reading of the messages; only rejects keep their text.
+        decoded = materialize(decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))))
+        patches = fold_for_store(with_order(to_patches(decoded)))
         write_version(refold(stored_rows(stored_profiles(spark, folder)).unionByName(patches)), f"{run}/profiles")
-    columns = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "value"]
-    rejects = [feed.where("reason IS NOT NULL").select(*columns) for feed in (decoded_direct(spark, folder), decoded_changes(spark, folder))]
-    read = replay_rejects(rejects[0].unionByName(rejects[1]).distinct(), f"{run}/profiles", f"{run}/quarantine")
+    rejects = decoded.where("reason IS NOT NULL").select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "value")
+    read = replay_rejects(rejects.distinct(), f"{run}/profiles", f"{run}/quarantine")
     return read.withColumnRenamed("kafka_ts", "ts").select(
         "topic", "kafka_partition", "kafka_offset", "ts", "name", "horsepower", "cylinders", "reason"
     )

@@ -6,7 +6,7 @@ from datetime import datetime
 from bruteforce import decode_change, decode_direct, parse
 
 from patchwork.operators.replay import decode_again
-from patchwork.plans import replay
+from patchwork.plans import feeds, replay
 from patchwork.plans.profiles import rejected_messages
 from patchwork.sources.tables import read_current
 from patchwork.sources.topics import CARS_CHANGE_TOPIC, DIRECT_TOPIC
@@ -73,3 +73,12 @@ def test_job_recovers_patches_at_their_place(spark, sf001, tmp_path):
         for c in ("horsepower", "cylinders"):
             old = before[name][f"{c}_ord"] if name in before else None
             assert row[c] == before[name][c] if row[f"{c}_ord"] == old and old is not None else old is None or row[f"{c}_ord"] > old
+
+
+def test_job_decodes_every_message_once(spark, sf001, tmp_path, monkeypatch):
+    calls = []
+    for name in ("decode_direct", "decode_change"):
+        decode = getattr(feeds, name)
+        monkeypatch.setattr(feeds, name, lambda *a, name=name, decode=decode, **k: calls.append(name) or decode(*a, **k))
+    replay.reject_replay_job(spark, sf001, str(tmp_path / "run"))
+    assert sorted(calls) == ["decode_change", "decode_direct"]
