@@ -84,6 +84,7 @@ def lenient_long(v: Column, kind: Column) -> Column:
     """
     return (
         F.when(kind.isNull(), F.lit(None).cast("bigint"))
+        .when((kind == "number") & _is_long(v), F.try_variant_get(v, "$", "bigint"))
         .when(kind.isin("number", "string"), F.coalesce(text_to_long(_trimmed(v)), F.lit(0).cast("bigint")))
         .when(kind == "boolean", F.when(F.try_variant_get(v, "$", "boolean"), 1).otherwise(0).cast("bigint"))
         .otherwise(F.lit(0).cast("bigint"))
@@ -97,6 +98,12 @@ def json_integer(v: Column) -> Column:
     return F.when(integral, F.try_variant_get(v, "$", "bigint"))
 
 
+def _is_long(v: Column) -> Column:
+    """Whether a JSON value is an integer of at most 64 bits, which needs no detour over
+    text or decimals."""
+    return F.schema_of_variant(v) == "BIGINT"
+
+
 def lenient_double(v: Column, kind: Column) -> Column:
     """Coerce a JSON value to a double: a number as is; a numeric string trimmed and
     read; `true` 1; `false`, other strings, arrays, objects and JSON null 0. Absent
@@ -152,4 +159,5 @@ def json_values_differ(a: Column, a_kind: Column, b: Column, b_kind: Column) ->
     numbers_differ = F.when(
         a_num.isNotNull() & b_num.isNotNull(), a_num != b_num
     ).otherwise(a_dbl != b_dbl)
-    return F.when(both_numbers, numbers_differ).otherwise(F.to_json(a) != F.to_json(b))
+    longs_differ = F.try_variant_get(a, "$", "bigint") != F.try_variant_get(b, "$", "bigint")
+    return F.when(both_numbers & _is_long(a) & _is_long(b), longs_differ).when(both_numbers, numbers_differ).otherwise(F.to_json(a) != F.to_json(b))

@@ -60,18 +60,15 @@ def change_reason(value: Column, parsed: Column, payload: Column, key_field: str
     )
 
 
-def _long_change(before: Column, after: Column) -> Column:
+def _long_change(before: Column, b_kind: Column, after: Column, a_kind: Column) -> Column:
     """The after value, coerced, when the field is present in both images and differs;
     a JSON null after-value gives 0."""
-    b_kind = jv.json_type(before)
-    a_kind = jv.json_type(after)
     changed = before.isNotNull() & after.isNotNull() & jv.json_values_differ(before, b_kind, after, a_kind)
     return F.when(changed, jv.lenient_long(after, a_kind))
 
 
-def _inserted_value(after: Column) -> Column:
+def _inserted_value(after: Column, kind: Column) -> Column:
     """The after value of an inserted row, coerced; null when absent or JSON null."""
-    kind = jv.json_type(after)
     return jv.null_if_json_null(jv.lenient_long(after, kind), kind)
 
 
@@ -96,18 +93,23 @@ def decode_change(messages: DataFrame, spec: ProfileSpec = CAR, keep_inserts: bo
     renamed = F.coalesce(had_name & (jv.json_type(new) == "string") & (jv.scalar_text(old) != jv.scalar_text(new)), F.lit(False))
     valid = F.col("reason").isNull()
     before, after = p["before"], p["after"]
+    # Each field and its JSON type is read once here and reused by every branch below.
+    fields = {"_key": new}
+    for a in spec.attributes:
+        fields |= {f"_b_{a.column}": jv.field(before, a.cdc_field), f"_n_{a.column}": jv.field(after, a.cdc_field)}
+    env = env.select("*", *[v.alias(c) for c, v in fields.items()])
+    env = env.select("*", *[jv.json_type(F.col(c)).alias(f"_t{c}") for c in fields])
     out = [F.col(c) for c in messages.columns]
-    key = jv.field(after, spec.cdc_key)
     number = jv.number_text(F.col("value"), *payload, "after", spec.cdc_key)
-    out.append(F.when(valid, jv.lenient_text(key, jv.json_type(key), number)).alias(spec.key))
+    out.append(F.when(valid, jv.lenient_text(F.col("_key"), F.col("_t_key"), number)).alias(spec.key))
     for a in spec.attributes:
         if a.kind != "long":
             raise ValueError(f"change records diff long attributes only, not {a.column}")
-        b, n = jv.field(before, a.cdc_field), jv.field(after, a.cdc_field)
-        value = _long_change(b, n)
+        b, b_kind, n, n_kind = (F.col(f"{c}_{a.column}") for c in ("_b", "_t_b", "_n", "_t_n"))
+        value = _long_change(b, b_kind, n, n_kind)
         if keep_inserts or follow_rows:
             whole = F.is_variant_null(before) | renamed if follow_rows else F.is_variant_null(before)
-            value = F.when(whole, _inserted_value(n)).otherwise(value)
+            value = F.when(whole, _inserted_value(n, n_kind)).otherwise(value)
         out.append(F.when(valid, value).cast("bigint").alias(a.column))
     if not follow_rows:
         return fence(env.select(*out, "reason"))
