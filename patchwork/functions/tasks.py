@@ -1,6 +1,6 @@
 """Python code that runs inside Spark tasks (grouped maps and Arrow UDFs).
 
-It depends only on the standard library, pandas and PyArrow, and is shipped to the workers
+It depends only on the standard library, NumPy, pandas and PyArrow, and is shipped to the workers
 by value, so executors need no copy of this package installed.
 """
 
@@ -11,6 +11,7 @@ import json
 import sys
 import unicodedata
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -70,3 +71,20 @@ def named_shapes(batches):
             topics, of, shapes = zip(*new, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(topics, pa.string()), *[pa.nulls(len(new), c.type) for c in ids], pa.array(of, pa.binary()), pa.array(shapes, kind)], columns)
+
+
+def nearest_centre(centres: list[tuple[float, ...]], before: list[tuple[float, ...]]):
+    """A function from positions to `distance` and `segment` of the nearest of `centres`, and
+    `own`, the distance to the one with the number of the nearest of `before`."""
+
+    def squares(at: np.ndarray, to: list[tuple[float, ...]]) -> np.ndarray:
+        return np.stack([((at - np.array(c)) ** 2).sum(1) for c in to], axis=1)
+
+    def run(positions: pa.Array) -> pa.Array:
+        at = positions.flatten().to_numpy(zero_copy_only=False).reshape(len(positions), len(centres[0]))
+        near, each = squares(at, centres), np.arange(len(at))
+        own = near[each, squares(at, before).argmin(1)]
+        segment = (near.argmin(1) + 1).astype(np.int32)
+        return pa.StructArray.from_arrays([pa.array(near.min(1)), pa.array(segment), pa.array(own)], ["distance", "segment", "own"])
+
+    return run

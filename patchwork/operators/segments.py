@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patchwork.functions.tasks import nearest_centre
 from patchwork.session import materialize
 
 Centres = list[tuple[float, ...]]
@@ -31,20 +32,10 @@ def standardized(frame: DataFrame, columns: list[str]) -> Column:
     return F.array(*map(coordinate, columns))
 
 
-def _centres(centres: Centres) -> Column:
-    """The centres as one constant, so that all rounds share their generated code."""
-    return F.array(*[F.array(*map(F.lit, c)) for c in centres])
-
-
-def _distance(position: Column, centre: Column) -> Column:
-    """Square of the straight-line distance."""
-    return F.aggregate(F.zip_with(position, centre, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda a, b: a + b)
-
-
-def _nearest(position: Column, centres: Centres) -> Column:
-    """Distance and number, from 1, of the nearest centre."""
-    return F.array_min(F.transform(
-        _centres(centres), lambda c, i: F.struct(_distance(position, c).alias("distance"), (i + 1).alias("segment"))))
+def _nearest(position: Column, centres: Centres, before: Centres | None = None) -> Column:
+    """Square of the distance to the nearest centre, its number from 1, and the square of the
+    distance to the centre that takes the place of the nearest one in `before`."""
+    return F.arrow_udf(nearest_centre(centres, before or centres), "distance double, segment int, own double")(position)
 
 
 def _draw(rows: DataFrame, centres: Centres) -> tuple[float, ...] | None:
@@ -61,6 +52,7 @@ def segment(frame: DataFrame, columns: list[str], k: int, misplaced: float = 0.0
     """`frame` with a `segment` from 1 to `k` per row, or to the number of distinct positions
     if those are fewer; none is empty. Ends when at most a share `misplaced` of the rows lies
     nearer to the mean of another segment than to that of its own."""
+    frame = materialize(frame)
     rows = materialize(frame.withColumn("position", standardized(frame, columns)))
     position, size = F.col("position"), len(columns)
     centres: Centres = []
@@ -70,12 +62,9 @@ def segment(frame: DataFrame, columns: list[str], k: int, misplaced: float = 0.0
         return frame.withColumn("segment", F.lit(None).cast("int"))
     wanted, before = len(centres), None
     while True:
-        near = _nearest(position, centres)
-        wrong = F.lit(True)
-        if before is not None:
-            own = _distance(position, F.element_at(_centres(centres), _nearest(position, before)["segment"]))
-            wrong = own > near["distance"] * (1 + 1e-9)
-        means = rows.groupBy(near["segment"].alias("segment")).agg(
+        near = rows.select("position", _nearest(position, centres, before).alias("near"))
+        wrong = F.col("near.own") > F.col("near.distance") * (1 + 1e-9)
+        means = near.groupBy("near.segment").agg(
             F.count("*").alias("n"), F.count(F.when(wrong, 1)).alias("wrong"), *[F.avg(position[i]).alias(f"x{i}") for i in range(size)]
         ).orderBy("segment").collect()  # k rows
         if before is not None and sum(m["wrong"] for m in means) <= misplaced * sum(m["n"] for m in means):

@@ -59,3 +59,16 @@ def test_two_clear_groups(spark):
 
 def test_no_rows(spark):
     assert segment(spark.createDataFrame([], "a double"), ["a"], 8).collect() == []
+
+
+def test_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            computed.add(b.num_rows)
+            yield b
+
+    rows = spark.createDataFrame([(float(i),) for i in range(40)], "a double").mapInArrow(count, "a double")
+    assert segment(rows, ["a"], 3).count() == 40
+    assert computed.value == 40
