@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchwork.operators.graph import connected_components
-from patchwork.session import materialize
+from patchwork.session import materialize, write_round
 
 LOWER_ASCII = bytes(range(256)).lower()
 # Sets that may differ in fewer n-grams than this only get segments that forgive one: a few
@@ -40,6 +40,8 @@ OWN, WHOLE, OPTIONAL, BITS = 1, 2, 4, 3
 PARITY_WORDS = 8
 # Entries with more sets than this on average are thinned before pairs are formed.
 CROWDED = 16
+# With so many others a set is compared in each round of that.
+PARTNERS = 4
 # That goes on while at least one in this many comparisons finds a link.
 WORTHWHILE = 256
 # Comparing two sets costs about as much as this many index rows.
@@ -219,10 +221,19 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, perc
     return materialize(compared.select("src", "dst").distinct())
 
 
+def _moves(found: DataFrame) -> DataFrame:
+    """The smaller label (`moved`) that each `label` joins, two steps down at most, where
+    `label` and `other` are connected."""
+    down = found.select(F.greatest("label", "other").alias("label"), F.least("label", "other").alias("to"))
+    down = write_round(down.groupBy("label").agg(F.min("to").alias("to")))
+    further = down.select(F.col("label").alias("to"), F.col("to").alias("further"))
+    return down.join(further, "to", "left").select("label", F.coalesce("further", "to").alias("moved"))
+
+
 def _thinned(shared: DataFrame, linked) -> tuple[DataFrame, list[DataFrame]]:
     """Index rows of entries whose sets are not known to be connected, with `label`: sets that
-    share one are. While entries are crowded, every set is compared with one other, the member
-    picked from most of its entries, and takes over its label if they are linked."""
+    share one are. While entries are crowded, every set is compared with a few others, the
+    members picked from most of its entries, and labels found to be connected are joined."""
     entry, links = Window.partitionBy("entry"), []
     rows = materialize(shared.withColumn("label", F.col("set")))
     while True:
@@ -231,11 +242,12 @@ def _thinned(shared: DataFrame, linked) -> tuple[DataFrame, list[DataFrame]]:
         if not total or pairs <= CROWDED * total:
             return rows, links
         picked = F.min_by(F.struct("set", "label"), F.xxhash64("set", F.lit(len(links)))).over(entry)
-        offers = rows.withColumn("picked", picked).where("picked.label != label").groupBy("set", "picked").count()
-        offers = materialize(offers.groupBy(F.col("set").alias("src")).agg(F.max_by("picked", F.struct("count", "picked")).alias("picked")))
-        links.append(linked(offers.select("src", F.col("picked.set").alias("dst"))))
-        moves = links[-1].join(offers, "src").select(F.col("src").alias("set"), F.col("picked.label").alias("moved"))
-        rows = rows.join(moves, "set", "left").withColumn("label", F.coalesce("moved", "label")).drop("moved")
+        offers = rows.withColumn("picked", picked).where("picked.label != label").groupBy("set", "label", "picked").count()
+        likeliest = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("count"), "picked"))
+        offers = offers.withColumn("place", likeliest).where(F.col("place") <= PARTNERS)
+        offers = materialize(offers.select(F.col("set").alias("src"), F.col("picked.set").alias("dst"), "label", F.col("picked.label").alias("other")))
+        links.append(linked(offers.select("src", "dst")))
+        rows = rows.join(_moves(links[-1].join(offers, ["src", "dst"])), "label", "left").withColumn("label", F.coalesce("moved", "label")).drop("moved")
         rows = rows.withColumn("lo", F.min("label").over(entry)).withColumn("hi", F.max("label").over(entry))
         rows = materialize(rows.where("lo != hi").drop("lo", "hi"))
         if links[-1].count() * WORTHWHILE < offers.count():

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchwork.session import materialize
+from patchwork.session import write_round
 
 
 def _hang(edges: DataFrame, keep) -> DataFrame:
@@ -52,13 +52,13 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Columns `node`, `component` (smallest node of its component) for every node
     on an edge. Edges with a null end are ignored."""
-    ends = materialize(
+    ends = write_round(
         edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
         .select(F.greatest(src, dst).alias("node"), F.least(src, dst).alias("root")).distinct()
     )
     stars = ends.where("node != root")
     while not _is_star_forest(stars):
-        stars = materialize(small_star(large_star(stars)))
+        stars = write_round(small_star(large_star(stars)))
     roots = stars.select("root").unionByName(ends.where("node = root").select("root")).distinct()
     alone = roots.join(stars.select(F.col("node").alias("root")), "root", "left_anti")
     return stars.select("node", F.col("root").alias("component")).unionByName(

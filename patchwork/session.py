@@ -55,3 +55,16 @@ def materialize(frame):
     """
     storage_root(frame.sparkSession)
     return frame.checkpoint(eager=True)
+
+
+def write_round(frame):
+    """Write `frame` as Parquet under the storage root and continue from the files.
+
+    For loops whose rounds join what the last one left. A checkpoint keeps the size that
+    Spark estimates for its plan, and the estimate for a join is the product of both sides:
+    from round to round its number of digits multiplies, until the driver is busy with that
+    number alone. Files have the size they have.
+    """
+    path = new_run_dir(frame.sparkSession, "round")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -84,6 +84,11 @@ def test_linked_sets_meet_in_the_index():
             assert len(common) > plan[2] or forgiving
 
 
+def test_connected_labels_join_the_smaller_one(spark):
+    found = spark.createDataFrame([(9, 7), (3, 7), (5, 4)], "label long, other long")
+    assert {r.label: r.moved for r in jaccard._moves(found).collect()} == {9: 3, 7: 3, 5: 4}
+
+
 def test_rows_without_or_with_shared_ids(spark):
     """Made-up ids: null, and one given to two unlike texts."""
     a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")

@@ -37,6 +37,13 @@ def test_long_descending_chain_is_one_component(spark, monkeypatch):
     assert len(rounds) <= 12
 
 
+def test_rounds_leave_a_size_estimate_of_few_digits(spark):
+    """Each round joins the last one's edges; estimates must not multiply from round to round."""
+    names = [f"n{i:04d}" for i in range(200)]
+    found = graph.connected_components(spark.createDataFrame(list(zip(names, names[1:])), "src string, dst string"))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 200
+
+
 def test_random_graph_with_loops_repeats_and_nulls(spark):
     rnd = random.Random(5)
     pairs = [(f"k{rnd.randrange(60)}", f"k{rnd.randrange(60)}") for _ in range(45)]
