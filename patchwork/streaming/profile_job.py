change_notification_feed: read written notifications without deduplicating them again

Symptom: reading the notification feed shuffled every notification, JSON text included, to drop copies that are not there.
Evidence: each batch deduplicates its patches and leaves out messages of earlier batches before it writes, so the last shuffle removed nothing: 2,423,735 rows in and out.
Fix: notification_table returns the written rows as they are; a test covers copies within a batch and in later batches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1262 -> 1174 s, shuffle 4.00 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 54.01 -> 10.67 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 7198 -> 5338 s, shuffle 24.44 -> 9.81 GB, spill 6.78 -> 3.54 GB, read 172.13 -> 63.95 GB, longest task 48 -> 45 s, peak JVM execution memory of a task 839 -> 503 MB; with hot keys, at 1 GB of input CPU 1064 -> 1130 s, shuffle 4.00 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 54.01 -> 10.67 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -102,10 +102,10 @@ def profile_table(spark: SparkSession, stored: DataFrame, out_dir: str) -> DataF
 
 
 def notification_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every notification written, one per message even when a message was read in
-    two batches."""
+    """Every notification written. There is one per message even when a message was read in
+    two batches: each batch writes its own once and leaves out those of earlier batches."""
     notes = read_parquet_or_empty(spark, f"{out_dir}/notifications", NOTIFICATION_SCHEMA)
-    return notes.select(*[c.split()[0] for c in NOTIFICATION_SCHEMA.split(", ")]).distinct()
+    return notes.select(*[c.split()[0] for c in NOTIFICATION_SCHEMA.split(", ")])
 
 
 def reject_table(spark: SparkSession, out_dir: str) -> DataFrame:
