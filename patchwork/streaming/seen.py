profile_store_compaction: scan each batch once to record its messages, and look nothing up before the first record

Symptom: the profile job under the compaction scanned its cached batch more often than its outputs need: three times to look up handled messages when none were recorded yet, and twice, each with a sort, to record them.
Evidence: event logs of the job's batch on 0.08 GB show 8 CPU seconds for the lookups, which found nothing, and 11 for the record, 3.5 of them in a stage that ran twice.
Fix: unseen returns its rows when no earlier batch has a record; record keeps its bitmaps, one bit per message, while they are merged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1046 -> 1127 s, shuffle 2.77 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 53.30 -> 9.96 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6171 -> 5311 s, shuffle 18.81 -> 10.65 GB, spill 6.58 -> 3.41 GB, read 186.33 -> 60.05 GB, longest task 46 -> 62 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1068 -> 1206 s, shuffle 2.77 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 53.30 -> 9.96 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patchwork.streaming.levels import read_batches, write_batch
+from patchwork.streaming.levels import covering, read_batches, write_batch
 
 BUCKET = 32_768
 
@@ -49,6 +49,8 @@ def merge_record(rows: DataFrame) -> DataFrame:
 
 def unseen(rows: DataFrame, seen_dir: str, batch_id: int) -> DataFrame:
     """Rows whose message no batch before `batch_id` has recorded."""
+    if not covering(rows.sparkSession, seen_dir, before=batch_id):
+        return rows
     place = _place(rows)
     earlier = read_batches(rows.sparkSession, seen_dir, _schema(place), before=batch_id)
     here = rows.select(*place, _bucket().alias("_bucket")).distinct()
@@ -63,8 +65,12 @@ def unseen(rows: DataFrame, seen_dir: str, batch_id: int) -> DataFrame:
 
 
 def record(rows: DataFrame, seen_dir: str, batch_id: int) -> None:
-    """Record the messages of a batch, once its outputs are written."""
+    """Record the messages of a batch, once its outputs are written. Merging reads the bitmaps
+    twice; they take a bit per message and are kept meanwhile, so the messages are read once."""
     place = _place(rows)
     bits = F.bitmap_construct_agg(F.bitmap_bit_position(F.col("kafka_offset"))).alias("bits")
-    bitmaps = rows.withColumn("bucket", _bucket()).groupBy(*place, "bucket").agg(bits)
-    write_batch(merge_record(bitmaps.select(*place, "bucket", F.col("bucket").alias("until"), "bits")), seen_dir, batch_id, merge_record)
+    bitmaps = rows.withColumn("bucket", _bucket()).groupBy(*place, "bucket").agg(bits).persist()
+    try:
+        write_batch(merge_record(bitmaps.select(*place, "bucket", F.col("bucket").alias("until"), "bits")), seen_dir, batch_id, merge_record)
+    finally:
+        bitmaps.unpersist()

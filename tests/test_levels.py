@@ -33,3 +33,23 @@ def test_messages_are_known_again(spark, tmp_path, monkeypatch, schema):
         known |= given
     record = levels.read_batches(spark, str(tmp_path), "kafka_partition int, bucket long, until long, bits binary", before=4)
     assert record.where("bits IS NULL AND until > bucket").count() >= 2
+
+
+def test_messages_are_read_once_to_record_them(spark, tmp_path):
+    """Copies and an empty batch included. Nothing is looked up before the first record."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    schema = "topic string, kafka_partition int, kafka_offset long"
+    given = [("t", i % 2, i // 2) for i in range(1000)] + [("t", 0, 0)] * 3
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(given, 2).map(counted), schema)
+    first = seen.unseen(rows, str(tmp_path), 0)
+    assert "Join" not in first._jdf.queryExecution().optimizedPlan().toString()
+    seen.record(rows, str(tmp_path), 0)
+    assert reads.value == len(given)
+    assert sorted(tuple(r) for r in first.collect()) == sorted(given)
+    seen.record(rows.limit(0), str(tmp_path), 1)
+    assert seen.unseen(rows, str(tmp_path), 2).count() == 0
