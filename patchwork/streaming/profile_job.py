@@ -55,16 +55,17 @@ class ProfileBatchWriter:
         self.kafka_options = kafka_options
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Only rejects are written with their text, so only theirs is kept.
+        batch = batch.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
+        with_copies = to_patches(batch)
+        handled = f"{self.out_dir}/seen"
+        patches = unseen(with_copies.distinct(), handled, batch_id).persist()
         try:
-            with_copies = to_patches(batch)
             # A redelivered copy cannot change the fold, so the store takes the patches
             # as read; the per-patch outputs take one row per message, deduplicated on
             # the narrow patch rows rather than on message text, and none for messages
             # that an earlier batch has handled.
-            handled = f"{self.out_dir}/seen"
             store.write_batch(with_copies, f"{self.out_dir}/store", batch_id)
-            patches = unseen(with_copies.distinct(), handled, batch_id)
             notes = notifications(patches)
             notes.write.mode("overwrite").parquet(f"{self.out_dir}/notifications/batch={batch_id}")
             if self.kafka_options:
@@ -79,6 +80,7 @@ class ProfileBatchWriter:
             write_metrics(batch.agg(*event_counters()), F.lit("events"), f"{self.out_dir}/metrics", batch_id)
             record(batch.select(*MESSAGE_ID), handled, batch_id)
         finally:
+            patches.unpersist()
             batch.unpersist()
 
 
